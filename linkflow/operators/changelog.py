@@ -195,9 +195,9 @@ pb AS (
 pairs AS (
   SELECT c.t, c.link, c.batch_id, pb.prev_batch, c.vcount, e.vcount AS prev_vcount,
          coalesce(c.vcount < e.vcount, false) AS cb,
-         coalesce(NOT isnan(c.min_speed) AND NOT isnan(e.min_speed)
+         coalesce(lower(CAST(c.min_speed AS VARCHAR)) <> 'nan' AND lower(CAST(e.min_speed AS VARCHAR)) <> 'nan'
                   AND c.min_speed > e.min_speed, false) AS mb,
-         coalesce(NOT isnan(c.max_speed) AND NOT isnan(e.max_speed)
+         coalesce(lower(CAST(c.max_speed AS VARCHAR)) <> 'nan' AND lower(CAST(e.max_speed AS VARCHAR)) <> 'nan'
                   AND c.max_speed < e.max_speed, false) AS xb
   FROM d c
   JOIN pb ON c.t IS NOT DISTINCT FROM pb.t AND c.link IS NOT DISTINCT FROM pb.link

@@ -66,7 +66,7 @@ SELECT DISTINCT t FROM trajectories ORDER BY t
 """
 
 MOVING_COUNT_PER_TIMESTEP_SQL = """
-SELECT t, CAST(count(*) FILTER (WHERE v > 0 AND NOT isnan(v)) AS BIGINT) AS moving
+SELECT t, CAST(count(*) FILTER (WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan') AS BIGINT) AS moving
 FROM trajectories
 GROUP BY t
 """

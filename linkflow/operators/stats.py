@@ -75,7 +75,7 @@ def moving_link_summary(trajectories: DataFrame) -> DataFrame:
 MOVING_STEP_STATS_SQL = """
 SELECT t, link, count(*) AS vcount, avg(v) AS vspeed, min(v) AS min_speed, max(v) AS max_speed
 FROM trajectories
-WHERE v > 0 AND NOT isnan(v)
+WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'
 GROUP BY t, link
 """
 
@@ -83,7 +83,7 @@ MOVING_WINDOW_STATS_SQL = """
 SELECT CAST(floor(t / 30) * 30 AS BIGINT) AS window_start, link,
        count(*) AS vcount, avg(v) AS vspeed, min(v) AS min_speed, max(v) AS max_speed
 FROM trajectories
-WHERE v > 0 AND NOT isnan(v)
+WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'
 GROUP BY 1, 2
 """
 
@@ -91,7 +91,7 @@ MOVING_LINK_SUMMARY_SQL = """
 SELECT link, avg(v) AS average_speed, min(v) AS min_speed, max(v) AS max_speed,
        count(*) AS vehicle_records
 FROM trajectories
-WHERE v > 0 AND NOT isnan(v)
+WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'
 GROUP BY link
 ORDER BY average_speed DESC, link
 """

@@ -231,13 +231,13 @@ def link_speed_percentiles_approx(trajectories: DataFrame,
 
 # Reference SQL (DuckDB dialect) over views named after the input tables.
 
-_MOVING = "v > 0 AND NOT isnan(v)"
+_MOVING = "v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'"
 
 STOPPED_SHARE_PER_LINK_SQL = """
 SELECT link, count(*) AS records, count(*) FILTER (WHERE v = 0) AS stopped,
        (count(*) FILTER (WHERE v = 0)) / count(*) AS stopped_share
 FROM trajectories
-WHERE link IN (SELECT link_id FROM road_links) AND v IS NOT NULL AND NOT isnan(v)
+WHERE link IN (SELECT link_id FROM road_links) AND v IS NOT NULL AND lower(CAST(v AS VARCHAR)) <> 'nan'
 GROUP BY link
 """
 

@@ -24,7 +24,11 @@ STEP_SECONDS = 5
 
 TRIP_DONE = "trip_done"
 
-_by_vehicle = Window.partitionBy("name").orderBy("t")
+
+
+def _vehicle_order():
+    """Each vehicle's rows in time order."""
+    return Window.partitionBy("name").orderBy("t")
 
 
 def mark_road_rows(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
@@ -50,8 +54,8 @@ def link_visits(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     """
     rows = mark_road_rows(trajectories.select("name", "t", "link", "dn"), road_links)
     starts = rows.withColumn(
-        "_new", F.coalesce(F.lag("link").over(_by_vehicle) != F.col("link"), F.lit(True))
-    ).withColumn("_run", F.sum(F.col("_new").cast("int")).over(_by_vehicle))
+        "_new", F.coalesce(F.lag("link").over(_vehicle_order()) != F.col("link"), F.lit(True))
+    ).withColumn("_run", F.sum(F.col("_new").cast("int")).over(_vehicle_order()))
     return (
         starts.where("on_road")
         .groupBy("name", "_run")
@@ -92,11 +96,11 @@ def link_sequence(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     the road link the vehicle came from (null for its first).
     """
     road = road_rows(trajectories.select("name", "t", "link"), road_links)
-    entries = road.withColumn("_prev", F.lag("link").over(_by_vehicle)).where(
+    entries = road.withColumn("_prev", F.lag("link").over(_vehicle_order())).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("link"))
     )
     return entries.select(
-        "name", "t", "link", F.lag("link").over(_by_vehicle).alias("prev_link")
+        "name", "t", "link", F.lag("link").over(_vehicle_order()).alias("prev_link")
     )
 
 
@@ -201,11 +205,11 @@ def stop_episodes(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     flagged = rows.withColumn("_stop", stopped).withColumn(
         "_state", F.when(F.col("_stop"), F.col("link"))
     )
-    prev_state = F.lag("_state").over(_by_vehicle)
+    prev_state = F.lag("_state").over(_vehicle_order())
     starts = flagged.withColumn(
         "_new",
         F.col("_stop") & (prev_state.isNull() | (prev_state != F.col("_state"))),
-    ).withColumn("_episode", F.sum(F.col("_new").cast("int")).over(_by_vehicle))
+    ).withColumn("_episode", F.sum(F.col("_new").cast("int")).over(_vehicle_order()))
     episodes = (
         starts.where("_stop")
         .groupBy("name", "_episode")
