@@ -22,6 +22,8 @@ from linkflow.operators import (
     traffic,
     trips,
 )
+from linkflow.schema import RAW_SCHEMA, STEP_STATS_SCHEMA, WINDOW_STATS_SCHEMA
+from linkflow.session import new_run_dir
 from linkflow.sources.tables import read_table
 
 
@@ -278,6 +280,32 @@ def repeated_raw_batches(spark, data_dir):
     return raw.repeated_raw_batches(_t(spark, data_dir, "raw_positions"))
 
 
+def _replace_table(spark, rows: DataFrame, job: str, table: str, schema) -> DataFrame:
+    """Write ``rows`` as the new version of ``table`` in a fresh run folder."""
+    out = f"{new_run_dir(spark, job)}/{table}"
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.schema(schema).parquet(out)
+
+
+def dedupe_raw_positions(spark, data_dir):
+    """Write the raw table without repeated writes; returns the cleaned table."""
+    cleaned = raw.dedupe_raw_positions(_t(spark, data_dir, "raw_positions"))
+    return _replace_table(spark, cleaned, "raw-dedupe", "raw_positions", RAW_SCHEMA)
+
+
+def rebuild_step_stats_from_raw(spark, data_dir):
+    """Rebuild and store the timestep statistics from the raw table."""
+    rebuilt = raw.rebuild_step_stats(_t(spark, data_dir, "raw_positions"))
+    return _replace_table(spark, rebuilt, "rebuild-stats", "stats", STEP_STATS_SCHEMA)
+
+
+def rebuild_window_stats_from_raw(spark, data_dir):
+    """Rebuild and store the window statistics from the raw table."""
+    rebuilt = raw.rebuild_window_stats(_t(spark, data_dir, "raw_positions"))
+    return _replace_table(spark, rebuilt, "rebuild-window-stats", "window_stats",
+                          WINDOW_STATS_SCHEMA)
+
+
 # --- topic log checks ------------------------------------------------------------
 
 def partition_offset_gaps(spark, data_dir):
