@@ -3,8 +3,8 @@
 Single-source shortest paths as frontier-based Bellman-Ford relaxation on
 DataFrames: each round joins the nodes improved in the previous round with
 their outgoing links and keeps, per node, the least ``(travel_time, hops)``.
-Rounds stop when nothing improves, at most once per node.  Every round's
-tables are checkpointed to the session's checkpoint folder, so the plan
+Rounds stop when nothing improves, at most once per node.  Each round's
+node table is checkpointed to the session's checkpoint folder, so the plan
 stays one round deep and a lost executor recomputes one round only.
 """
 
@@ -17,6 +17,9 @@ from linkflow.operators.positions import moving_positions
 
 DEFAULT_SOURCE = "H1"
 
+# Largest link table that is broadcast to every task of a relaxation round.
+BROADCAST_MAX_LINKS = 1_000_000
+
 
 def link_costs(road_links: DataFrame, trajectories: DataFrame) -> DataFrame:
     """Per directed link: ``from_node, to_node, cost`` in seconds.
@@ -43,45 +46,71 @@ def _best_per_node(paths: DataFrame) -> DataFrame:
                        F.col("_b.hops").alias("hops"))
 
 
-def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
+def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every path in ``paths`` followed by one more link."""
+    return paths.join(edges, paths["node"] == edges["from_node"]).select(
+        F.col("to_node").alias("node"),
+        (F.col("travel_time") + F.col("cost")).alias("travel_time"),
+        (F.col("hops") + 1).alias("hops"),
+    )
+
+
+def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
+                   hops_per_round: int = 4) -> DataFrame:
     """Least cost and, among least-cost paths, fewest links from ``source``.
 
     ``edges`` has ``from_node, to_node, cost`` with positive costs.  Returns
     ``node, travel_time, hops`` for every node reachable from ``source``,
     which itself has 0 and 0.
+
+    The state is one row per reached node with a ``changed`` flag.  A round
+    extends paths from the changed nodes by up to ``hops_per_round`` links
+    (a chain of joins with the link table, broadcast when it has at most
+    ``BROADCAST_MAX_LINKS`` rows), reduces them to the best offer per node, merges the
+    best offer per node into the state, and checkpoints the new state, so
+    every round's plan starts from a stored table.  Offers that are not
+    improvements are discarded by the merge, so extra hops never change the
+    answer, only how many rounds it takes.
     """
     spark = edges.sparkSession
-    edges = edges.where(F.col("cost").isNotNull()).checkpoint()
+    edges = (edges.where(F.col("cost").isNotNull())
+             .select("from_node", "to_node", "cost").checkpoint())
     if max_rounds is None:
         nodes = edges.select(F.col("from_node").alias("n")).union(
             edges.select(F.col("to_node").alias("n"))
         )
         max_rounds = nodes.distinct().count() + 1
-    best = spark.createDataFrame(
-        [(source, 0.0, 0)], "node string, travel_time double, hops int"
+    links = F.broadcast(edges) if edges.count() <= BROADCAST_MAX_LINKS else edges
+    state = spark.createDataFrame(
+        [(source, 0.0, 0, True)], "node string, travel_time double, hops int, changed boolean"
     ).checkpoint()
-    frontier = best
     for _ in range(max_rounds):
-        reached = frontier.join(edges, frontier["node"] == edges["from_node"]).select(
-            F.col("to_node").alias("node"),
-            (F.col("travel_time") + F.col("cost")).alias("travel_time"),
-            (F.col("hops") + 1).alias("hops"),
-        )
-        offers = _best_per_node(reached)
-        old = best.select(
-            "node", F.struct("travel_time", "hops").alias("_old")
+        step = state.where("changed").select("node", "travel_time", "hops")
+        reached = []
+        for _ in range(hops_per_round):
+            step = _extend(step, links)
+            reached.append(step)
+        everything = reached[0]
+        for more in reached[1:]:
+            everything = everything.unionByName(more)
+        offers = _best_per_node(everything).select(
+            "node", F.struct("travel_time", "hops").alias("_offer")
         )
-        improved = (
-            offers.join(old, "node", "left")
-            .where(F.col("_old").isNull() | (F.struct("travel_time", "hops") < F.col("_old")))
-            .select("node", "travel_time", "hops")
-            .checkpoint()
+        current = state.select("node", F.struct("travel_time", "hops").alias("_cur"))
+        merged = current.join(offers, "node", "full_outer")
+        better = F.col("_offer").isNotNull() & (
+            F.col("_cur").isNull() | (F.col("_offer") < F.col("_cur"))
         )
-        if improved.isEmpty():
+        chosen = F.when(better, F.col("_offer")).otherwise(F.col("_cur"))
+        state = merged.select(
+            "node",
+            chosen.getField("travel_time").alias("travel_time"),
+            chosen.getField("hops").alias("hops"),
+            better.alias("changed"),
+        ).checkpoint()
+        if state.where("changed").isEmpty():
             break
-        best = _best_per_node(best.unionByName(improved)).checkpoint()
-        frontier = improved
-    return best
+    return state.select("node", "travel_time", "hops")
 
 
 def fastest_route_times(road_links: DataFrame, trajectories: DataFrame,

@@ -23,15 +23,20 @@ from linkflow.sources.tables import read_table
 from linkflow.sources.topic import read_topic_stream
 from linkflow.streaming import consumer as C
 from linkflow.streaming.replay import (
+    SLICE_SCHEMA,
     publish_positions,
     publish_topic_log,
     release_slices,
+    replay_stream,
     stage_timestep_slices,
 )
 
 # Publish-time slices the topic log is replayed in; one micro-batch each.
 REPLAY_SLICES = 4
 
+# Micro-batches a timestep replay is delivered in.
+REPLAY_BATCHES = 12
+
 
 def _replayed_topic(spark: SparkSession, data_dir: str, run: str,
                     slices: range | None = None, total: int = REPLAY_SLICES) -> str:
@@ -211,28 +216,21 @@ def publish_moving_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_timestep_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay moving rows one timestep slice at a time, oldest first.
 
-    Slices are staged in one write, then released into a watched folder in
-    order; the stream drains each slice before the next is released.
-    Returns the rows the stream delivered, with their slice.
+    Slices are staged in one write and released in time order.  The stream
+    reads them oldest first, a run of consecutive slices per micro-batch
+    (``REPLAY_BATCHES`` batches in all; pass ``slices_per_batch=1`` to
+    :func:`replay_stream` for one timestep per batch), so no batch ever
+    holds a slice older than one already delivered.  Returns the rows the
+    stream delivered, with their slice.
     """
     run = new_run_dir(spark, "replay")
     staging, released, out = f"{run}/staging", f"{run}/released", f"{run}/delivered"
     count = stage_timestep_slices(read_table(spark, data_dir, "trajectories"), staging)
-    spark.sparkContext._jvm.org.apache.hadoop.fs.Path(released).getFileSystem(
-        spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(
-        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(released))
-    stream = spark.readStream.schema(
-        "name string, t double, link string, v double, slice bigint"
-    ).parquet(released)
-    q = (stream.writeStream.format("parquet").outputMode("append").option("path", out)
+    release_slices(spark, staging, released, count)
+    per_batch = max(1, -(-count // REPLAY_BATCHES))
+    q = (replay_stream(spark, released, per_batch).writeStream.format("parquet").outputMode("append")
+         .option("path", out)
          .option("checkpointLocation", f"{run}/_checkpoints/replay")
-         .trigger(processingTime="0 seconds").start())
-    try:
-        release_slices(spark, staging, released, count, lambda k: q.processAllAvailable())
-    finally:
-        q.stop()
-    return spark.read.schema(
-        "name string, t double, link string, v double, slice bigint"
-    ).parquet(out)
-
-
+         .trigger(availableNow=True).start())
+    C.await_all(spark, [q])
+    return spark.read.schema(SLICE_SCHEMA).parquet(out)

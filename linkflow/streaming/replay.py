@@ -11,11 +11,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkflow.functions.codec import encode_positions
 from linkflow.operators.positions import moving_positions
@@ -91,37 +90,70 @@ def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,
     return bounds
 
 
-def timestep_slices(moving: DataFrame) -> DataFrame:
-    """Distinct times of ``moving`` with their 0-based ascending rank, ``slice``.
+def dense_rank_distributed(values: DataFrame, col: str, rank_col: str = "rank") -> DataFrame:
+    """The distinct values of ``col`` with their 0-based ascending rank.
 
-    The ranking is distributed: the distinct times are range-partitioned and
-    sorted, and ``zipWithIndex`` numbers them across partitions.
+    No single task sees every value: the distinct values are range-
+    partitioned and sorted, each partition numbers its own values, and a
+    per-partition offset (one row per partition) shifts the local numbers.
+    The partitioned values are checkpointed so both passes see the same
+    partitioning.
     """
-    spark = moving.sparkSession
-    times = moving.select("t").distinct().orderBy("t")
-    indexed = times.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return spark.createDataFrame(
-        indexed,
-        T.StructType([T.StructField("t", T.DoubleType()), T.StructField("slice", T.LongType())]),
+    distinct = (
+        values.select(col).distinct().repartitionByRange(col).sortWithinPartitions(col)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = distinct.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(col)) - 1
+    )
+    sizes = distinct.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"),
+    )
+    return local.join(F.broadcast(offsets), "_pid").select(
+        col, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("bigint").alias(rank_col)
     )
 
 
+def timestep_slices(moving: DataFrame) -> DataFrame:
+    """Distinct times of ``moving`` with their 0-based ascending rank, ``slice``."""
+    return dense_rank_distributed(moving, "t", "slice")
+
+
+SLICE_SCHEMA = "name string, t double, link string, v double, slice bigint"
+
+
 def stage_timestep_slices(trajectories: DataFrame, staging: str) -> int:
-    """Store moving rows as one folder per timestep slice; return the slice count."""
+    """Store moving rows as one folder per timestep slice; return the slice count.
+
+    Rows are shuffled by slice so each slice is written by one task.  The
+    slice number is also kept inside the files, so a slice file is
+    self-describing once released.
+    """
     moving = moving_positions(trajectories.select("name", "t", "link", "v"))
-    slices = timestep_slices(moving)
-    numbered = moving.join(slices, "t").select("name", "t", "link", "v", "slice")
+    slices = timestep_slices(moving).persist()
+    numbered = moving.join(slices, "t").select(
+        "name", "t", "link", "v", "slice", F.col("slice").alias("slice_no")
+    )
     numbered.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(staging)
-    return slices.count()
+    count = slices.count()
+    slices.unpersist()
+    return count
 
 
 def release_slices(spark: SparkSession, staging: str, folder: str, count: int,
-                   after_each: Callable[[int], None] | None = None) -> None:
-    """Move slice folders from ``staging`` into ``folder``, oldest first.
-
-    Each slice becomes visible to a folder-watching stream only after all
-    earlier slices; ``after_each(k)`` runs once slice ``k`` is visible (for
-    pacing, or to let the consumer drain it before the next release).
+                   step_ms: int = 1000) -> None:
+    """Release staged slices into ``folder`` in time order.
+
+    Slice ``k``'s files move into the flat ``folder`` and are stamped with
+    modification time ``start + k * step_ms`` (the stamps end now), so a
+    file stream reading ``folder`` oldest first delivers slice ``k`` only
+    after every lower slice.  Only file-system metadata changes; no row
+    passes through the driver.  Needs a file system that can set times
+    (HDFS, local or mounted shared storage).
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -129,9 +161,25 @@ def release_slices(spark: SparkSession, staging: str, folder: str, count: int,
     target = Path(folder)
     fs = target.getFileSystem(conf)
     fs.mkdirs(target)
+    start = int(time.time() * 1000) - count * step_ms
     for k in range(count):
         source = Path(f"{staging.rstrip('/')}/slice={k}")
-        if fs.exists(source):
-            fs.rename(source, Path(f"{folder.rstrip('/')}/slice={k}"))
-        if after_each is not None:
-            after_each(k)
+        if not fs.exists(source):
+            continue
+        for i, status in enumerate(fs.listStatus(source)):
+            name = status.getPath().getName()
+            if not name.endswith(".parquet"):
+                continue
+            dest = Path(f"{folder.rstrip('/')}/slice-{k:08d}-{i:04d}.parquet")
+            fs.rename(status.getPath(), dest)
+            fs.setTimes(dest, start + k * step_ms, -1)
+
+
+def replay_stream(spark: SparkSession, folder: str, slices_per_batch: int = 1) -> DataFrame:
+    """Stream released slices oldest first, ``slices_per_batch`` files per batch."""
+    return (
+        spark.readStream.schema("name string, t double, link string, v double, slice_no bigint")
+        .option("maxFilesPerTrigger", str(slices_per_batch))
+        .parquet(folder)
+        .withColumnRenamed("slice_no", "slice")
+    )
