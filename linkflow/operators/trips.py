@@ -254,3 +254,113 @@ def vehicle_trip_summary(trajectories: DataFrame, road_links: DataFrame) -> Data
         "mean_speed",
         "arrived",
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+
+_ROAD = "link IN (SELECT link_id FROM road_links)"
+_MOVING = "v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'"
+
+_VISITS = f"""
+WITH r AS (
+  SELECT name, t, link, dn, {_ROAD} AS on_road,
+         CASE WHEN lag(link) OVER (PARTITION BY name ORDER BY t) = link THEN 0 ELSE 1 END AS new_run
+  FROM trajectories),
+runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY name ORDER BY t ROWS UNBOUNDED PRECEDING) AS run
+  FROM r),
+visits AS (
+  SELECT name, run, any_value(link) AS link, min(t) AS entry_t, count(*) AS rows,
+         arg_min(dn, t) AS dn
+  FROM runs WHERE on_road GROUP BY name, run)
+"""
+
+LINK_DWELL_TIMES_SQL = _VISITS + """
+SELECT link, count(*) AS visits, CAST(avg(rows * 5) AS DOUBLE) AS mean_seconds,
+       CAST(max(rows * 5) AS DOUBLE) AS max_seconds
+FROM visits GROUP BY link
+"""
+
+LINK_INFLOW_PER_WINDOW_SQL = _VISITS + """
+SELECT link, CAST(floor(entry_t / 30) * 30 AS BIGINT) AS window_start, count(*) AS entries,
+       CAST(sum(dn) AS BIGINT) AS vehicles
+FROM visits GROUP BY 1, 2
+"""
+
+_ENTRIES = f"""
+WITH road AS (SELECT name, t, link FROM trajectories WHERE {_ROAD}),
+e AS (SELECT *, lag(link) OVER (PARTITION BY name ORDER BY t) AS prev FROM road),
+entries AS (SELECT name, t, link FROM e WHERE prev IS NULL OR prev <> link)
+"""
+
+TURNING_MOVEMENTS_SQL = _ENTRIES + """
+, moves AS (
+  SELECT name, lag(link) OVER (PARTITION BY name ORDER BY t) AS from_link, link AS to_link
+  FROM entries)
+SELECT from_link, to_link, count(*) AS movements, count(DISTINCT name) AS vehicles
+FROM moves WHERE from_link IS NOT NULL GROUP BY 1, 2
+"""
+
+ROUTE_CHOICE_SHARES_SQL = _ENTRIES + """
+, routes AS (SELECT name, string_agg(link, '>' ORDER BY t) AS route FROM entries GROUP BY name),
+ends AS (SELECT name, arg_min(orig, t) AS orig, arg_min(dest, t) AS dest
+         FROM trajectories GROUP BY name),
+per AS (SELECT orig, dest, route, count(*) AS vehicles
+        FROM routes JOIN ends USING (name) GROUP BY 1, 2, 3)
+SELECT orig, dest, route, vehicles,
+       vehicles / sum(vehicles) OVER (PARTITION BY orig, dest) AS share
+FROM per
+"""
+
+OD_TRAVEL_TIMES_SQL = f"""
+WITH done AS (
+  SELECT name, arg_min(orig, t) AS orig, arg_min(dest, t) AS dest, min(t) AS done_t
+  FROM trajectories WHERE link = 'trip_done' GROUP BY name),
+start AS (
+  SELECT name, min(t) AS start_t FROM trajectories WHERE {_ROAD} GROUP BY name)
+SELECT orig, dest, count(*) AS trips, avg(done_t - start_t) AS mean_travel_time,
+       max(done_t - start_t) AS max_travel_time
+FROM done JOIN start USING (name) GROUP BY 1, 2
+"""
+
+OD_DEMAND_PER_WINDOW_SQL = f"""
+WITH dep AS (
+  SELECT name, min(t) AS t, arg_min(orig, t) AS orig, arg_min(dest, t) AS dest,
+         arg_min(dn, t) AS dn
+  FROM trajectories WHERE {_ROAD} GROUP BY name)
+SELECT orig, dest, CAST(floor(t / 30) * 30 AS BIGINT) AS window_start, count(*) AS departures,
+       CAST(sum(dn) AS BIGINT) AS platoon_vehicles
+FROM dep GROUP BY 1, 2, 3
+"""
+
+STOP_EPISODES_SQL = f"""
+WITH r AS (
+  SELECT name, t, link, coalesce({_ROAD} AND v = 0, false) AS stop FROM trajectories),
+s AS (
+  SELECT *, CASE WHEN stop THEN link END AS state,
+         lag(CASE WHEN stop THEN link END) OVER (PARTITION BY name ORDER BY t) AS prev_state
+  FROM r),
+n AS (
+  SELECT *, CASE WHEN stop AND (prev_state IS NULL OR prev_state <> state) THEN 1 ELSE 0 END
+         AS new_ep
+  FROM s),
+e AS (SELECT *, sum(new_ep) OVER (PARTITION BY name ORDER BY t ROWS UNBOUNDED PRECEDING) AS ep
+      FROM n),
+eps AS (SELECT name, ep, any_value(link) AS link, count(*) AS rows
+        FROM e WHERE stop GROUP BY name, ep)
+SELECT link, count(*) AS episodes, CAST(avg(rows * 5) AS DOUBLE) AS mean_seconds,
+       CAST(max(rows * 5) AS DOUBLE) AS max_seconds, count(DISTINCT name) AS vehicles
+FROM eps GROUP BY link
+"""
+
+VEHICLE_TRIP_SUMMARY_SQL = f"""
+WITH m AS (
+  SELECT *, {_ROAD} AS on_road, {_MOVING} AS moving FROM trajectories)
+SELECT name, arg_min(orig, t) AS orig, arg_min(dest, t) AS dest,
+       min(t) FILTER (WHERE on_road) AS first_t, max(t) FILTER (WHERE on_road) AS last_t,
+       count(DISTINCT link) FILTER (WHERE on_road) AS links,
+       count(*) FILTER (WHERE moving) AS moving_records,
+       avg(v) FILTER (WHERE moving) AS mean_speed,
+       bool_or(link = 'trip_done') AS arrived
+FROM m GROUP BY name
+"""

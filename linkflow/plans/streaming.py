@@ -170,7 +170,9 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad = f"{run}/raw_data", f"{run}/quarantine"
     q = C.start_quarantine(stream, good, bad, f"{run}/_checkpoints/quarantine")
     C.await_all(spark, [q])
-    return spark.read.schema("partition int, offset bigint, raw string").parquet(bad)
+    return spark.read.schema("partition int, offset bigint, raw string").parquet(bad).select(
+        "partition", "offset", "raw"
+    )
 
 
 def stream_dedupe_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

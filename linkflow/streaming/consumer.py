@@ -193,7 +193,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     """A merged keyed table, without its storage partition column."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def quarantine_writer(good_path: str, bad_path: str):

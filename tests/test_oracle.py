@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linkflow.operators import changelog, positions, raw, reads, stats, topic_checks, traffic
+from linkflow.operators import changelog, positions, raw, reads, stats, topic_checks, traffic, trips
 from linkflow.plans import batch
 from tests.compare import assert_matches, duck
 
@@ -41,6 +41,17 @@ CASES = [
     ("window_speed_change", traffic.WINDOW_SPEED_CHANGE_SQL, False),
     ("window_speed_anomalies", traffic.WINDOW_SPEED_ANOMALIES_SQL, False),
     ("dense_window_grid", traffic.DENSE_WINDOW_GRID_SQL, False),
+    ("link_dwell_times", trips.LINK_DWELL_TIMES_SQL, False),
+    ("link_inflow_per_window", trips.LINK_INFLOW_PER_WINDOW_SQL, False),
+    ("turning_movements", trips.TURNING_MOVEMENTS_SQL, False),
+    ("route_choice_shares", trips.ROUTE_CHOICE_SHARES_SQL, False),
+    ("od_travel_times", trips.OD_TRAVEL_TIMES_SQL, False),
+    ("od_demand_per_window", trips.OD_DEMAND_PER_WINDOW_SQL, False),
+    ("stop_episodes", trips.STOP_EPISODES_SQL, False),
+    ("vehicle_trip_summary", trips.VEHICLE_TRIP_SUMMARY_SQL, False),
+    ("dedupe_raw_positions", raw.DEDUPE_RAW_POSITIONS_SQL, False),
+    ("rebuild_step_stats_from_raw", raw.REBUILD_STEP_STATS_SQL, False),
+    ("rebuild_window_stats_from_raw", raw.REBUILD_WINDOW_STATS_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
