@@ -23,10 +23,13 @@ def is_moving(v: str | Column = "v") -> Column:
     """A record is moving when its speed is a number above zero.
 
     Spark orders NaN above every number, so ``v > 0`` alone would keep NaN;
-    null, zero, negative status values and NaN are all "not moving".
+    null, zero, negative status values and NaN are all "not moving".  A null
+    speed gives null, which filters and conditional counts treat as false;
+    the plain comparison lets ``v > 0`` reach the Parquet reader as a pushed
+    filter.
     """
     v = _col(v)
-    return F.coalesce((v > 0) & ~F.isnan(v), F.lit(False))
+    return (v > 0) & ~F.isnan(v)
 
 
 def time_bucket(t: str | Column = "t", width: int = WINDOW_SECONDS) -> Column:

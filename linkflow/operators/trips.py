@@ -228,7 +228,11 @@ def stop_episodes(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
 
 
 def vehicle_trip_summary(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
-    """One row per vehicle: trip ends, road time span, links used, speed, arrival."""
+    """One row per vehicle: trip ends, road time span, links used, speed, arrival.
+
+    One shuffle by vehicle: the distinct links are a per-vehicle set, whose
+    size is bounded by the links one vehicle visits.
+    """
     marked = mark_road_rows(
         trajectories.select("name", "t", "link", "orig", "dest", "v"), road_links
     )
@@ -238,7 +242,8 @@ def vehicle_trip_summary(trajectories: DataFrame, road_links: DataFrame) -> Data
         F.min(F.struct("t", "orig", "dest")).alias("_first"),
         F.min(road_t).alias("first_t"),
         F.max(road_t).alias("last_t"),
-        F.count_distinct(F.when(F.col("on_road"), F.col("link"))).alias("links"),
+        F.size(F.collect_set(F.when(F.col("on_road"), F.col("link")))).cast("bigint")
+        .alias("links"),
         F.count_if(moving).cast("bigint").alias("moving_records"),
         F.avg(F.when(moving, F.col("v"))).alias("mean_speed"),
         F.max(F.col("link") == F.lit(TRIP_DONE)).alias("arrived"),
