@@ -38,32 +38,23 @@ REPLAY_SLICES = 4
 REPLAY_BATCHES = 12
 
 
+def _files_per_slice(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _replayed_topic(spark: SparkSession, data_dir: str, run: str,
                     slices: range | None = None, total: int = REPLAY_SLICES) -> str:
+    """Replay the stored topic log (or some of its slices) into ``run/topic``."""
     folder = f"{run}/topic"
     messages = read_table(spark, data_dir, "position_messages")
-    if slices is None:
-        publish_topic_log(messages, folder, total, files_per_slice=1)
-    else:
-        _publish_part(messages, folder, slices, total)
+    publish_topic_log(messages, folder, total, _files_per_slice(spark), only=slices)
     return folder
 
 
-def _publish_part(messages: DataFrame, folder: str, slices: range, total: int) -> None:
-    """Replay only the slices numbered ``slices`` out of ``total``."""
-    span = messages.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    lo, hi = span["lo"].timestamp(), span["hi"].timestamp()
-    step = (hi - lo) / total if hi > lo else 1.0
-    ts = F.unix_micros("timestamp") / F.lit(1_000_000.0)
-    for i in slices:
-        cond = ts >= F.lit(lo + i * step) if i == 0 else ts > F.lit(lo + i * step)
-        if i < total - 1:
-            cond = cond & (ts <= F.lit(lo + (i + 1) * step))
-        messages.where(cond).coalesce(1).write.mode("append").parquet(folder)
-
-
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic_stream(spark, folder=folder, max_files_per_trigger=1)
+    """The replayed topic, about one publish-time slice per micro-batch."""
+    return read_topic_stream(spark, folder=folder,
+                             max_files_per_trigger=_files_per_slice(spark))
 
 
 def _current(log: DataFrame, keys) -> DataFrame:

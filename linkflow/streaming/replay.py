@@ -32,16 +32,17 @@ def publish_positions(trajectories: DataFrame, *, folder: str | None = None,
                       topic: str = DEFAULT_TOPIC) -> None:
     """Publish every moving row as one unkeyed message, in ascending time.
 
-    Messages are range-partitioned by ``t`` and sorted within each output
-    task, so task ``k`` publishes a contiguous time range, in order, before
-    task ``k + 1``'s range.  A folder receives Parquet files with the
+    Messages are range-partitioned by ``(t, name)`` and sorted within each
+    output task, so task ``k`` publishes a contiguous time range, in order,
+    before task ``k + 1``'s range; the vehicle name splits one busy timestep
+    over several tasks.  A folder receives Parquet files with the
     columns a topic source delivers (``key`` null, ``value``, ``topic``,
     ``timestamp``), one file per time range.
     """
     if (folder is None) == (bootstrap_servers is None):
         raise ValueError("give exactly one of folder and bootstrap_servers")
     messages = encode_moving(trajectories)
-    ordered = messages.repartitionByRange("t").sortWithinPartitions("t")
+    ordered = messages.repartitionByRange("t", "name").sortWithinPartitions("t", "name")
     out = ordered.select(
         F.lit(None).cast("binary").alias("key"),
         "value",
@@ -58,13 +59,17 @@ def publish_positions(trajectories: DataFrame, *, folder: str | None = None,
 
 
 def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,
-                      files_per_slice: int | None = None) -> list[tuple]:
+                      files_per_slice: int | None = None,
+                      only: range | None = None) -> list[tuple]:
     """Replay an archived topic log into ``folder`` in publish-time order.
 
     The log's publish-time span is cut into ``slices`` equal ranges; each is
     written (appended) after the previous one has committed, so file
-    modification times follow publish order.  Rows are written unchanged.
-    Returns the slice bounds.
+    modification times follow publish order.  With ``files_per_slice`` a
+    slice is range-partitioned by ``(partition, offset)`` into that many
+    files, written in parallel.  ``only`` limits the write to some slice
+    numbers (the bounds still come from the whole log), for a producer that
+    resumes later.  Rows are written unchanged.  Returns the slice bounds.
     """
     span = messages.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     if span is None or span["lo"] is None:
@@ -77,6 +82,9 @@ def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,
     for i in range(slices):
         start = lo + i * step
         end = lo + (i + 1) * step
+        bounds.append((start, end))
+        if only is not None and i not in only:
+            continue
         cond = ts >= F.lit(start) if i == 0 else ts > F.lit(start)
         if i < slices - 1:
             cond = cond & (ts <= F.lit(end))
@@ -84,9 +92,8 @@ def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,
             cond = cond | F.col("timestamp").isNull()
         part = messages.where(cond)
         if files_per_slice:
-            part = part.coalesce(files_per_slice)
+            part = part.repartitionByRange(files_per_slice, "partition", "offset")
         part.write.mode("append").parquet(folder)
-        bounds.append((start, end))
     return bounds
 
 
@@ -129,8 +136,9 @@ SLICE_SCHEMA = "name string, t double, link string, v double, slice bigint"
 def stage_timestep_slices(trajectories: DataFrame, staging: str) -> int:
     """Store moving rows as one folder per timestep slice; return the slice count.
 
-    Rows are shuffled by slice so each slice is written by one task.  The
-    slice number is also kept inside the files, so a slice file is
+    Rows are range-partitioned by ``(slice, name)``: each task writes a few
+    consecutive slices, and a busy timestep is split over several tasks.
+    The slice number is also kept inside the files, so a slice file is
     self-describing once released.
     """
     moving = moving_positions(trajectories.select("name", "t", "link", "v"))
@@ -138,7 +146,8 @@ def stage_timestep_slices(trajectories: DataFrame, staging: str) -> int:
     numbered = moving.join(slices, "t").select(
         "name", "t", "link", "v", "slice", F.col("slice").alias("slice_no")
     )
-    numbered.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(staging)
+    (numbered.repartitionByRange("slice", "name")
+     .write.mode("overwrite").partitionBy("slice").parquet(staging))
     count = slices.count()
     slices.unpersist()
     return count
