@@ -93,3 +93,46 @@ def payload_keys(value: str | Column = "value") -> Column:
         _text(value), T.MapType(T.StringType(), T.StringType()), _DECODE_OPTIONS
     )
     return F.array_distinct(F.map_keys(as_map))
+
+
+# Reference SQL (DuckDB dialect): the nine decoded fields of every row of a
+# view named ``position_messages``, following the same rules as
+# ``decode_value``.  DuckDB's JSON reader rejects the NaN token, so NaN
+# values are first rewritten into a marker string and turned back into NaN
+# for the number fields.  The statement is a WITH prefix ending in a
+# relation named ``decoded``; append a SELECT over it.
+DECODED_MESSAGES_SQL = r"""
+WITH src AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND octet_length(value) > 0
+                 THEN regexp_replace(decode(value), '(:\s*)NaN\b', '\1"__nan_token__"', 'g')
+            END AS j
+  FROM position_messages),
+obj AS (
+  SELECT *, CASE WHEN j IS NOT NULL AND json_valid(j) AND json_type(j) = 'OBJECT' THEN j END AS o
+  FROM src),
+decoded AS (
+  SELECT *,
+    CASE WHEN json_type(o, '$.name') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract_string(o, '$.name') END AS name,
+    CASE WHEN json_type(o, '$.dn') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(o, '$.dn') AS INTEGER) END AS dn,
+    CASE WHEN json_type(o, '$.orig') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract_string(o, '$.orig') END AS orig,
+    CASE WHEN json_type(o, '$.dest') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract_string(o, '$.dest') END AS dest,
+    CASE WHEN json_type(o, '$.t') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(o, '$.t') AS DOUBLE)
+         WHEN json_extract_string(o, '$.t') = '__nan_token__' THEN CAST('NaN' AS DOUBLE) END AS t,
+    CASE WHEN json_type(o, '$.link') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract_string(o, '$.link') END AS link,
+    CASE WHEN json_type(o, '$.x') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(o, '$.x') AS DOUBLE)
+         WHEN json_extract_string(o, '$.x') = '__nan_token__' THEN CAST('NaN' AS DOUBLE) END AS x,
+    CASE WHEN json_type(o, '$.s') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(o, '$.s') AS DOUBLE)
+         WHEN json_extract_string(o, '$.s') = '__nan_token__' THEN CAST('NaN' AS DOUBLE) END AS s,
+    CASE WHEN json_type(o, '$.v') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(o, '$.v') AS DOUBLE)
+         WHEN json_extract_string(o, '$.v') = '__nan_token__' THEN CAST('NaN' AS DOUBLE) END AS v
+  FROM obj)
+"""

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.functions.codec import decode_messages, decode_value, is_bad_message, payload_keys
+from linkflow.functions.codec import (
+    DECODED_MESSAGES_SQL,
+    decode_messages,
+    decode_value,
+    is_bad_message,
+    payload_keys,
+)
 from linkflow.functions.columns import is_finite, is_moving
 from linkflow.schema import POSITION_FIELDS
 
@@ -241,3 +247,62 @@ SELECT date_trunc('second', "timestamp") AS second, count(*) AS messages,
 FROM position_messages
 GROUP BY 1
 """
+
+_D = DECODED_MESSAGES_SQL
+
+DECODE_QUALITY_BY_PARTITION_SQL = _D + """
+, n AS (
+  SELECT "partition", v,
+         (name IS NULL)::INT + (dn IS NULL)::INT + (orig IS NULL)::INT + (dest IS NULL)::INT
+         + (t IS NULL)::INT + (link IS NULL)::INT + (x IS NULL)::INT + (s IS NULL)::INT
+         + (v IS NULL)::INT AS nulls
+  FROM decoded)
+SELECT "partition", count(*) AS rows,
+       count(*) FILTER (WHERE nulls = 0) AS complete,
+       count(*) FILTER (WHERE nulls > 0 AND nulls < 9) AS partial,
+       count(*) FILTER (WHERE nulls = 9) AS all_null,
+       count(*) FILTER (WHERE lower(CAST(v AS VARCHAR)) = 'nan') AS nan_speed
+FROM n GROUP BY "partition"
+"""
+
+UNKNOWN_LINKS_REPORT_SQL = _D + """
+SELECT link, count(*) AS messages
+FROM decoded
+WHERE link IS NOT NULL AND link NOT IN (SELECT link_id FROM road_links)
+GROUP BY link
+"""
+
+VALIDATE_POSITIONS_SQL = _D + """
+, flags AS (
+  SELECT (name IS NULL OR dn IS NULL OR orig IS NULL OR dest IS NULL OR t IS NULL
+          OR link IS NULL OR x IS NULL OR s IS NULL OR v IS NULL) AS null_field,
+         (t IS NOT NULL AND (lower(CAST(t AS VARCHAR)) = 'nan' OR t < 0 OR t >= 3600)) AS t_range,
+         (v IS NOT NULL AND NOT (v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan')) AS speed,
+         (link IS NOT NULL AND link NOT IN (SELECT link_id FROM road_links)) AS unknown_link
+  FROM decoded)
+SELECT rule, failing FROM (
+  SELECT 'null_field' AS rule, count(*) FILTER (WHERE null_field) AS failing FROM flags
+  UNION ALL SELECT 't_range', count(*) FILTER (WHERE t_range) FROM flags
+  UNION ALL SELECT 'speed', count(*) FILTER (WHERE speed) FROM flags
+  UNION ALL SELECT 'unknown_link', count(*) FILTER (WHERE unknown_link) FROM flags)
+"""
+
+LATE_MESSAGE_REPORT_SQL = _D + """
+, f AS (
+  SELECT "partition", "offset", t,
+         max(CASE WHEN isfinite(t) THEN t END) OVER (
+           PARTITION BY "partition" ORDER BY "offset"
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM decoded)
+SELECT "partition", "offset", t, prior - t AS lateness
+FROM f
+WHERE isfinite(t) AND prior - t > 30
+"""
+
+UNEXPECTED_PAYLOAD_KEYS_SQL = _D + """
+, k AS (SELECT unnest(list_distinct(json_keys(o))) AS key_name FROM decoded WHERE o IS NOT NULL)
+SELECT key_name, count(*) AS messages
+FROM k
+WHERE key_name NOT IN ('name', 'dn', 'orig', 'dest', 't', 'link', 'x', 's', 'v')
+GROUP BY key_name
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow.functions.codec import decode_messages
+from linkflow.functions.codec import DECODED_MESSAGES_SQL, decode_messages
 from linkflow.functions.columns import time_bucket
 from linkflow.operators.changelog import STEP_KEYS, WINDOW_KEYS, latest_view
 from linkflow.operators.stats import link_summary, step_stats, window_stats
@@ -227,3 +227,68 @@ def replay_timestep_slices(spark: SparkSession, data_dir: str) -> DataFrame:
          .trigger(availableNow=True).start())
     C.await_all(spark, [q])
     return spark.read.schema(SLICE_SCHEMA).parquet(out)
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables:
+# what each streaming job has stored once the whole log has streamed.
+
+_D = DECODED_MESSAGES_SQL
+
+_STEP = _D + """
+SELECT t, link, count(*) AS vcount, avg(v) AS vspeed, min(v) AS min_speed, max(v) AS max_speed
+FROM decoded GROUP BY t, link
+"""
+
+_WINDOW = _D + """
+SELECT CASE WHEN isfinite(t) THEN CAST(floor(t / 30) * 30 AS BIGINT) END AS window_start, link,
+       count(*) AS vcount, avg(v) AS vspeed, min(v) AS min_speed, max(v) AS max_speed
+FROM decoded GROUP BY 1, 2
+"""
+
+INGEST_RAW_POSITIONS_SQL = _D + """
+SELECT name, dn, orig, dest, t, link, x, s, v FROM decoded
+"""
+
+STREAM_STEP_CHANGELOG_SQL = _STEP
+CONSOLE_STEP_SNAPSHOT_SQL = _STEP
+CONSUMER_RESTART_SQL = _STEP
+UPSERT_STEP_STATS_SQL = _STEP
+STREAM_WINDOW_CHANGELOG_SQL = _WINDOW
+UPSERT_WINDOW_STATS_SQL = _WINDOW
+
+CONSUMER_FAN_OUT_SQL = _D + """
+SELECT link, avg(v) AS average_speed, min(v) AS min_speed, max(v) AS max_speed,
+       count(*) AS vehicle_records
+FROM decoded GROUP BY link
+ORDER BY average_speed DESC NULLS LAST, link NULLS LAST
+"""
+
+STREAM_DEDUPE_PAYLOADS_SQL = _D + """
+SELECT DISTINCT value, name, t, link, v FROM decoded WHERE value IS NOT NULL
+"""
+
+REPLAY_TIMESTEP_SLICES_SQL = """
+SELECT name, t, link, v, CAST(dense_rank() OVER (ORDER BY t) - 1 AS BIGINT) AS slice
+FROM trajectories
+WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = _D + """
+SELECT "partition", "offset", decode(value) AS raw
+FROM decoded
+WHERE value IS NULL OR octet_length(value) = 0 OR o IS NULL
+   OR json_type(o, '$.dn') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+   OR (json_type(o, '$.dn') IN ('BIGINT', 'UBIGINT') AND dn IS NULL)
+   OR (json_type(o, '$.t') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+       AND coalesce(json_extract_string(o, '$.t'), '') <> '__nan_token__')
+   OR (json_type(o, '$.x') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+       AND coalesce(json_extract_string(o, '$.x'), '') <> '__nan_token__')
+   OR (json_type(o, '$.s') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+       AND coalesce(json_extract_string(o, '$.s'), '') <> '__nan_token__')
+   OR (json_type(o, '$.v') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+       AND coalesce(json_extract_string(o, '$.v'), '') <> '__nan_token__')
+   OR json_type(o, '$.name') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+   OR json_type(o, '$.orig') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+   OR json_type(o, '$.dest') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+   OR json_type(o, '$.link') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+"""

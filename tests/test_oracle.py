@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linkflow.operators import changelog, positions, raw, reads, stats, topic_checks, traffic, trips
-from linkflow.plans import batch
+from linkflow.plans import batch, streaming
 from tests.compare import assert_matches, duck
 
 CASES = [
@@ -76,3 +76,66 @@ def con(folder):
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, folder, con, name, sql, ordered):
     assert_matches(getattr(batch, name)(spark, folder), con, sql, ordered)
+
+
+def _decoded(spark, folder):
+    from linkflow.functions.codec import decode_messages
+    from linkflow.sources.tables import read_table
+
+    return decode_messages(read_table(spark, folder, "position_messages"))
+
+
+def _stream_equivalents():
+    """Batch results that the drained streaming jobs equal (see test_streaming)."""
+    from pyspark.sql import functions as F
+
+    from linkflow.functions.codec import decode_value
+    from linkflow.operators.stats import link_summary, step_stats, window_stats
+    from linkflow.sources.tables import read_table
+
+    def dedupe(spark, folder):
+        m = read_table(spark, folder, "position_messages").where(F.col("value").isNotNull())
+        return m.select("value").distinct().select("value", decode_value("value").alias("p")) \
+            .select("value", "p.name", "p.t", "p.link", "p.v")
+
+    def replay(spark, folder):
+        from linkflow.streaming.replay import timestep_slices
+        moving = read_table(spark, folder, "trajectories").where((F.col("v") > 0) & ~F.isnan("v"))
+        return moving.join(timestep_slices(moving), "t").select("name", "t", "link", "v", "slice")
+
+    return [
+        ("ingest_raw_positions", lambda s, f: _decoded(s, f), streaming.INGEST_RAW_POSITIONS_SQL, False),
+        ("stream_step_changelog", lambda s, f: step_stats(_decoded(s, f)),
+         streaming.STREAM_STEP_CHANGELOG_SQL, False),
+        ("stream_window_changelog", lambda s, f: window_stats(_decoded(s, f)),
+         streaming.STREAM_WINDOW_CHANGELOG_SQL, False),
+        ("consumer_fan_out", lambda s, f: link_summary(_decoded(s, f)),
+         streaming.CONSUMER_FAN_OUT_SQL, True),
+        ("stream_dedupe_payloads", dedupe, streaming.STREAM_DEDUPE_PAYLOADS_SQL, False),
+        ("quarantine_bad_messages",
+         lambda s, f: topic_checks.bad_messages(read_table(s, f, "position_messages")),
+         streaming.QUARANTINE_BAD_MESSAGES_SQL, False),
+        ("replay_timestep_slices", replay, streaming.REPLAY_TIMESTEP_SLICES_SQL, False),
+    ]
+
+
+STREAM_CASES = [c for c in _stream_equivalents()]
+
+
+@pytest.mark.parametrize("name,build,sql,ordered", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_results_match_sql(spark, folder, con, name, build, sql, ordered):
+    assert_matches(build(spark, folder), con, sql, ordered)
+
+
+TOPIC_CASES = [
+    ("decode_quality_by_partition", topic_checks.DECODE_QUALITY_BY_PARTITION_SQL),
+    ("unknown_links_report", topic_checks.UNKNOWN_LINKS_REPORT_SQL),
+    ("validate_positions", topic_checks.VALIDATE_POSITIONS_SQL),
+    ("late_message_report", topic_checks.LATE_MESSAGE_REPORT_SQL),
+    ("unexpected_payload_keys", topic_checks.UNEXPECTED_PAYLOAD_KEYS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", TOPIC_CASES, ids=[c[0] for c in TOPIC_CASES])
+def test_topic_checks_match_sql(spark, folder, con, name, sql):
+    assert_matches(getattr(batch, name)(spark, folder), con, sql)
