@@ -229,6 +229,49 @@ def link_speed_percentiles_approx(trajectories: DataFrame,
     )
 
 
+def link_occupancy_per_step(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
+    """Per ``(t, link)`` on road links: vehicles present, density and occupancy.
+
+    ``vehicles`` sums platoon sizes of every row on the link (moving or
+    stopped); ``density`` is vehicles per lane-metre (length times lanes);
+    ``occupancy`` is density over the link's jam density, 1 meaning a full
+    jam.  Rows are counted per key first; the small network joins the counts.
+    """
+    counts = trajectories.select("t", "link", "dn").groupBy("t", "link").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("dn").cast("bigint").alias("vehicles")
+    )
+    network = road_links.select(
+        F.col("link_id").alias("link"), "length_m", "lanes", "jam_density"
+    )
+    density = F.col("vehicles") / (F.col("length_m") * F.col("lanes"))
+    return counts.join(network, "link").select(
+        "t", "link", "records", "vehicles", density.alias("density"),
+        (density / F.col("jam_density")).alias("occupancy"),
+    )
+
+
+def network_speed_per_window(trajectories: DataFrame, width: int = WINDOW_SECONDS) -> DataFrame:
+    """Network-wide moving traffic per window: records, vehicles, mean speed, links.
+
+    One point per window of the network's speed-flow relation: moving
+    records, platoon-weighted vehicles, the record-weighted mean speed and
+    how many links carried moving traffic.  Aggregated per ``(window,
+    link)`` first, then per window, so each window is one small group.
+    """
+    per_link = (
+        _moving(trajectories, "t", "link", "dn", "v")
+        .select(time_bucket("t", width).alias("window_start"), "link", "dn", "v")
+        .groupBy("window_start", "link")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("dn").alias("d"), F.sum("v").alias("vs"))
+    )
+    return per_link.groupBy("window_start").agg(
+        F.sum("n").cast("bigint").alias("moving_records"),
+        F.sum("d").cast("bigint").alias("moving_vehicles"),
+        (F.sum("vs") / F.sum("n")).alias("mean_speed"),
+        F.count(F.lit(1)).alias("links"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over views named after the input tables.
 
 _MOVING = "v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'"
@@ -316,3 +359,20 @@ g AS (
 SELECT g.window_start, g.link, coalesce(s.vcount, 0) AS vcount, s.vspeed, s.min_speed, s.max_speed
 FROM g LEFT JOIN s ON s.window_start = g.window_start AND s.link = g.link
 """
+
+LINK_OCCUPANCY_PER_STEP_SQL = """
+WITH c AS (
+  SELECT t, link, count(*) AS records, CAST(sum(dn) AS BIGINT) AS vehicles
+  FROM trajectories GROUP BY t, link)
+SELECT c.t, c.link, c.records, c.vehicles, c.vehicles / (r.length_m * r.lanes) AS density,
+       c.vehicles / (r.length_m * r.lanes) / r.jam_density AS occupancy
+FROM c JOIN road_links r ON r.link_id = c.link
+"""
+
+NETWORK_SPEED_PER_WINDOW_SQL = f"""
+SELECT CAST(floor(t / 30) * 30 AS BIGINT) AS window_start, count(*) AS moving_records,
+       CAST(sum(dn) AS BIGINT) AS moving_vehicles, avg(v) AS mean_speed,
+       count(DISTINCT link) AS links
+FROM trajectories WHERE {_MOVING}
+GROUP BY 1
+"""

@@ -126,6 +126,18 @@ def window_speed_anomalies(spark, data_dir):
     return traffic.window_speed_anomalies(_t(spark, data_dir, "trajectories"))
 
 
+def link_occupancy_per_step(spark, data_dir):
+    """Vehicles, density and share of jam density per timestep and road link."""
+    return traffic.link_occupancy_per_step(
+        _t(spark, data_dir, "trajectories"), _t(spark, data_dir, "road_links")
+    )
+
+
+def network_speed_per_window(spark, data_dir):
+    """Network-wide moving records, vehicles, mean speed and busy links per window."""
+    return traffic.network_speed_per_window(_t(spark, data_dir, "trajectories"))
+
+
 def distinct_vehicles_per_window_approx(spark, data_dir):
     """Approximate distinct moving vehicles per window and link."""
     return traffic.distinct_vehicles_per_window_approx(_t(spark, data_dir, "trajectories"))
