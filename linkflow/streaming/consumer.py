@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from linkflow.functions.codec import decode_messages, decode_value, is_bad_message
@@ -118,19 +119,23 @@ def await_all(spark: SparkSession, queries: Iterable[StreamingQuery],
     """Wait until every query stops; if one fails, stop the rest and raise.
 
     Queries on an ``availableNow`` trigger stop by themselves once drained.
+    The error names the failed query and carries Spark's exception.
     """
     pending = list(queries)
     deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
         while pending:
-            spark.streams.awaitAnyTermination(timeout=5)
+            try:
+                spark.streams.awaitAnyTermination(timeout=5)
+            except StreamingQueryException:
+                pass
             spark.streams.resetTerminated()
             for q in list(pending):
                 if not q.isActive:
                     pending.remove(q)
                     error = q.exception()
                     if error is not None:
-                        raise RuntimeError(f"streaming query {q.name!r} failed: {error}")
+                        raise RuntimeError(f"streaming query {q.name!r} failed: {error}") from error
             if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError("streaming queries did not finish in time")
     finally:
