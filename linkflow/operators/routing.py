@@ -3,8 +3,9 @@
 Single-source shortest paths as frontier-based Bellman-Ford relaxation on
 DataFrames: each round joins the nodes improved in the previous round with
 their outgoing links and keeps, per node, the least ``(travel_time, hops)``.
-Rounds stop when nothing improves, at most once per node.  Each round's
-node table is checkpointed to the session's checkpoint folder, so the plan
+Rounds stop when nothing improves; a least-cost path uses each link at most
+once, so the link count bounds the rounds.  Each round's node table is
+checkpointed to the session's checkpoint folder, so the plan
 stays one round deep and a lost executor recomputes one round only.
 """
 
@@ -40,12 +41,6 @@ def link_costs(road_links: DataFrame, trajectories: DataFrame) -> DataFrame:
     )
 
 
-def _best_per_node(paths: DataFrame) -> DataFrame:
-    best = paths.groupBy("node").agg(F.min(F.struct("travel_time", "hops")).alias("_b"))
-    return best.select("node", F.col("_b.travel_time").alias("travel_time"),
-                       F.col("_b.hops").alias("hops"))
-
-
 def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Every path in ``paths`` followed by one more link."""
     return paths.join(edges, paths["node"] == edges["from_node"]).select(
@@ -66,49 +61,43 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
     The state is one row per reached node with a ``changed`` flag.  A round
     extends paths from the changed nodes by up to ``hops_per_round`` links
     (a chain of joins with the link table, broadcast when it has at most
-    ``BROADCAST_MAX_LINKS`` rows), reduces them to the best offer per node, merges the
-    best offer per node into the state, and checkpoints the new state, so
-    every round's plan starts from a stored table.  Offers that are not
-    improvements are discarded by the merge, so extra hops never change the
-    answer, only how many rounds it takes.
+    ``BROADCAST_MAX_LINKS`` rows), then keeps per node the least
+    ``(travel_time, hops)`` among its current value and the new paths in one
+    aggregation; a tie keeps the current value, and a node is ``changed``
+    when a new path won.  The new state is checkpointed, so every round's
+    plan starts from a stored table.  Paths that are not improvements lose
+    the aggregation, so extra hops never change the answer, only how many
+    rounds it takes.
     """
     spark = edges.sparkSession
     edges = (edges.where(F.col("cost").isNotNull())
              .select("from_node", "to_node", "cost").checkpoint())
+    link_count = edges.count()
     if max_rounds is None:
-        nodes = edges.select(F.col("from_node").alias("n")).union(
-            edges.select(F.col("to_node").alias("n"))
-        )
-        max_rounds = nodes.distinct().count() + 1
-    links = F.broadcast(edges) if edges.count() <= BROADCAST_MAX_LINKS else edges
+        max_rounds = link_count + 1
+    links = F.broadcast(edges) if link_count <= BROADCAST_MAX_LINKS else edges
     state = spark.createDataFrame(
         [(source, 0.0, 0, True)], "node string, travel_time double, hops int, changed boolean"
-    ).checkpoint()
+    )
     for _ in range(max_rounds):
         step = state.where("changed").select("node", "travel_time", "hops")
-        reached = []
+        candidates = state.select("node", "travel_time", "hops", F.lit(0).alias("_offer"))
         for _ in range(hops_per_round):
             step = _extend(step, links)
-            reached.append(step)
-        everything = reached[0]
-        for more in reached[1:]:
-            everything = everything.unionByName(more)
-        offers = _best_per_node(everything).select(
-            "node", F.struct("travel_time", "hops").alias("_offer")
-        )
-        current = state.select("node", F.struct("travel_time", "hops").alias("_cur"))
-        merged = current.join(offers, "node", "full_outer")
-        better = F.col("_offer").isNotNull() & (
-            F.col("_cur").isNull() | (F.col("_offer") < F.col("_cur"))
+            candidates = candidates.unionByName(step.withColumn("_offer", F.lit(1)))
+        best = candidates.groupBy("node").agg(
+            F.min(F.struct("travel_time", "hops", "_offer")).alias("_b")
         )
-        chosen = F.when(better, F.col("_offer")).otherwise(F.col("_cur"))
-        state = merged.select(
+        state = best.select(
             "node",
-            chosen.getField("travel_time").alias("travel_time"),
-            chosen.getField("hops").alias("hops"),
-            better.alias("changed"),
-        ).checkpoint()
-        if state.where("changed").isEmpty():
+            F.col("_b.travel_time").alias("travel_time"),
+            F.col("_b.hops").alias("hops"),
+            (F.col("_b._offer") == 1).alias("changed"),
+        ).persist()
+        changed = state.agg(F.count_if("changed")).first()[0]
+        previous, state = state, state.checkpoint()
+        previous.unpersist()
+        if changed == 0:
             break
     return state.select("node", "travel_time", "hops")
 

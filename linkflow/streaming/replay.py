@@ -66,8 +66,7 @@ def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,
     The log's publish-time span is cut into ``slices`` equal ranges; each is
     written (appended) after the previous one has committed, so file
     modification times follow publish order.  With ``files_per_slice`` a
-    slice is range-partitioned by ``(partition, offset)`` into that many
-    files, written in parallel.  ``only`` limits the write to some slice
+    slice is spread round-robin over that many files, written in parallel.  ``only`` limits the write to some slice
     numbers (the bounds still come from the whole log), for a producer that
     resumes later.  Rows are written unchanged.  Returns the slice bounds.
     """
@@ -92,7 +91,7 @@ def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,
             cond = cond | F.col("timestamp").isNull()
         part = messages.where(cond)
         if files_per_slice:
-            part = part.repartitionByRange(files_per_slice, "partition", "offset")
+            part = part.repartition(files_per_slice)
         part.write.mode("append").parquet(folder)
     return bounds
 
