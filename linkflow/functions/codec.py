@@ -95,7 +95,7 @@ def payload_keys(value: str | Column = "value") -> Column:
     return F.array_distinct(F.map_keys(as_map))
 
 
-# Reference SQL (DuckDB dialect): the nine decoded fields of every row of a
+# Expected-result SQL (DuckDB dialect): the nine decoded fields of every row of a
 # view named ``position_messages``, following the same rules as
 # ``decode_value``.  DuckDB's JSON reader rejects the NaN token, so NaN
 # values are first rewritten into a marker string and turned back into NaN

@@ -130,7 +130,7 @@ def changelog_violations(log: DataFrame, keys=STEP_KEYS) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 LATEST_STEP_STATS_SQL = """
 SELECT t, link, vcount, vspeed, min_speed, max_speed, batch_id AS last_batch

@@ -53,7 +53,7 @@ def positions_preview(positions: DataFrame, n: int = 5) -> DataFrame:
     return positions.select(*POSITION_FIELDS).limit(n)
 
 
-# Reference SQL (DuckDB dialect) over a view named after the input table.
+# Expected-result SQL (DuckDB dialect) over a view named after the input table.
 
 TIMESTEP_SNAPSHOT_SQL = """
 SELECT name, dn, orig, dest, t, link, x, s, v

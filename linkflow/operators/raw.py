@@ -83,7 +83,7 @@ def reconcile_stats_with_raw(log: DataFrame, raw: DataFrame) -> DataFrame:
     return out.where(F.col("stored_vcount") != F.col("raw_vcount"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 _FIRST_WRITES_SQL = """
 WITH first_write AS (

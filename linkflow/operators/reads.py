@@ -72,7 +72,7 @@ def stats_page_current(step_log: DataFrame, limit: int = DEFAULT_LIMIT) -> DataF
     return current.orderBy(*ordered_asc("t", "link")).limit(limit).select(*_STEP_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 STATS_PAGE_SQL = """
 SELECT t, link, vcount, vspeed, min_speed, max_speed

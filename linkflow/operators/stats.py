@@ -70,7 +70,7 @@ def moving_link_summary(trajectories: DataFrame) -> DataFrame:
     return link_summary(moving_positions(trajectories.select("link", "v")))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 MOVING_STEP_STATS_SQL = """
 SELECT t, link, count(*) AS vcount, avg(v) AS vspeed, min(v) AS min_speed, max(v) AS max_speed

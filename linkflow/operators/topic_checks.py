@@ -221,7 +221,7 @@ def good_messages(messages: DataFrame) -> DataFrame:
     return messages.where(~is_bad_message("value"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 PARTITION_OFFSET_GAPS_SQL = """
 SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,

@@ -272,7 +272,7 @@ def network_speed_per_window(trajectories: DataFrame, width: int = WINDOW_SECOND
     )
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 _MOVING = "v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'"
 

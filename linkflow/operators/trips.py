@@ -261,7 +261,7 @@ def vehicle_trip_summary(trajectories: DataFrame, road_links: DataFrame) -> Data
     )
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 _ROAD = "link IN (SELECT link_id FROM road_links)"
 _MOVING = "v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'"

@@ -229,7 +229,7 @@ def replay_timestep_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SLICE_SCHEMA).parquet(out)
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables:
+# Expected-result SQL (DuckDB dialect) over views named after the input tables:
 # what each streaming job has stored once the whole log has streamed.
 
 _D = DECODED_MESSAGES_SQL

@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB reference query."""
+"""Row-set comparison of a Spark result with a DuckDB query of its expected result."""
 
 from __future__ import annotations
 
