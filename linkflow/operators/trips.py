@@ -1,10 +1,9 @@
 """Per-vehicle sequences over trajectories: visits, routes, trips and stops.
 
-Each vehicle's rows are ordered by ``t`` inside a window partitioned by
-vehicle name.  ``(name, t)`` identifies a trajectory row, so a vehicle
-contributes one row per simulation step; the window sorts and scans each
-vehicle's rows in one task, spilling if needed, and every later aggregation
-reuses the same partitioning by name.
+``(name, t)`` identifies a trajectory row.  Runs of a vehicle's rows (on one
+link, or stopped on one link) are found with sequence numbers computed over
+range partitions of ``(name, t)`` (see ``operators.sequences``), so no
+vehicle, however many rows it has, is gathered into a single task.
 
 A "road link" is a value equal to some ``road_links.link_id``; the status
 values ``queued_at_origin`` and ``trip_done`` and any other text are not.
@@ -14,10 +13,11 @@ Spark's size estimate allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions.columns import is_moving, time_bucket
+from linkflow.operators.sequences import run_id, sequence_number
 
 # Length of one simulation step in seconds: a row stands for this much time.
 STEP_SECONDS = 5
@@ -26,11 +26,6 @@ TRIP_DONE = "trip_done"
 
 
 
-def _vehicle_order():
-    """Each vehicle's rows in time order."""
-    return Window.partitionBy("name").orderBy("t")
-
-
 def mark_road_rows(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     """Add ``on_road``: whether the row's link is a road link."""
     ids = road_links.select(F.col("link_id").alias("link"), F.lit(True).alias("on_road"))
@@ -53,17 +48,11 @@ def link_visits(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     dn`` (platoon size at entry).
     """
     rows = mark_road_rows(trajectories.select("name", "t", "link", "dn"), road_links)
-    starts = rows.withColumn(
-        "_new", F.coalesce(F.lag("link").over(_vehicle_order()) != F.col("link"), F.lit(True))
-    ).withColumn("_run", F.sum(F.col("_new").cast("int")).over(_vehicle_order()))
+    runs = run_id(rows, "name", "t", "link", "_run")
     return (
-        starts.where("on_road")
-        .groupBy("name", "_run")
-        .agg(
-            F.first("link").alias("link"),
-            F.min(F.struct("t", "dn")).alias("_entry"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+        runs.where("on_road")
+        .groupBy("name", "link", "_run")
+        .agg(F.min(F.struct("t", "dn")).alias("_entry"), F.count(F.lit(1)).alias("rows"))
         .select("name", "link", F.col("_entry.t").alias("entry_t"), "rows",
                 F.col("_entry.dn").alias("dn"))
     )
@@ -89,27 +78,32 @@ def link_inflow_per_window(trajectories: DataFrame, road_links: DataFrame) -> Da
     )
 
 
-def link_sequence(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
+def link_entries(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     """Each vehicle's road rows in ``t`` order with runs of one link collapsed.
 
-    Columns ``name, t, link, prev_link``: one row per entry into a link, with
-    the road link the vehicle came from (null for its first).
+    Status rows are dropped first, so a vehicle that waits between two rows
+    on the same link stays one entry.  Columns ``name, link, entry_t``: one
+    row per entry into a link.
     """
     road = road_rows(trajectories.select("name", "t", "link"), road_links)
-    entries = road.withColumn("_prev", F.lag("link").over(_vehicle_order())).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("link"))
-    )
-    return entries.select(
-        "name", "t", "link", F.lag("link").over(_vehicle_order()).alias("prev_link")
-    )
+    runs = run_id(road, "name", "t", "link", "_run")
+    return runs.groupBy("name", "link", "_run").agg(F.min("t").alias("entry_t")).drop("_run")
 
 
 def turning_movements(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
-    """How often vehicles move from each road link directly onto the next."""
-    moves = link_sequence(trajectories, road_links).where(F.col("prev_link").isNotNull())
-    per_vehicle = moves.groupBy(
-        F.col("prev_link").alias("from_link"), F.col("link").alias("to_link"), "name"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    """How often vehicles move from each road link directly onto the next.
+
+    Entries are numbered per vehicle and each is joined to the one after it
+    (an equi-join on vehicle and number, split by adaptive execution if one
+    vehicle is hot).
+    """
+    entries = sequence_number(link_entries(trajectories, road_links), ["name"], "entry_t", "k")
+    before = entries.select("name", F.col("k").alias("_k"), F.col("link").alias("from_link"))
+    after = entries.select("name", (F.col("k") - 1).alias("_k"), F.col("link").alias("to_link"))
+    moves = before.join(after, ["name", "_k"])
+    per_vehicle = moves.groupBy("from_link", "to_link", "name").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return per_vehicle.groupBy("from_link", "to_link").agg(
         F.sum("n").cast("bigint").alias("movements"), F.count(F.lit(1)).alias("vehicles")
     )
@@ -124,14 +118,15 @@ def trip_ends(trajectories: DataFrame) -> DataFrame:
 def route_choice_shares(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     """Vehicles per origin-destination pair and link sequence, with shares.
 
-    A route is the vehicle's collapsed road links joined by ``>``.  Each
-    vehicle's sequence is gathered from its own rows only, one route per
-    vehicle, so no group grows beyond one trip.
+    A route is the vehicle's collapsed road links joined by ``>``: one value
+    per vehicle, gathered from its link entries only (one row per link it
+    entered), never from its raw rows.
     """
-    seq = link_sequence(trajectories, road_links)
-    routes = seq.groupBy("name").agg(
+    entries = link_entries(trajectories, road_links)
+    routes = entries.groupBy("name").agg(
         F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("t", "link"))), lambda e: e["link"]),
+            F.transform(F.sort_array(F.collect_list(F.struct("entry_t", "link"))),
+                        lambda e: e["link"]),
             ">",
         ).alias("route")
     )
@@ -140,9 +135,9 @@ def route_choice_shares(trajectories: DataFrame, road_links: DataFrame) -> DataF
         .groupBy("orig", "dest", "route")
         .agg(F.count(F.lit(1)).alias("vehicles"))
     )
-    od = Window.partitionBy("orig", "dest")
-    return per_route.withColumn(
-        "share", F.col("vehicles") / F.sum("vehicles").over(od)
+    totals = per_route.groupBy("orig", "dest").agg(F.sum("vehicles").alias("_total"))
+    return per_route.join(totals, ["orig", "dest"]).select(
+        "orig", "dest", "route", "vehicles", (F.col("vehicles") / F.col("_total")).alias("share")
     )
 
 
@@ -205,15 +200,11 @@ def stop_episodes(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     flagged = rows.withColumn("_stop", stopped).withColumn(
         "_state", F.when(F.col("_stop"), F.col("link"))
     )
-    prev_state = F.lag("_state").over(_vehicle_order())
-    starts = flagged.withColumn(
-        "_new",
-        F.col("_stop") & (prev_state.isNull() | (prev_state != F.col("_state"))),
-    ).withColumn("_episode", F.sum(F.col("_new").cast("int")).over(_vehicle_order()))
+    runs = run_id(flagged, "name", "t", "_state", "_run")
     episodes = (
-        starts.where("_stop")
-        .groupBy("name", "_episode")
-        .agg(F.first("link").alias("link"), F.count(F.lit(1)).alias("rows"))
+        runs.where("_stop")
+        .groupBy("name", "link", "_run")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
     seconds = F.col("rows") * STEP_SECONDS
     per_vehicle = episodes.groupBy("link", "name").agg(

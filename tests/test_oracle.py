@@ -141,3 +141,29 @@ TOPIC_CASES = [
 @pytest.mark.parametrize("name,sql", TOPIC_CASES, ids=[c[0] for c in TOPIC_CASES])
 def test_topic_checks_match_sql(spark, folder, con, name, sql):
     assert_matches(getattr(batch, name)(spark, folder), con, sql)
+
+
+SEQUENCE_CASES = [
+    ("link_dwell_times", trips.LINK_DWELL_TIMES_SQL),
+    ("link_inflow_per_window", trips.LINK_INFLOW_PER_WINDOW_SQL),
+    ("turning_movements", trips.TURNING_MOVEMENTS_SQL),
+    ("route_choice_shares", trips.ROUTE_CHOICE_SHARES_SQL),
+    ("stop_episodes", trips.STOP_EPISODES_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def sf01(data_root):
+    import os
+    return os.path.join(data_root, "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def con01(sf01):
+    return duck(sf01)
+
+
+@pytest.mark.parametrize("name,sql", SEQUENCE_CASES, ids=[c[0] for c in SEQUENCE_CASES])
+def test_sequences_match_sql_at_the_largest_scale(spark, sf01, con01, name, sql):
+    """Run detection spans many range slices here, unlike at the smaller scales."""
+    assert_matches(getattr(batch, name)(spark, sf01), con01, sql)
