@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.functions.columns import WINDOW_SECONDS, is_moving, time_bucket
+from linkflow.functions.columns import WINDOW_SECONDS, time_bucket
 from linkflow.operators.positions import moving_positions
 from linkflow.operators.trips import road_rows
 

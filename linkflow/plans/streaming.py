@@ -17,7 +17,7 @@ from linkflow.functions.codec import DECODED_MESSAGES_SQL, decode_messages
 from linkflow.functions.columns import time_bucket
 from linkflow.operators.changelog import STEP_KEYS, WINDOW_KEYS, latest_view
 from linkflow.operators.stats import link_summary, step_stats, window_stats
-from linkflow.schema import MEASURES, POSITION_SCHEMA, STEP_STATS_SCHEMA, WINDOW_STATS_SCHEMA
+from linkflow.schema import MEASURES, STEP_STATS_SCHEMA, WINDOW_STATS_SCHEMA
 from linkflow.session import new_run_dir
 from linkflow.sources.tables import read_table
 from linkflow.sources.topic import read_topic_stream
