@@ -21,6 +21,10 @@ DEFAULT_SOURCE = "H1"
 # Largest link table that is broadcast to every task of a relaxation round.
 BROADCAST_MAX_LINKS = 1_000_000
 
+# Links per partition of the per-node state (the state has at most one row
+# per node, and a network has about as many nodes as links or fewer).
+LINKS_PER_PARTITION = 200_000
+
 
 def link_costs(road_links: DataFrame, trajectories: DataFrame) -> DataFrame:
     """Per directed link: ``from_node, to_node, cost`` in seconds.
@@ -73,6 +77,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
     edges = (edges.where(F.col("cost").isNotNull())
              .select("from_node", "to_node", "cost").checkpoint())
     link_count = edges.count()
+    parts = max(1, -(-link_count // LINKS_PER_PARTITION))
     if max_rounds is None:
         max_rounds = link_count + 1
     links = F.broadcast(edges) if link_count <= BROADCAST_MAX_LINKS else edges
@@ -93,7 +98,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
             F.col("_b.travel_time").alias("travel_time"),
             F.col("_b.hops").alias("hops"),
             (F.col("_b._offer") == 1).alias("changed"),
-        ).persist()
+        ).coalesce(parts).persist()
         changed = state.agg(F.count_if("changed")).first()[0]
         previous, state = state, state.checkpoint()
         previous.unpersist()

@@ -18,8 +18,8 @@ from linkflow.functions.columns import time_bucket
 from linkflow.operators.changelog import STEP_KEYS, WINDOW_KEYS, latest_view
 from linkflow.operators.stats import link_summary, step_stats, window_stats
 from linkflow.schema import MEASURES, STEP_STATS_SCHEMA, WINDOW_STATS_SCHEMA
-from linkflow.session import new_run_dir
-from linkflow.sources.tables import read_table
+from linkflow.session import input_bytes, new_run_dir, partitions_for, shuffle_partitions
+from linkflow.sources.tables import read_table, table_path
 from linkflow.sources.topic import read_topic_stream
 from linkflow.streaming import consumer as C
 from linkflow.streaming.replay import (
@@ -51,6 +51,11 @@ def _replayed_topic(spark: SparkSession, data_dir: str, run: str,
     return folder
 
 
+def _state_partitions(spark: SparkSession, data_dir: str) -> int:
+    """State partitions for a fresh checkpoint, sized by the topic log's bytes."""
+    return partitions_for(spark, input_bytes(spark, table_path(data_dir, "position_messages")))
+
+
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The replayed topic, about one publish-time slice per micro-batch."""
     return read_topic_stream(spark, folder=folder,
@@ -77,7 +82,8 @@ def stream_step_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _topic_stream(spark, _replayed_topic(spark, data_dir, run))
     paths = C.ConsumerPaths(run)
     q = C.start_changelog(step_stats(C.decoded_positions(stream)), paths.step_log,
-                          paths.checkpoint("stats"), name="stats")
+                          paths.checkpoint("stats"), name="stats",
+                          state_partitions=_state_partitions(spark, data_dir))
     C.await_all(spark, [q])
     return _current(C.read_step_log(spark, paths.step_log), STEP_KEYS)
 
@@ -88,7 +94,8 @@ def stream_window_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _topic_stream(spark, _replayed_topic(spark, data_dir, run))
     paths = C.ConsumerPaths(run)
     q = C.start_changelog(window_stats(C.decoded_positions(stream)), paths.window_log,
-                          paths.checkpoint("window_stats"), name="window_stats")
+                          paths.checkpoint("window_stats"), name="window_stats",
+                          state_partitions=_state_partitions(spark, data_dir))
     C.await_all(spark, [q])
     return _current(C.read_window_log(spark, paths.window_log), WINDOW_KEYS)
 
@@ -99,7 +106,8 @@ def console_step_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _topic_stream(spark, _replayed_topic(spark, data_dir, run))
     paths = C.ConsumerPaths(run)
     q = C.start_console(step_stats(C.decoded_positions(stream)), paths.checkpoint("console"),
-                        snapshot_path=paths.console_snapshot)
+                        snapshot_path=paths.console_snapshot,
+                        state_partitions=_state_partitions(spark, data_dir))
     C.await_all(spark, [q])
     return spark.read.schema(STEP_STATS_SCHEMA).parquet(paths.console_snapshot)
 
@@ -109,7 +117,8 @@ def consumer_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "consumer")
     stream = _topic_stream(spark, _replayed_topic(spark, data_dir, run))
     paths = C.ConsumerPaths(run)
-    C.run_consumer(spark, stream, paths, show_rows=20)
+    C.run_consumer(spark, stream, paths, show_rows=20,
+                   state_partitions=_state_partitions(spark, data_dir))
     return link_summary(C.read_raw(spark, paths.raw))
 
 
@@ -124,9 +133,12 @@ def consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = C.ConsumerPaths(run)
     half = REPLAY_SLICES // 2
     folder = _replayed_topic(spark, data_dir, run, range(0, half))
-    C.run_consumer(spark, _topic_stream(spark, folder), paths, console=False)
+    parts = _state_partitions(spark, data_dir)
+    C.run_consumer(spark, _topic_stream(spark, folder), paths, console=False,
+                   state_partitions=parts)
     _replayed_topic(spark, data_dir, run, range(half, REPLAY_SLICES))
-    C.run_consumer(spark, _topic_stream(spark, folder), paths, console=False)
+    C.run_consumer(spark, _topic_stream(spark, folder), paths, console=False,
+                   state_partitions=parts)
     return _current(C.read_step_log(spark, paths.step_log), STEP_KEYS)
 
 
@@ -137,7 +149,8 @@ def upsert_step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{run}/stats_current"
     q = C.start_upsert(step_stats(C.decoded_positions(stream)), table,
                        f"{run}/_checkpoints/stats_current", STEP_KEYS,
-                       lambda df: time_bucket("t"), name="stats_current")
+                       lambda df: time_bucket("t"), name="stats_current",
+                       state_partitions=_state_partitions(spark, data_dir))
     C.await_all(spark, [q])
     return C.read_keyed(spark, table, STEP_STATS_SCHEMA)
 
@@ -149,7 +162,8 @@ def upsert_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{run}/window_stats_current"
     q = C.start_upsert(window_stats(C.decoded_positions(stream)), table,
                        f"{run}/_checkpoints/window_stats_current", WINDOW_KEYS,
-                       lambda df: F.col("window_start"), name="window_stats_current")
+                       lambda df: F.col("window_start"), name="window_stats_current",
+                       state_partitions=_state_partitions(spark, data_dir))
     C.await_all(spark, [q])
     return C.read_keyed(spark, table, WINDOW_STATS_SCHEMA)
 
@@ -171,7 +185,8 @@ def stream_dedupe_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dedupe")
     stream = _topic_stream(spark, _replayed_topic(spark, data_dir, run))
     out = f"{run}/distinct_messages"
-    q = C.start_payload_dedupe(stream, out, f"{run}/_checkpoints/dedupe")
+    q = C.start_payload_dedupe(stream, out, f"{run}/_checkpoints/dedupe",
+                               state_partitions=_state_partitions(spark, data_dir))
     C.await_all(spark, [q])
     return spark.read.schema(
         "value binary, name string, t double, link string, v double"
@@ -185,8 +200,9 @@ def watermarked_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{run}/window_stats_closed"
     stats = C.watermarked_window_stats(C.decoded_positions(stream))
     writer = stats.writeStream.format("parquet").outputMode("append").option("path", out)
-    q = writer.option("checkpointLocation", f"{run}/_checkpoints/watermark").trigger(
-        availableNow=True).start()
+    with shuffle_partitions(spark, _state_partitions(spark, data_dir)):
+        q = writer.option("checkpointLocation", f"{run}/_checkpoints/watermark").trigger(
+            availableNow=True).start()
     C.await_all(spark, [q])
     return spark.read.schema(WINDOW_STATS_SCHEMA).parquet(out)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,41 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Input bytes per shuffle partition when a job sizes its own shuffles.
+BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def partitions_for(spark: SparkSession, size_bytes: int,
+                   per_partition: int = BYTES_PER_PARTITION) -> int:
+    """Shuffle partitions for ``size_bytes`` of input, at most the session's setting."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, -(-size_bytes // per_partition)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``partitions``.
+
+    Used around starting a streaming query on a fresh checkpoint: the query
+    keeps the value as its number of state partitions for its whole life,
+    and the session's own setting is restored at once.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -32,6 +32,7 @@ from linkflow.functions.codec import decode_messages, decode_value, is_bad_messa
 from linkflow.functions.columns import is_finite, speed_measures
 from linkflow.schema import POSITION_SCHEMA, STEP_LOG_SCHEMA, WINDOW_LOG_SCHEMA
 from linkflow.operators.stats import step_stats, window_stats
+from linkflow.session import shuffle_partitions
 from linkflow.streaming.sinks import changelog_writer, merge_writer
 
 DRAIN = {"availableNow": True}
@@ -60,8 +61,13 @@ class ConsumerPaths:
         return f"{self.checkpoints}/{output}"
 
 
-def _start(writer, trigger: dict, checkpoint: str, name: str) -> StreamingQuery:
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).queryName(name).start()
+def _start(source: DataFrame, writer, trigger: dict, checkpoint: str, name: str,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer`` (built on ``source``); ``state_partitions`` sizes a new
+    checkpoint's state."""
+    with shuffle_partitions(source.sparkSession, state_partitions):
+        return (writer.trigger(**trigger).option("checkpointLocation", checkpoint)
+                .queryName(name).start())
 
 
 def start_raw_sink(positions: DataFrame, path: str, checkpoint: str,
@@ -72,19 +78,20 @@ def start_raw_sink(positions: DataFrame, path: str, checkpoint: str,
     neither skips nor repeats a message.
     """
     writer = positions.writeStream.format("parquet").outputMode("append").option("path", path)
-    return _start(writer, trigger, checkpoint, name)
+    return _start(positions, writer, trigger, checkpoint, name)
 
 
 def start_changelog(stats: DataFrame, path: str, checkpoint: str,
-                    trigger: dict = DRAIN, name: str = "changelog") -> StreamingQuery:
+                    trigger: dict = DRAIN, name: str = "changelog",
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Store each batch's changed groups (cumulative values) under ``batch_id=N``."""
     writer = stats.writeStream.outputMode("update").foreachBatch(changelog_writer(path))
-    return _start(writer, trigger, checkpoint, name)
+    return _start(stats, writer, trigger, checkpoint, name, state_partitions)
 
 
 def start_console(stats: DataFrame, checkpoint: str, trigger: dict = DRAIN,
                   snapshot_path: str | None = None, show_rows: int | None = None,
-                  name: str = "console") -> StreamingQuery:
+                  name: str = "console", state_partitions: int | None = None) -> StreamingQuery:
     """Show the complete current statistics after every batch, untruncated.
 
     ``show_rows=None`` shows every group.  With ``snapshot_path`` the latest
@@ -102,16 +109,17 @@ def start_console(stats: DataFrame, checkpoint: str, trigger: dict = DRAIN,
         batch.unpersist()
 
     writer = stats.writeStream.outputMode("complete").foreachBatch(show)
-    return _start(writer, trigger, checkpoint, name)
+    return _start(stats, writer, trigger, checkpoint, name, state_partitions)
 
 
 def start_upsert(stats: DataFrame, path: str, checkpoint: str, keys: tuple[str, ...],
-                 partition_by, trigger: dict = DRAIN, name: str = "upsert") -> StreamingQuery:
+                 partition_by, trigger: dict = DRAIN, name: str = "upsert",
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Merge each batch's changed groups into a keyed table at ``path``."""
     writer = stats.writeStream.outputMode("update").foreachBatch(
         merge_writer(path, keys, "_part", partition_by)
     )
-    return _start(writer, trigger, checkpoint, name)
+    return _start(stats, writer, trigger, checkpoint, name, state_partitions)
 
 
 def await_all(spark: SparkSession, queries: Iterable[StreamingQuery],
@@ -156,12 +164,14 @@ def raw_table_stream(spark: SparkSession, raw_path: str) -> DataFrame:
 
 def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
                  trigger: dict = DRAIN, console: bool = True,
-                 show_rows: int | None = None) -> None:
+                 show_rows: int | None = None, state_partitions: int | None = None) -> None:
     """Run the whole consumer over the message stream ``messages``.
 
     With a draining trigger the raw query runs first and the aggregate
     queries then drain the raw table; with a continuous trigger all four run
     together.  Any failing query stops the others and raises.
+    ``state_partitions`` sizes the aggregates' state on a fresh checkpoint
+    (default: the session's shuffle partitions).
     """
     raw_q = start_raw_sink(decoded_positions(messages), paths.raw, paths.checkpoint("raw"),
                            trigger)
@@ -172,12 +182,14 @@ def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
         started = [raw_q]
     positions = raw_table_stream(spark, paths.raw)
     started.append(start_changelog(step_stats(positions), paths.step_log,
-                                   paths.checkpoint("stats"), trigger, "stats"))
+                                   paths.checkpoint("stats"), trigger, "stats", state_partitions))
     started.append(start_changelog(window_stats(positions), paths.window_log,
-                                   paths.checkpoint("window_stats"), trigger, "window_stats"))
+                                   paths.checkpoint("window_stats"), trigger, "window_stats",
+                                   state_partitions))
     if console:
         started.append(start_console(step_stats(positions), paths.checkpoint("console"),
-                                     trigger, paths.console_snapshot, show_rows))
+                                     trigger, paths.console_snapshot, show_rows,
+                                     state_partitions=state_partitions))
     await_all(spark, started)
 
 
@@ -222,11 +234,12 @@ def start_quarantine(messages: DataFrame, good_path: str, bad_path: str, checkpo
                      trigger: dict = DRAIN, name: str = "quarantine") -> StreamingQuery:
     """Route clean messages on and bad ones to a quarantine table."""
     writer = messages.writeStream.foreachBatch(quarantine_writer(good_path, bad_path))
-    return _start(writer, trigger, checkpoint, name)
+    return _start(messages, writer, trigger, checkpoint, name)
 
 
 def start_payload_dedupe(messages: DataFrame, path: str, checkpoint: str,
-                         trigger: dict = DRAIN, name: str = "dedupe") -> StreamingQuery:
+                         trigger: dict = DRAIN, name: str = "dedupe",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Emit each distinct non-null payload once, across batches and restarts.
 
     Payloads are remembered by their SHA-256 digest in the state store, so
@@ -241,7 +254,7 @@ def start_payload_dedupe(messages: DataFrame, path: str, checkpoint: str,
         "value", "_p.name", "_p.t", "_p.link", "_p.v"
     )
     writer = decoded.writeStream.format("parquet").outputMode("append").option("path", path)
-    return _start(writer, trigger, checkpoint, name)
+    return _start(messages, writer, trigger, checkpoint, name, state_partitions)
 
 
 def watermarked_window_stats(positions: DataFrame, delay: str = "30 seconds",

@@ -52,7 +52,8 @@ def merge_writer(path: str, keys: Sequence[str], partition_col: str,
     The table is partitioned by ``partition_col`` (computed from the row by
     ``partition_expr``).  For a batch, the touched partitions' stored rows
     lose the keys the batch carries (null-safe) and gain the batch's rows;
-    the result is checkpointed, then written with dynamic partition
+    the result is clustered by partition (so each touched partition gets
+    its own few files), checkpointed, then written with dynamic partition
     overwrite so untouched partitions stay as they are.  Writing the same
     batch twice leaves the same table.
     """
@@ -80,7 +81,7 @@ def merge_writer(path: str, keys: Sequence[str], partition_col: str,
             c = F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}"))
             on = c if on is None else on & c
         kept = s.join(b, on, "left_anti")
-        merged = kept.unionByName(rows).checkpoint()
+        merged = kept.unionByName(rows).repartition(partition_col).checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(base))
         rows.unpersist()
