@@ -70,3 +70,9 @@ SELECT t, CAST(count(*) FILTER (WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'na
 FROM trajectories
 GROUP BY t
 """
+
+MOVING_POSITIONS_SQL = """
+SELECT name, dn, orig, dest, t, link, x, s, v
+FROM trajectories
+WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'
+"""

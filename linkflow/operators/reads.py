@@ -99,6 +99,15 @@ ORDER BY window_start NULLS FIRST, link NULLS FIRST, vcount NULLS FIRST, batch_i
 LIMIT 20
 """
 
+WINDOW_STATS_PAGE_FOR_LINK_SQL = """
+SELECT window_start, link, vcount, vspeed, min_speed, max_speed
+FROM window_stats_log
+WHERE link = 'H1H2'
+ORDER BY window_start NULLS FIRST, link NULLS FIRST, vcount NULLS FIRST, batch_id NULLS FIRST,
+         vspeed NULLS FIRST, min_speed NULLS FIRST, max_speed NULLS FIRST
+LIMIT 20
+"""
+
 STATS_PAGE_CURRENT_SQL = """
 SELECT t, link, vcount, vspeed, min_speed, max_speed
 FROM (

@@ -33,6 +33,11 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # --- trajectories: filters, snapshots and statistics ---------------------------
 
+def moving_positions(spark, data_dir):
+    """Trajectory rows of moving vehicles: what the producer publishes."""
+    return positions.moving_positions(_t(spark, data_dir, "trajectories"))
+
+
 def timestep_snapshot(spark, data_dir, t: float = 100.0):
     """All trajectory rows at simulation time ``t``."""
     return positions.timestep_snapshot(_t(spark, data_dir, "trajectories"), t)
@@ -236,6 +241,12 @@ def window_stats_page(spark, data_dir, link: str | None = None,
     return reads.window_stats_page(_t(spark, data_dir, "window_stats_log"), link, limit)
 
 
+def window_stats_page_for_link(spark, data_dir, link: str = "H1H2",
+                               limit: int = reads.DEFAULT_LIMIT):
+    """A page of the stored window changelog of one link; unknown links give no rows."""
+    return reads.window_stats_page(_t(spark, data_dir, "window_stats_log"), link, limit)
+
+
 def stats_page_current(spark, data_dir, limit: int = reads.DEFAULT_LIMIT):
     """A page of the timestep changelog's current view."""
     return reads.stats_page_current(_t(spark, data_dir, "step_stats_log"), limit)

@@ -10,6 +10,8 @@ from tests.compare import assert_matches, duck
 
 CASES = [
     ("timestep_snapshot", positions.TIMESTEP_SNAPSHOT_SQL, False),
+    ("moving_positions", positions.MOVING_POSITIONS_SQL, False),
+    ("window_stats_page_for_link", reads.WINDOW_STATS_PAGE_FOR_LINK_SQL, True),
     ("distinct_timesteps", positions.DISTINCT_TIMESTEPS_SQL, True),
     ("moving_count_per_timestep", positions.MOVING_COUNT_PER_TIMESTEP_SQL, False),
     ("moving_step_stats", stats.MOVING_STEP_STATS_SQL, False),
