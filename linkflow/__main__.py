@@ -67,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the stored tables")
     run.add_argument("--param", action="append", default=[], help="job parameter key=value")
-    run.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    run.add_argument("--out", help="write the result here as Parquet (a new path) "
+                     "instead of showing it")
     run.add_argument("--show", type=int, default=20, help="rows to show")
 
     consume = sub.add_parser("consume", help="run the streaming consumer")
@@ -107,7 +108,7 @@ def main(argv: list[str] | None = None) -> int:
         fn = available[args.job]
         result = fn(spark, args.data, **_parse_params(fn, args.param))
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("errorifexists").parquet(args.out)
         else:
             result.show(args.show, truncate=False)
         return 0
