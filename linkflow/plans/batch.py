@@ -306,7 +306,7 @@ def repeated_raw_batches(spark, data_dir):
 def _replace_table(spark, rows: DataFrame, job: str, table: str, schema) -> DataFrame:
     """Write ``rows`` as the new version of ``table`` in a fresh run folder."""
     out = f"{new_run_dir(spark, job)}/{table}"
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.parquet(out)
     return spark.read.schema(schema).parquet(out)
 
 

@@ -146,7 +146,7 @@ def stage_timestep_slices(trajectories: DataFrame, staging: str) -> int:
         "name", "t", "link", "v", "slice", F.col("slice").alias("slice_no")
     )
     (numbered.repartitionByRange("slice", "name")
-     .write.mode("overwrite").partitionBy("slice").parquet(staging))
+     .write.partitionBy("slice").parquet(staging))
     count = slices.count()
     slices.unpersist()
     return count
