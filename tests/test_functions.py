@@ -16,6 +16,7 @@ def _messages(spark, texts):
 
 
 def test_moving_keeps_only_numbers_above_zero(spark):
+    # Made-up speeds, one of each kind.
     df = spark.createDataFrame([(0.0,), (-1.0,), (None,), (float("nan"),), (0.125,)], "v double")
     assert [r.v for r in df.where(is_moving("v")).collect()] == [0.125]
 
@@ -83,6 +84,7 @@ def test_encode_round_trip(spark):
     from linkflow.functions.codec import encode_positions
     from linkflow.schema import POSITION_SCHEMA
 
+    # Made-up positions with odd strings and extreme or NaN doubles.
     rows = [("7", 5, "A1", "B2", 5.0, "A1A2", 1.0 / 3.0, -1.0, 12.345678901234567),
             ("é 8", 1, " x ", "y", 3595.0, "h1h2", 1e-9, float("nan"), 1e300)]
     df = spark.createDataFrame(rows, POSITION_SCHEMA)

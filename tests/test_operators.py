@@ -58,6 +58,7 @@ def test_latest_view_laws(spark, sf001):
 
 def test_latest_view_tie_break_prefers_nan_then_numbers_then_null(spark):
     nan = float("nan")
+    # Made-up revisions of one key that tie on batch and count.
     rows = [(5.0, "a", 2, 1.0, 1.0, 1.0, 3), (5.0, "a", 2, nan, 1.0, nan, 3),
             (5.0, "a", 2, None, None, None, 3), (5.0, "a", 9, 9.0, 9.0, 9.0, 2)]
     log = spark.createDataFrame(rows, STEP_LOG_SCHEMA)
@@ -66,6 +67,7 @@ def test_latest_view_tie_break_prefers_nan_then_numbers_then_null(spark):
 
 
 def test_violations_report_backward_steps(spark):
+    # Made-up changelog: one count going back, NaN and null comparisons that never count.
     rows = [(5.0, "a", 3, 10.0, 5.0, 20.0, 1), (5.0, "a", 2, 10.0, 6.0, 20.0, 2),
             (5.0, "a", 4, 10.0, 4.0, float("nan"), 3), (None, None, 5, None, None, None, 1),
             (None, None, 5, None, None, None, 4)]
@@ -124,6 +126,7 @@ def _dijkstra(edges, source):
 
 
 def test_shortest_paths_on_a_small_made_up_network(spark):
+    # Made-up network: a cheaper two-link path, an unreachable node E.
     edges = [("A", "B", 1.0), ("B", "C", 1.0), ("A", "C", 2.0), ("C", "D", 5.0),
              ("B", "D", 10.0), ("D", "A", 1.0), ("E", "A", 1.0)]
     df = spark.createDataFrame(edges, "from_node string, to_node string, cost double")
@@ -239,6 +242,7 @@ def test_validation_counts_match_brute_force(spark, sf0001):
 
 
 def test_anomaly_threshold(spark):
+    # Made-up link with a flat speed and one outlying window.
     rows = [("a", float(t), 10.0) for t in range(0, 600, 30)] + [("a", 600.0, 100.0)]
     traj = spark.createDataFrame(rows, "link string, t double, v double")
     got = traffic.window_speed_anomalies(traj).collect()

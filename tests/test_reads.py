@@ -11,6 +11,7 @@ from linkflow.schema import STEP_LOG_SCHEMA, WINDOW_LOG_SCHEMA
 @pytest.fixture(scope="module")
 def step_log(spark):
     nan = float("nan")
+    # Made-up changelog rows: a revision, an exact copy, null keys, NaN speeds.
     rows = [
         (5.0, "E1I4", 2, 40.0, 30.0, 50.0, 0),
         (5.0, "E1I4", 3, 30.0, 10.0, 50.0, 1),
@@ -49,6 +50,7 @@ def test_lookup_is_exact_and_not_found_is_an_error(step_log):
 
 
 def test_window_page_filter(spark):
+    # Made-up window rows, one with an empty link and one with null keys.
     rows = [(0, "E1I4", 3, 40.0, 30.0, 50.0, 0), (30, "", 1, 1.0, 1.0, 1.0, 0),
             (None, None, 1, None, None, None, 1)]
     log = spark.createDataFrame(rows, WINDOW_LOG_SCHEMA)

@@ -19,6 +19,7 @@ def _stats(spark, rows):
 def test_rewriting_a_batch_replaces_its_rows(spark):
     path = f"{new_run_dir(spark, 'sink-test')}/stats"
     write = changelog_writer(path)
+    # Made-up statistics rows for two batches.
     first = _stats(spark, [(5.0, "a", 1, 10.0, 10.0, 10.0), (None, None, 1, None, None, None)])
     write(first, 0)
     write(first, 0)
@@ -31,6 +32,7 @@ def test_rewriting_a_batch_replaces_its_rows(spark):
 def test_merge_keeps_one_current_row_per_key_and_repeats_change_nothing(spark):
     path = f"{new_run_dir(spark, 'merge-test')}/current"
     write = merge_writer(path, ("t", "link"), "_part", lambda df: time_bucket("t"))
+    # Made-up statistics rows, null keys included.
     write(_stats(spark, [(5.0, "a", 1, 10.0, 10.0, 10.0), (None, None, 1, None, None, None),
                          (95.0, "b", 1, 3.0, 3.0, 3.0)]), 0)
     second = _stats(spark, [(5.0, "a", 2, 15.0, 10.0, 20.0), (None, None, 2, None, None, None)])
