@@ -69,14 +69,18 @@ def sequence_number(rows: DataFrame, keys: Sequence[str], order: str,
     return joined.select("r.*", position.cast("bigint").alias(out)).drop("_id", "_slice")
 
 
-def run_id(rows: DataFrame, key: str, order: str, value: str, out: str = "run") -> DataFrame:
+def run_id(rows: DataFrame, key: str, order: str, value: str, out: str = "run",
+           position: str | None = None) -> DataFrame:
     """Add ``out``, identifying maximal runs of equal ``value`` within ``key`` by ``order``.
 
     Rows of one run share ``(key, value, out)``; two different runs of the
-    same key and value get different ids.
+    same key and value get different ids.  With ``position``, each row also
+    keeps its 1-based position within its key under that name, so a run's
+    first and last positions tell which run follows it.
     """
     by_key = sequence_number(rows, [key], order, "_pos_all")
     by_value = sequence_number(by_key, [key, value], order, "_pos_value")
-    return by_value.withColumn(out, F.col("_pos_all") - F.col("_pos_value")).drop(
-        "_pos_all", "_pos_value"
-    )
+    runs = by_value.withColumn(out, F.col("_pos_all") - F.col("_pos_value")).drop("_pos_value")
+    if position:
+        return runs.withColumnRenamed("_pos_all", position)
+    return runs.drop("_pos_all")

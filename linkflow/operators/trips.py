@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions.columns import is_moving, time_bucket
-from linkflow.operators.sequences import run_id, sequence_number
+from linkflow.operators.sequences import run_id
 
 # Length of one simulation step in seconds: a row stands for this much time.
 STEP_SECONDS = 5
@@ -82,25 +82,31 @@ def link_entries(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     """Each vehicle's road rows in ``t`` order with runs of one link collapsed.
 
     Status rows are dropped first, so a vehicle that waits between two rows
-    on the same link stays one entry.  Columns ``name, link, entry_t``: one
-    row per entry into a link.
+    on the same link stays one entry.  Columns ``name, link, entry_t,
+    first_pos, last_pos``: one row per entry into a link, with the positions
+    of its first and last road row in the vehicle's sequence (the next entry
+    starts at ``last_pos + 1``).
     """
     road = road_rows(trajectories.select("name", "t", "link"), road_links)
-    runs = run_id(road, "name", "t", "link", "_run")
-    return runs.groupBy("name", "link", "_run").agg(F.min("t").alias("entry_t")).drop("_run")
+    runs = run_id(road, "name", "t", "link", "_run", position="_pos")
+    return runs.groupBy("name", "link", "_run").agg(
+        F.min("t").alias("entry_t"), F.min("_pos").alias("first_pos"),
+        F.max("_pos").alias("last_pos"),
+    ).drop("_run")
 
 
 def turning_movements(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
     """How often vehicles move from each road link directly onto the next.
 
-    Entries are numbered per vehicle and each is joined to the one after it
-    (an equi-join on vehicle and number, split by adaptive execution if one
+    Each entry is joined to the entry that starts right after it ends (an
+    equi-join on vehicle and position, split by adaptive execution if one
     vehicle is hot).
     """
-    entries = sequence_number(link_entries(trajectories, road_links), ["name"], "entry_t", "k")
-    before = entries.select("name", F.col("k").alias("_k"), F.col("link").alias("from_link"))
-    after = entries.select("name", (F.col("k") - 1).alias("_k"), F.col("link").alias("to_link"))
-    moves = before.join(after, ["name", "_k"])
+    entries = link_entries(trajectories, road_links)
+    before = entries.select("name", (F.col("last_pos") + 1).alias("_at"),
+                            F.col("link").alias("from_link"))
+    after = entries.select("name", F.col("first_pos").alias("_at"), F.col("link").alias("to_link"))
+    moves = before.join(after, ["name", "_at"])
     per_vehicle = moves.groupBy("from_link", "to_link", "name").agg(
         F.count(F.lit(1)).alias("n")
     )
