@@ -105,3 +105,23 @@ def test_replay_numbers_slices_densely_in_time_order(spark, folder):
     expected = {t: i for i, t in enumerate(times)}
     got = {r["t"]: r["slice"] for r in replayed.select("t", "slice").distinct().collect()}
     assert got == expected
+
+
+def test_raw_table_has_one_row_per_message_across_restarts(spark, folder):
+    from linkflow.session import new_run_dir
+    from linkflow.sources.topic import read_topic_stream
+    from linkflow.streaming import consumer as C
+    from linkflow.streaming.replay import publish_topic_log
+
+    messages = read_table(spark, folder, "position_messages")
+    run = new_run_dir(spark, "raw-restart")
+    topic, paths = f"{run}/topic", C.ConsumerPaths(run)
+    publish_topic_log(messages, topic, 3, 2, only=range(0, 1))
+    for part in (range(1, 2), range(2, 3), None):
+        stream = C.decoded_positions(read_topic_stream(spark, folder=topic, max_files_per_trigger=2))
+        C.await_all(spark, [C.start_raw_sink(stream, paths.raw, paths.checkpoint("raw"))])
+        if part is not None:
+            publish_topic_log(messages, topic, 3, 2, only=part)
+    stream = C.decoded_positions(read_topic_stream(spark, folder=topic))
+    C.await_all(spark, [C.start_raw_sink(stream, paths.raw, paths.checkpoint("raw"))])
+    assert C.read_raw(spark, paths.raw).count() == messages.count()
