@@ -63,3 +63,37 @@ def test_any_batch_split_gives_the_batch_result(spark, sf0001):
         assert ok, why
         assert current.agg(F.sum("vcount")).first()[0] == total
     assert spark.read.schema(MESSAGE_SCHEMA).parquet(folder).count() == total
+
+
+def test_late_messages_for_any_block_size(spark):
+    from collections import Counter
+
+    from linkflow.operators.topic_checks import late_messages
+
+    rng = random.Random(5)
+    rows, values = [], {}
+    # Made-up topic log: 3 partitions, offset gaps and repeats, odd times.
+    for p in range(3):
+        offset = 0
+        for _ in range(60):
+            offset += rng.choice([1, 1, 1, 2, 5])
+            t = rng.choice([rng.uniform(0, 600), float("nan"), None, float("inf"),
+                            rng.uniform(0, 50)])
+            text = "oops" if t is None else '{"t": %s}' % ("NaN" if t != t else
+                                                        "Infinity" if t == float("inf") else repr(t))
+            copies = 2 if rng.random() < 0.1 else 1
+            for _ in range(copies):
+                rows.append((None, bytearray(text.encode()), "vehicle_positions", p, offset, None, 0))
+            values[(p, offset)] = None if t is None else t
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    expected = Counter()
+    for (p, o, *_rest) in [(r[3], r[4]) for r in rows]:
+        t = values[(p, o)]
+        prior = [u for (q, k), u in values.items()
+                 if q == p and k < o and u is not None and math.isfinite(u)]
+        if t is not None and math.isfinite(t) and prior and max(prior) - t > 30:
+            expected[(p, o, t, max(prior) - t)] += 1
+    for block in (1, 3, 1 << 16):
+        got = Counter((r.partition, r.offset, r.t, r.lateness)
+                      for r in late_messages(df, 30.0, block).collect())
+        assert got == expected, block
