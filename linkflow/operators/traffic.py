@@ -272,6 +272,44 @@ def network_speed_per_window(trajectories: DataFrame, width: int = WINDOW_SECOND
     )
 
 
+def signal_group_delay(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
+    """Queueing and moving speed per signal group; unsignalised links form the null group.
+
+    Rows with a numeric speed on road links count.  Per group: links with
+    such rows, records, stopped records (v exactly 0), their share, and the
+    mean speed of the moving records.  Aggregated per link first, so the
+    network joins one row per link.
+    """
+    v = F.col("v")
+    moving = (v > 0) & ~F.isnan(v)
+    per_link = (
+        trajectories.select("link", "v").where(v.isNotNull() & ~F.isnan(v))
+        .groupBy("link")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(v == 0).alias("stopped"),
+            F.count_if(moving).alias("moving"),
+            F.sum(F.when(moving, v)).alias("vsum"),
+        )
+    )
+    network = road_links.select(F.col("link_id").alias("link"), "signal_group")
+    per_group = per_link.join(network, "link").groupBy("signal_group").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("stopped").cast("bigint").alias("stopped"),
+        F.sum("moving").alias("_moving"),
+        F.sum("vsum").alias("_vsum"),
+    )
+    return per_group.select(
+        "signal_group",
+        "links",
+        "records",
+        "stopped",
+        (F.col("stopped") / F.col("records")).alias("stopped_share"),
+        F.when(F.col("_moving") > 0, F.col("_vsum") / F.col("_moving")).alias("mean_moving_speed"),
+    )
+
+
 # Expected-result SQL (DuckDB dialect) over views named after the input tables.
 
 _MOVING = "v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan'"
@@ -376,3 +414,15 @@ SELECT CAST(floor(t / 30) * 30 AS BIGINT) AS window_start, count(*) AS moving_re
 FROM trajectories WHERE {_MOVING}
 GROUP BY 1
 """
+
+SIGNAL_GROUP_DELAY_SQL = """
+WITH r AS (
+  SELECT t.link, t.v, n.signal_group
+  FROM trajectories t JOIN road_links n ON n.link_id = t.link
+  WHERE t.v IS NOT NULL AND lower(CAST(t.v AS VARCHAR)) <> 'nan')
+SELECT signal_group, count(DISTINCT link) AS links, count(*) AS records,
+       count(*) FILTER (WHERE v = 0) AS stopped,
+       (count(*) FILTER (WHERE v = 0)) / count(*) AS stopped_share,
+       avg(v) FILTER (WHERE v > 0) AS mean_moving_speed
+FROM r GROUP BY signal_group
+"""

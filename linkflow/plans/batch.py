@@ -138,6 +138,13 @@ def link_occupancy_per_step(spark, data_dir):
     )
 
 
+def signal_group_delay(spark, data_dir):
+    """Stopped share and moving speed per signal group (null: unsignalised links)."""
+    return traffic.signal_group_delay(
+        _t(spark, data_dir, "trajectories"), _t(spark, data_dir, "road_links")
+    )
+
+
 def network_speed_per_window(spark, data_dir):
     """Network-wide moving records, vehicles, mean speed and busy links per window."""
     return traffic.network_speed_per_window(_t(spark, data_dir, "trajectories"))
