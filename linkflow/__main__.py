@@ -80,6 +80,9 @@ def main(argv: list[str] | None = None) -> int:
     consume.add_argument("--trigger", default="5 seconds", help="processing-time interval")
     consume.add_argument("--once", action="store_true", help="drain what is there and stop")
     consume.add_argument("--no-console", action="store_true")
+    consume.add_argument("--strict", action="store_true",
+                         help="null fields whose JSON type is wrong even where Spark's reader "
+                         "is lenient (a quoted NaN, an object in a text field)")
 
     publish = sub.add_parser("publish", help="publish moving trajectory rows as messages")
     publish.add_argument("--data", required=True, help="folder holding the trajectories table")
@@ -118,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
 
         trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
         run_consumer(spark, _source(spark, args), ConsumerPaths(args.out), trigger,
-                     console=not args.no_console)
+                     console=not args.no_console, strict=args.strict)
         return 0
 
     from linkflow.sources.tables import read_table

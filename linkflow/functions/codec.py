@@ -31,23 +31,58 @@ def _text(value: str | Column) -> Column:
     return value.cast("string")
 
 
-def decode_value(value: str | Column = "value") -> Column:
+# Value types (as ``schema_of_variant`` names them) a field may hold in
+# strict decoding: text fields take strings or numbers, number fields
+# numbers, and the platoon size whole numbers.
+_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_TEXT_TYPES = r"^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_FIELD_TYPES = {
+    "name": _TEXT_TYPES, "orig": _TEXT_TYPES, "dest": _TEXT_TYPES, "link": _TEXT_TYPES,
+    "dn": _INTEGER_TYPES, "t": _NUMBER_TYPES, "x": _NUMBER_TYPES, "s": _NUMBER_TYPES,
+    "v": _NUMBER_TYPES,
+}
+
+
+def _value_type(parsed: Column, field: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
+
+
+def decode_value(value: str | Column = "value", strict: bool = False) -> Column:
     """Struct of the nine position fields decoded from a message value.
 
     The struct itself is null for a null or empty value; in every other case
     it is a struct whose fields are null where decoding failed.
+
+    Spark's JSON reader is lenient in two ways: a quoted "NaN" or "Infinity"
+    reads as a number, and an object, array or boolean in a text field reads
+    as its JSON text.  ``strict=True`` nulls such fields too, by checking each
+    field's JSON type through a second, VARIANT parse of the payload; a
+    payload with NaN tokens is not valid strict JSON and keeps the lenient
+    result.  Strict decoding parses every message twice.
     """
-    return F.from_json(_text(value), POSITION_SCHEMA, _DECODE_OPTIONS)
+    decoded = F.from_json(_text(value), POSITION_SCHEMA, _DECODE_OPTIONS)
+    if not strict:
+        return decoded
+    parsed = F.try_parse_json(_text(value))
+    fields = []
+    for name in POSITION_FIELDS:
+        kind = _value_type(parsed, name)
+        ok = kind.isNull() | kind.rlike(_FIELD_TYPES[name]) | (kind == F.lit("VOID"))
+        fields.append(F.when(ok, decoded.getField(name)).alias(name))
+    return F.when(decoded.isNotNull(), F.struct(*fields))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (),
-                    fields: tuple[str, ...] = POSITION_FIELDS) -> DataFrame:
+                    fields: tuple[str, ...] = POSITION_FIELDS,
+                    strict: bool = False) -> DataFrame:
     """Decode ``value`` into position columns, keeping ``keep`` message columns.
 
     Pass a subset of ``fields`` when only a few are needed; the parse still
     reads the whole payload, but the plan carries only the chosen columns.
+    ``strict`` is passed to :func:`decode_value`.
     """
-    decoded = messages.select(*keep, decode_value("value").alias("_pos"))
+    decoded = messages.select(*keep, decode_value("value", strict).alias("_pos"))
     return decoded.select(*keep, *[F.col(f"_pos.{f}").alias(f) for f in fields])
 
 
@@ -62,24 +97,34 @@ def encode_positions(positions: DataFrame) -> Column:
     return F.encode(F.to_json(record, {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def is_bad_message(value: str | Column = "value") -> Column:
+def is_bad_message(value: str | Column = "value", strict: bool = False) -> Column:
     """True when a message cannot be decoded cleanly.
 
     Bad means: a null or empty value, text that is not one whole JSON object,
     or one of the nine keys holding a value of the wrong type (``dn`` must be
     an integer; ``t``, ``x``, ``s``, ``v`` numbers, NaN allowed).  Missing
     and extra keys are fine, and JSON null is allowed for any field.
+    ``strict=True`` also flags the values Spark's reader accepts leniently
+    (see :func:`decode_value`).
     """
     value = F.col(value) if isinstance(value, str) else value
     checked = F.from_json(
         _text(value), _CHECK_SCHEMA, {**_DECODE_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}
     )
-    return (
+    bad = (
         value.isNull()
         | (F.length(value) == 0)
         | checked.isNull()
         | checked.getField(_CORRUPT).isNotNull()
     )
+    if not strict:
+        return bad
+    parsed = F.try_parse_json(_text(value))
+    for name in POSITION_FIELDS:
+        kind = _value_type(parsed, name)
+        wrong = ~(kind.rlike(_FIELD_TYPES[name]) | (kind == F.lit("VOID")))
+        bad = bad | F.coalesce(wrong, F.lit(False))
+    return bad
 
 
 def payload_keys(value: str | Column = "value") -> Column:

@@ -152,9 +152,12 @@ def await_all(spark: SparkSession, queries: Iterable[StreamingQuery],
                 q.stop()
 
 
-def decoded_positions(messages: DataFrame) -> DataFrame:
-    """The nine decoded fields of each message; nothing is filtered."""
-    return decode_messages(messages)
+def decoded_positions(messages: DataFrame, strict: bool = False) -> DataFrame:
+    """The nine decoded fields of each message; nothing is filtered.
+
+    ``strict`` selects strict type checks (see ``functions.codec.decode_value``).
+    """
+    return decode_messages(messages, strict=strict)
 
 
 def raw_table_stream(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -164,7 +167,8 @@ def raw_table_stream(spark: SparkSession, raw_path: str) -> DataFrame:
 
 def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
                  trigger: dict = DRAIN, console: bool = True,
-                 show_rows: int | None = None, state_partitions: int | None = None) -> None:
+                 show_rows: int | None = None, state_partitions: int | None = None,
+                 strict: bool = False) -> None:
     """Run the whole consumer over the message stream ``messages``.
 
     With a draining trigger the raw query runs first and the aggregate
@@ -173,8 +177,8 @@ def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
     ``state_partitions`` sizes the aggregates' state on a fresh checkpoint
     (default: the session's shuffle partitions).
     """
-    raw_q = start_raw_sink(decoded_positions(messages), paths.raw, paths.checkpoint("raw"),
-                           trigger)
+    raw_q = start_raw_sink(decoded_positions(messages, strict), paths.raw,
+                           paths.checkpoint("raw"), trigger)
     if trigger.get("availableNow"):
         await_all(spark, [raw_q])
         started = []
@@ -213,13 +217,13 @@ def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def quarantine_writer(good_path: str, bad_path: str):
+def quarantine_writer(good_path: str, bad_path: str, strict: bool = False):
     """Split each batch: clean messages decoded to ``good_path``, the rest
     with their raw text to ``bad_path``; both per ``batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_bad", is_bad_message("value")).persist()
-        good = decode_messages(flagged.where(~F.col("_bad")))
+        flagged = batch.withColumn("_bad", is_bad_message("value", strict)).persist()
+        good = decode_messages(flagged.where(~F.col("_bad")), strict=strict)
         bad = flagged.where("_bad").select(
             "partition", "offset", F.col("value").cast("string").alias("raw")
         )
@@ -231,9 +235,10 @@ def quarantine_writer(good_path: str, bad_path: str):
 
 
 def start_quarantine(messages: DataFrame, good_path: str, bad_path: str, checkpoint: str,
-                     trigger: dict = DRAIN, name: str = "quarantine") -> StreamingQuery:
+                     trigger: dict = DRAIN, name: str = "quarantine",
+                     strict: bool = False) -> StreamingQuery:
     """Route clean messages on and bad ones to a quarantine table."""
-    writer = messages.writeStream.foreachBatch(quarantine_writer(good_path, bad_path))
+    writer = messages.writeStream.foreachBatch(quarantine_writer(good_path, bad_path, strict))
     return _start(messages, writer, trigger, checkpoint, name)
 
 

@@ -94,3 +94,35 @@ def test_encode_round_trip(spark):
             assert (x == y) or (isinstance(x, float) and math.isnan(x) and math.isnan(y))
     text = df.select(F.decode(encode_positions(df), "UTF-8").alias("j")).first().j
     assert text.count(":") == 9
+
+
+def test_strict_decoding_nulls_leniently_read_fields(spark):
+    # Made-up payloads that Spark's reader accepts leniently.
+    texts = ['{"t": "NaN", "name": {"a": 1}, "v": 5, "link": "L"}',
+             '{"t": NaN, "name": "x", "v": 1.5}',
+             '{"t": 5, "name": true, "link": 7, "dn": 5}',
+             '{"t": 5.5, "name": null, "x": 1e2}',
+             '[1]', None]
+    df = _messages(spark, texts)
+    lenient = decode_messages(df, keep=("offset",)).orderBy("offset").collect()
+    strict = decode_messages(df, keep=("offset",), strict=True).orderBy("offset").collect()
+    assert math.isnan(lenient[0].t) and lenient[0].name == '{"a":1}'
+    assert strict[0].t is None and strict[0].name is None
+    assert strict[0].v == 5.0 and strict[0].link == "L"
+    assert math.isnan(strict[1].t) and strict[1].name == "x"
+    assert strict[2].name is None and strict[2].link == "7" and strict[2].dn == 5
+    assert strict[3].t == 5.5 and strict[3].x == 100.0
+    assert all(strict[i][f] is None for i in (4, 5)
+               for f in ("name", "dn", "orig", "dest", "t", "link", "x", "s", "v"))
+    flags = [r.bad for r in df.select(is_bad_message("value", strict=True).alias("bad"), "offset")
+             .orderBy("offset").collect()]
+    assert flags == [True, False, True, False, True, True]
+
+
+def test_strict_decoding_changes_nothing_on_clean_payloads(spark, sf0001):
+    from linkflow.sources.tables import read_table
+
+    messages = read_table(spark, sf0001, "position_messages")
+    lenient = decode_messages(messages, keep=("partition", "offset"))
+    strict = decode_messages(messages, keep=("partition", "offset"), strict=True)
+    assert lenient.exceptAll(strict).count() == 0 and strict.exceptAll(lenient).count() == 0
