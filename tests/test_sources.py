@@ -34,3 +34,25 @@ def test_kafka_source_asks_for_the_kafka_format(spark):
         read_topic_stream(spark, bootstrap_servers="localhost:1", topic="vehicle_positions")
     assert topic_writer_options("h:1") == {"kafka.bootstrap.servers": "h:1",
                                            "topic": "vehicle_positions"}
+
+
+def test_topic_log_landing_puts_every_row_in_one_slice(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from linkflow.schema import MESSAGE_SCHEMA
+    from linkflow.session import new_run_dir
+    from linkflow.streaming.replay import publish_topic_log
+
+    messages = read_table(spark, sf0001, "position_messages")
+    run = new_run_dir(spark, "landing")
+    whole, parts = f"{run}/whole", f"{run}/parts"
+    bounds = publish_topic_log(messages, whole, 4, 2)
+    for k in range(4):
+        publish_topic_log(messages, parts, 4, 2, only=range(k, k + 1))
+    assert len(bounds) == 4 and bounds[0][0] < bounds[-1][1]
+    for folder in (whole, parts):
+        landed = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+        assert landed.count() == messages.count()
+        key = ["partition", "offset", "value"]
+        assert landed.groupBy(key).count().exceptAll(messages.groupBy(key).count()).count() == 0
+    assert messages.agg(F.max("timestamp")).first()[0] is not None
