@@ -108,3 +108,21 @@ def test_watermark_closes_windows_and_drops_the_late_row(spark, topic):
     got = {(r.window_start, r.link, r.vcount) for r in
            spark.read.parquet(f"{run}/out").collect()}
     assert got == {(0, "E1I4", 5), (0, "N1I1", 1), (30, "E1I4", 1), (30, "N1I1", 1)}
+
+
+def test_console_prints_every_group_after_every_batch(spark, topic, capsys):
+    run = new_run_dir(spark, "golden-console")
+    q = C.start_console(step_stats(_stream(spark, topic)), f"{run}/ck",
+                        snapshot_path=f"{run}/snapshot")
+    C.await_all(spark, [q])
+    out = capsys.readouterr().out
+    assert out.count("Batch: ") == 5
+    # After the last batch every one of the 8 groups is shown, untruncated.
+    last = out.split("Batch: 4")[1]
+    for link in ("E1I4", "N1I1", "I4I3"):
+        assert link in last
+    table = [line for line in last.splitlines() if line.startswith("|")][1:9]
+    assert len(table) == 8
+    assert any(line.replace(" ", "") == "|5.0|N1I1|2|20.0|10.0|30.0|" for line in table)
+    assert any(line.replace(" ", "") == "|5.0|E1I4|3|30.0|10.0|50.0|" for line in table)
+    assert spark.read.parquet(f"{run}/snapshot").count() == 8
