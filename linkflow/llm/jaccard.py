@@ -207,11 +207,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         joined.withColumnRenamed("node", "text_key"), "text_key", "left")
     heads = named.filter("component is not null").groupBy("component").agg(
         F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("head"))
-    named = named.join(heads, "component", "left").join(links, "text_key", "left").select(
+    # Durable, so that the last join is between plain shuffles and a class with
+    # very many copies can be split over tasks.
+    named = durable(named.join(heads, "component", "left").join(links, "text_key", "left").select(
         "text_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.when(F.col("component").isNull(), F.col("first_id"))
         .otherwise(F.col("head.first_id")).alias("head_id"),
-        F.coalesce("head.text_key", "text_key").alias("head_key"))
+        F.coalesce("head.text_key", "text_key").alias("head_key")))
     alone = F.col("head_key").isNull()
     return signed.select("doc_id", "text_key").join(named, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
