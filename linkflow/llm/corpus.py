@@ -23,6 +23,18 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows up to which a table of keys and short values is broadcast.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has few rows; leave it to a shuffle join if not.
+
+    The rows are counted, so ``df`` should be cheap to read again.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def text_of(column: str = "text") -> Column:
     """The text column as a string, null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

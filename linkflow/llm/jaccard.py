@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.components import connected_components
-from linkflow.llm.corpus import durable, read_corpus, text_of
+from linkflow.llm.corpus import broadcast_if_small, durable, read_corpus, text_of
 from linkflow.llm.grams import gram_hashes, gram_sets, mix
 
 #: Most hash functions that a signature may take.
@@ -29,8 +29,6 @@ MAX_HASHES = 100
 BLOCK_CLASSES, BLOCK_GRAMS = 512, 1 << 21
 #: n-grams compared at a time when a block is verified.
 COLUMNS = 4096
-#: Rows up to which a table of one key per row is broadcast.
-BROADCAST_ROWS = 200_000
 
 
 def bands_for(threshold: float, recall: float) -> tuple[int, int]:
@@ -144,11 +142,6 @@ def _verifier(threshold: float):
     return verify
 
 
-def _few(df: DataFrame) -> DataFrame:
-    """Mark ``df`` for broadcast if it is small; leave it to a shuffle join if not."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                       threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
     """Link documents whose sets of word ``n``-grams have a Jaccard similarity of ``threshold``.
@@ -191,7 +184,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # One row of each class brings its text; n-gram sets then go to their block pairs.
     chosen = members.select(
         F.col("text_key").alias("key"), "first_id", "candidates", "copies", "block", "blocks")
-    sets = _sets(texts.join(_few(chosen), (F.col("text_key") == F.col("key"))
+    sets = _sets(texts.join(broadcast_if_small(chosen), (F.col("text_key") == F.col("key"))
                             & F.col("doc_id").eqNullSafe(F.col("first_id")))
                  .select("text_key", "candidates", "copies", "block", "blocks", "text"), n)
     other = F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))
@@ -235,7 +228,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     key = F.unhex(F.md5(text_of(text_col)))
     whole = docs.select(
         F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), key.alias("key"))
-    left = whole.join(_few(durable(dropped)), (F.col("key") == F.col("_key"))
+    left = whole.join(broadcast_if_small(durable(dropped)), (F.col("key") == F.col("_key"))
                       & F.col("id").eqNullSafe(F.col("_id")), "left_anti")
     repeated = found.filter("kept and n_links > 0").groupBy("doc_id", "text_key").count()
     if not repeated.filter("count > 1").isEmpty():
