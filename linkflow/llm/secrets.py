@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkflow.llm.corpus import durable, read_corpus, text_of
+from linkflow.llm.corpus import broadcast_if_small, durable, read_corpus, text_of
 
 SECRET, LOGIN = "secret", "login"
 
@@ -154,11 +154,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE,
-                   mask: str = MASK) -> DataFrame:
+                   mask: str = MASK, size_col: str | None = None) -> DataFrame:
     """``docs`` with every credential span of ``text_col`` replaced by ``mask``.
 
     All rows and columns stay; texts without secrets, nulls included, are
-    unchanged.  Overlapping spans give one mask.
+    unchanged.  Overlapping spans give one mask.  ``size_col`` names a column
+    with the length of the text, which follows the change.
     """
     found = find_secrets(docs, text_col, text_col, scope).filter(F.size("spans") > 0)
     by_start = Window.partitionBy("text_sha256").orderBy("start", "end")
@@ -186,10 +187,12 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE,
         F.substring(text, start(F.col("_tail")), F.length(text)),
     )
     whole = docs.select(F.struct("*").alias("doc"), F.sha2(text_of(text_col), 256).alias("text_sha256"))
+    changed = F.col("doc").withField(text_col, redacted)
+    if size_col:
+        changed = changed.withField(size_col, F.length(redacted).cast(docs.schema[size_col].dataType))
     return (
-        whole.join(pieces, "text_sha256", "left")
-        .withColumn("doc", F.col("doc").withField(
-            text_col, F.when(F.col("_tail").isNull(), text).otherwise(redacted)))
+        whole.join(broadcast_if_small(durable(pieces)), "text_sha256", "left")
+        .select(F.when(F.col("_tail").isNull(), F.col("doc")).otherwise(changed).alias("doc"))
         .select("doc.*")
     )
 
