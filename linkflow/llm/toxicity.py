@@ -16,6 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from linkflow.llm.corpus import durable, read_corpus, remainder_of_id, text_of
 
@@ -25,8 +27,11 @@ ORDERS = (5, 7)
 BITS = 20
 #: Characters looked at together.
 CHUNK = 1 << 19
-#: Least log-likelihood ratio (G squared) for a feature to take part.
-SIGNIFICANCE = 12.0
+#: Least log-likelihood ratio (G squared) for a feature to take part, and least
+#: size of its log-count ratio.
+SIGNIFICANCE, LEAST_RATIO = 12.0, 1.0
+#: Score from which a text counts as toxic.
+THRESHOLD = 0.3
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Digits, lower-case letters and everything beyond ASCII belong to words.
@@ -85,24 +90,34 @@ def present_grams(texts: list[str], wanted: np.ndarray | None = None) -> np.ndar
     return np.unique(np.concatenate(found))
 
 
-def _counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How many toxic and how many clean texts hold each n-gram."""
+def _significant(labelled: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """``gram, toxic, clean``: the n-grams whose counts differ between the classes, with them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros((2, 1 << BITS), np.int32)
+        held = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
             for toxic in (0, 1):
                 texts = batch["text"][batch["toxic"] == toxic].tolist()
                 for at in range(0, len(texts), 200):
                     grams = present_grams(texts[at:at + 200]) & ((1 << BITS) - 1)
-                    held[toxic] += np.bincount(grams, minlength=1 << BITS).astype(np.int32)
-        yield pd.DataFrame({"held": [held.tobytes()]})
+                    held[toxic] += np.bincount(grams, minlength=1 << BITS)
+        seen = np.flatnonzero(held.any(axis=0))
+        yield pd.DataFrame({"gram": seen, "toxic": held[1, seen], "clean": held[0, seen]})
+
+    def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = batch["toxic"].to_numpy(), batch["clean"].to_numpy(), n_toxic, n_clean
+            yield batch[(_surprise(*seen) >= SIGNIFICANCE) & (np.abs(_log_ratio(*seen)) >= LEAST_RATIO)]
+
+    shape = "gram long, toxic long, clean long"
+    return labelled.coalesce(8).mapInPandas(count, shape).groupBy("gram").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
+    ).filter("toxic + clean >= 3").mapInPandas(select, shape)
 
-    # One vector of fixed size from each of a few tasks.
-    parts = labelled.coalesce(8).mapInPandas(count, "held binary").toLocalIterator()
-    held = sum((np.frombuffer(p.held, np.int32).reshape(2, -1).astype(np.int64) for p in parts),
-               np.zeros((2, 1 << BITS), np.int64))
-    return held[1], held[0]
+
+def _log_ratio(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Naive Bayes log-count ratio of each n-gram, counts smoothed by one."""
+    return np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
 
 
 def _surprise(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
@@ -120,8 +135,8 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
 def _regress(rows: list[np.ndarray], values: np.ndarray, labels: np.ndarray, penalty: float = 1.0,
              steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression on present features of given values, by AdaGrad."""
-    column = np.concatenate([np.empty(0, np.int64), *rows])
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    column = np.concatenate([np.empty(0, np.int32), *rows])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     value = values[column]
     rate = labels.mean()
     weights, bias = np.zeros(len(values)), float(np.log(rate / (1 - rate)))
@@ -156,51 +171,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
     prior = float(np.log((n_toxic + 0.5) / (n_clean + 0.5)))
     if not n_toxic or not n_clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
-    toxic, clean = _counts(labelled)
-    chosen_grams = np.flatnonzero(
-        (toxic + clean >= 3) & (_surprise(toxic, clean, n_toxic, n_clean) >= SIGNIFICANCE))
-    ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n_clean + 2))
-    wanted = np.zeros(1 << BITS, bool)
-    wanted[chosen_grams] = True
+    significant = _significant(labelled, n_toxic, n_clean).toPandas().sort_values("gram")
+    chosen_grams, toxic, clean = (significant[c].to_numpy() for c in ("gram", "toxic", "clean"))
+    place = np.full(1 << BITS, -1, np.int32)
+    place[chosen_grams] = np.arange(len(chosen_grams))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted = place >= 0
         for batch in batches:
             present = present_grams(batch["text"].tolist(), wanted)
             first = np.searchsorted(present, np.arange(len(batch) + 1) << BITS)
             grams = present & ((1 << BITS) - 1)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"],
-                                "grams": [grams[a:b] for a, b in zip(first[:-1], first[1:])]})
+                                "grams": [place[grams[a:b]] for a, b in zip(first[:-1], first[1:])]})
 
-    rows = labelled.mapInPandas(keep, "doc_id long, toxic int, grams array<long>").toPandas()
+    rows = labelled.mapInPandas(keep, "doc_id long, toxic int, grams array<int>").toPandas()
     rows = rows.sort_values("doc_id")
     weights, bias = _regress(
-        [np.searchsorted(chosen_grams, np.asarray(g, np.int64)) for g in rows["grams"]],
-        ratio[chosen_grams], rows["toxic"].to_numpy(float))
+        [np.asarray(g, np.int32) for g in rows["grams"]],
+        _log_ratio(toxic, clean, n_toxic, n_clean), rows["toxic"].to_numpy(float))
     return ToxicityModel(chosen_grams, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1 for each whole text, in place of the text.
+    """``docs`` with a column ``score`` from 0 to 1 for each whole text.
 
     Null and empty texts get the score of a text without any known n-gram;
     repeated rows are kept; a column of ``docs`` called ``score`` is replaced.
     """
-    rest = [f for f in docs.schema.fields if f.name not in (text_col, "score")]
     weight = np.zeros(1 << BITS)
     weight[model.features] = model.weights
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted = weight != 0
-        for batch in batches:
-            present = present_grams(batch["_text"].tolist(), wanted)
-            margin = model.bias + np.bincount(
-                present >> BITS, weight[present & ((1 << BITS) - 1)], minlength=len(batch))
-            yield batch.drop(columns="_text").assign(
-                score=1 / (1 + np.exp(-np.clip(margin, -500, 500))))
+    @pandas_udf(DoubleType())
+    def score(texts: pd.Series) -> pd.Series:
+        present = present_grams(texts.tolist(), weight != 0)
+        margin = model.bias + np.bincount(
+            present >> BITS, weight[present & ((1 << BITS) - 1)], minlength=len(texts))
+        return pd.Series(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
-    shape = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "score double"])
-    return docs.select(*(f"`{f.name}`" for f in rest), text_of(text_col).alias("_text")).mapInPandas(
-        score, shape)
+    return docs.withColumn("score", score(text_of(text_col)))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -208,7 +217,7 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return labels.filter(remainder_of_id("doc_id", 4) != 2)
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Toxicity score and verdict of every document."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(docs, training_labels(read_corpus(spark, data_dir, "labels")))
