@@ -15,15 +15,13 @@ from pyspark.sql import types as T
 
 from linkflow.schema import POSITION_FIELDS, POSITION_SCHEMA
 
-_CORRUPT = "_corrupt_message"
+# NaN and Infinity are accepted as numbers: producers write them bare.
+_DECODE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
-# Decoder options: NaN and Infinity are accepted as numbers (producers write
-# pandas floats as they are), and the parser keeps the fields it could read.
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+# Every field is first read as it stands, so that its own type can be checked.
+_AS_SENT = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in POSITION_FIELDS]))
 
-_CHECK_SCHEMA = T.StructType(
-    list(POSITION_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())]
-)
+_WHOLE_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _text(value: str | Column) -> Column:
@@ -31,58 +29,55 @@ def _text(value: str | Column) -> Column:
     return value.cast("string")
 
 
-# Value types (as ``schema_of_variant`` names them) a field may hold in
-# strict decoding: text fields take strings or numbers, number fields
-# numbers, and the platoon size whole numbers.
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_TEXT_TYPES = r"^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-_FIELD_TYPES = {
-    "name": _TEXT_TYPES, "orig": _TEXT_TYPES, "dest": _TEXT_TYPES, "link": _TEXT_TYPES,
-    "dn": _INTEGER_TYPES, "t": _NUMBER_TYPES, "x": _NUMBER_TYPES, "s": _NUMBER_TYPES,
-    "v": _NUMBER_TYPES,
-}
-
-
-def _value_type(parsed: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
-
-
-def decode_value(value: str | Column = "value", strict: bool = False) -> Column:
+def _checked(value: str | Column) -> Column:
+    """Struct of ``object`` (the value is one whole JSON object), ``wrong`` (a
+    field has a value of the wrong type) and ``position`` (the nine fields)."""
+    text = _text(value)
+
+    def read(messages: Column) -> Column:
+        single = (F.size(messages) == 1) & text.rlike(r"\}\s*$")
+        message = F.when(single, F.get(messages, F.lit(0)))
+        fields, wrong = [], F.lit(False)
+        for field in POSITION_SCHEMA.fields:
+            sent = message[field.name]
+            kind = F.schema_of_variant(sent)
+            fits = kind.isin(*_WHOLE_TYPES)
+            if not isinstance(field.dataType, T.IntegerType):
+                fits = fits | kind.isin("FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+            if isinstance(field.dataType, T.StringType):
+                fits = fits | (kind == "STRING")
+            read_as = F.when(fits, F.try_variant_get(sent, "$", field.dataType.simpleString()))
+            fields.append(read_as.alias(field.name))
+            wrong = wrong | (kind.isNotNull() & (kind != "VOID") & read_as.isNull())
+        return F.struct(message.isNotNull().alias("object"), wrong.alias("wrong"),
+                        F.struct(*fields).alias("position"))
+
+    # In brackets the parser sees whatever follows the object.  The outer array
+    # hands the one parse to all the checks.
+    messages = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _AS_SENT, _DECODE_OPTIONS)
+    return F.get(F.transform(F.array(messages), read), F.lit(0))
+
+
+def decode_value(value: str | Column = "value") -> Column:
     """Struct of the nine position fields decoded from a message value.
 
     The struct itself is null for a null or empty value; in every other case
-    it is a struct whose fields are null where decoding failed.
-
-    Spark's JSON reader is lenient in two ways: a quoted "NaN" or "Infinity"
-    reads as a number, and an object, array or boolean in a text field reads
-    as its JSON text.  ``strict=True`` nulls such fields too, by checking each
-    field's JSON type through a second, VARIANT parse of the payload; a
-    payload with NaN tokens is not valid strict JSON and keeps the lenient
-    result.  Strict decoding parses every message twice.
+    it is a struct whose fields are null where decoding failed: a quoted number
+    in a number field, an object or boolean in a text field, and every field
+    of a text that is not one whole JSON object.  A number in a text field
+    gives its text.
     """
-    decoded = F.from_json(_text(value), POSITION_SCHEMA, _DECODE_OPTIONS)
-    if not strict:
-        return decoded
-    parsed = F.try_parse_json(_text(value))
-    fields = []
-    for name in POSITION_FIELDS:
-        kind = _value_type(parsed, name)
-        ok = kind.isNull() | kind.rlike(_FIELD_TYPES[name]) | (kind == F.lit("VOID"))
-        fields.append(F.when(ok, decoded.getField(name)).alias(name))
-    return F.when(decoded.isNotNull(), F.struct(*fields))
+    return F.when(F.length(_text(value)) > 0, _checked(value)["position"])
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (),
-                    fields: tuple[str, ...] = POSITION_FIELDS,
-                    strict: bool = False) -> DataFrame:
+                    fields: tuple[str, ...] = POSITION_FIELDS) -> DataFrame:
     """Decode ``value`` into position columns, keeping ``keep`` message columns.
 
     Pass a subset of ``fields`` when only a few are needed; the parse still
     reads the whole payload, but the plan carries only the chosen columns.
-    ``strict`` is passed to :func:`decode_value`.
     """
-    decoded = messages.select(*keep, decode_value("value", strict).alias("_pos"))
+    decoded = messages.select(*keep, decode_value("value").alias("_pos"))
     return decoded.select(*keep, *[F.col(f"_pos.{f}").alias(f) for f in fields])
 
 
@@ -91,40 +86,24 @@ def encode_positions(positions: DataFrame) -> Column:
 
     Null fields are written as JSON null rather than dropped, so every
     message carries exactly the nine keys; doubles are written so they read
-    back to the same value.
+    back to the same value, NaN and infinities as bare tokens.
     """
     record = F.struct(*[F.col(f) for f in POSITION_FIELDS])
-    return F.encode(F.to_json(record, {"ignoreNullFields": "false"}), "UTF-8")
+    text = F.to_json(record, {"ignoreNullFields": "false"})
+    bare = F.regexp_replace(text, r'"(t|x|s|v)":"(NaN|-?Infinity)"', '"$1":$2')
+    return F.encode(bare, "UTF-8")
 
 
-def is_bad_message(value: str | Column = "value", strict: bool = False) -> Column:
+def is_bad_message(value: str | Column = "value") -> Column:
     """True when a message cannot be decoded cleanly.
 
     Bad means: a null or empty value, text that is not one whole JSON object,
     or one of the nine keys holding a value of the wrong type (``dn`` must be
     an integer; ``t``, ``x``, ``s``, ``v`` numbers, NaN allowed).  Missing
     and extra keys are fine, and JSON null is allowed for any field.
-    ``strict=True`` also flags the values Spark's reader accepts leniently
-    (see :func:`decode_value`).
     """
-    value = F.col(value) if isinstance(value, str) else value
-    checked = F.from_json(
-        _text(value), _CHECK_SCHEMA, {**_DECODE_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    bad = (
-        value.isNull()
-        | (F.length(value) == 0)
-        | checked.isNull()
-        | checked.getField(_CORRUPT).isNotNull()
-    )
-    if not strict:
-        return bad
-    parsed = F.try_parse_json(_text(value))
-    for name in POSITION_FIELDS:
-        kind = _value_type(parsed, name)
-        wrong = ~(kind.rlike(_FIELD_TYPES[name]) | (kind == F.lit("VOID")))
-        bad = bad | F.coalesce(wrong, F.lit(False))
-    return bad
+    checked = _checked(value)
+    return F.coalesce(~checked["object"] | checked["wrong"], F.lit(True))
 
 
 def payload_keys(value: str | Column = "value") -> Column:

@@ -1,86 +1,35 @@
-"""Position of each row within its key group, without a per-key task.
+"""Position of each row within its key, and runs of equal values.
 
-A window partitioned by a key puts every row of that key in one task; a key
-holding a large share of the data then stalls or fails its task.  Here the
-rows are range-partitioned on ``(keys, order)`` so a busy key spans many
-tasks; each task numbers its own slice, and a small table with one row per
-slice and key supplies the offset of every slice.
-
-Runs ("islands") of equal values follow from two sequence numbers: within a
-key, the position among all rows minus the position among rows sharing the
-value is constant along a run of consecutive rows with that value and
-changes whenever the run is broken.
+One window per key does it: a vehicle has at most one row per simulation step,
+720 in all, so no key is too large for a task, and several results over the same
+window share one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def sequence_number(rows: DataFrame, keys: Sequence[str], order: str,
                     out: str = "seq") -> DataFrame:
     """Add ``out``: the 1-based position of each row among its key's rows by ``order``.
 
-    ``order`` must be unique within a key.  Null key values form their own
-    group.  After the range shuffle each task sorts its slice, and
-    ``monotonically_increasing_id`` (slice index in the high bits, position
-    in the slice in the low bits) numbers the rows in that order; a slice's
-    rows of one key are consecutive, so the key's first id and row count per
-    slice give every row's position.
-
-    Range bounds come from a sample whose outcome depends on the order rows
-    arrive in, which a shuffle does not fix; the numbered rows are therefore
-    checkpointed once, so the per-slice counts and the rows they are joined
-    back to are the same rows, also after a lost executor is recomputed.
+    ``order`` must be unique within a key.  Null key values form their own group.
     """
-    keys = list(keys)
-    tagged = (
-        rows.repartitionByRange(*keys, order)
-        .sortWithinPartitions(*keys, order)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_slice", F.shiftright("_id", 33))
-        .checkpoint()
-    )
-    per_slice = tagged.groupBy(*keys, "_slice").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_slice.select(
-        *keys, "_slice", "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    joined = tagged.alias("r").join(
-        offsets.alias("o"), _same(tagged, offsets, keys) & (tagged["_slice"] == offsets["_slice"])
-    )
-    position = F.col("r._id") - F.col("o._first") + 1 + F.col("o._offset")
-    return joined.select("r.*", position.cast("bigint").alias(out)).drop("_id", "_slice")
+    within = Window.partitionBy(*keys).orderBy(order)
+    return rows.withColumn(out, F.row_number().over(within).cast("bigint"))
 
 
-def run_id(rows: DataFrame, key: str, order: str, value: str, out: str = "run",
-           position: str | None = None) -> DataFrame:
-    """Add ``out``, identifying maximal runs of equal ``value`` within ``key`` by ``order``.
+def run_id(rows: DataFrame, key: str, order: str, value: str, out: str = "run") -> DataFrame:
+    """Add ``out``, numbering the maximal runs of equal ``value`` within ``key`` by ``order``.
 
-    Rows of one run share ``(key, value, out)``; two different runs of the
-    same key and value get different ids.  With ``position``, each row also
-    keeps its 1-based position within its key under that name, so a run's
-    first and last positions tell which run follows it.
+    A run begins at the key's first row and wherever the value differs from the
+    row before; null equals null.
     """
-    by_key = sequence_number(rows, [key], order, "_pos_all")
-    by_value = sequence_number(by_key, [key, value], order, "_pos_value")
-    runs = by_value.withColumn(out, F.col("_pos_all") - F.col("_pos_value")).drop("_pos_value")
-    if position:
-        return runs.withColumnRenamed("_pos_all", position)
-    return runs.drop("_pos_all")
+    within = Window.partitionBy(key).orderBy(order)
+    begins = (F.row_number().over(within) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(within))
+    return rows.withColumn("_begins", begins.cast("int")).withColumn(
+        out, F.sum("_begins").over(within)).drop("_begins")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.functions.columns import WINDOW_SECONDS, time_bucket
+from linkflow.functions.columns import LARGEST_TIME, WINDOW_SECONDS, time_bucket
 from linkflow.operators.positions import moving_positions
 from linkflow.operators.trips import road_rows
 
@@ -108,10 +108,15 @@ def busiest_links(trajectories: DataFrame, k: int = 10) -> DataFrame:
 
 
 def speed_histogram(trajectories: DataFrame, width: float = SPEED_BIN) -> DataFrame:
-    """Moving records per link and speed bin ``[bin_start, bin_start + width)``."""
+    """Moving records per link and speed bin ``[bin_start, bin_start + width)``.
+
+    A speed too large for a whole number of bins is its own bin.
+    """
+    v = F.col("v")
+    bin_start = F.when(v / width < LARGEST_TIME, F.floor(v / width) * width).otherwise(v)
     return (
         _moving(trajectories, "link", "v")
-        .select("link", (F.floor(F.col("v") / width) * width).cast("double").alias("bin_start"))
+        .select("link", bin_start.cast("double").alias("bin_start"))
         .groupBy("link", "bin_start")
         .agg(F.count(F.lit(1)).alias("records"))
     )

@@ -1,9 +1,8 @@
 """Per-vehicle sequences over trajectories: visits, routes, trips and stops.
 
 ``(name, t)`` identifies a trajectory row.  Runs of a vehicle's rows (on one
-link, or stopped on one link) are found with sequence numbers computed over
-range partitions of ``(name, t)`` (see ``operators.sequences``), so no
-vehicle, however many rows it has, is gathered into a single task.
+link, or stopped on one link) are found with one window per vehicle (see
+``operators.sequences``); a vehicle has at most one row per simulation step.
 
 A "road link" is a value equal to some ``road_links.link_id``; the status
 values ``queued_at_origin`` and ``trip_done`` and any other text are not.
@@ -13,7 +12,7 @@ Spark's size estimate allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.columns import is_moving, time_bucket
@@ -83,30 +82,22 @@ def link_entries(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
 
     Status rows are dropped first, so a vehicle that waits between two rows
     on the same link stays one entry.  Columns ``name, link, entry_t,
-    first_pos, last_pos``: one row per entry into a link, with the positions
-    of its first and last road row in the vehicle's sequence (the next entry
-    starts at ``last_pos + 1``).
+    from_link``: one row per entry into a link, with the link the vehicle
+    came from (null for its first).
     """
     road = road_rows(trajectories.select("name", "t", "link"), road_links)
-    runs = run_id(road, "name", "t", "link", "_run", position="_pos")
-    return runs.groupBy("name", "link", "_run").agg(
-        F.min("t").alias("entry_t"), F.min("_pos").alias("first_pos"),
-        F.max("_pos").alias("last_pos"),
-    ).drop("_run")
+    before = F.lag("link").over(Window.partitionBy("name").orderBy("t"))
+    return (
+        road.withColumn("from_link", before)
+        .where(F.col("from_link").isNull() | (F.col("from_link") != F.col("link")))
+        .select("name", "link", F.col("t").alias("entry_t"), "from_link")
+    )
 
 
 def turning_movements(trajectories: DataFrame, road_links: DataFrame) -> DataFrame:
-    """How often vehicles move from each road link directly onto the next.
-
-    Each entry is joined to the entry that starts right after it ends (an
-    equi-join on vehicle and position, split by adaptive execution if one
-    vehicle is hot).
-    """
-    entries = link_entries(trajectories, road_links)
-    before = entries.select("name", (F.col("last_pos") + 1).alias("_at"),
-                            F.col("link").alias("from_link"))
-    after = entries.select("name", F.col("first_pos").alias("_at"), F.col("link").alias("to_link"))
-    moves = before.join(after, ["name", "_at"])
+    """How often vehicles move from each road link directly onto the next."""
+    moves = link_entries(trajectories, road_links).where("from_link is not null").select(
+        "name", "from_link", F.col("link").alias("to_link"))
     per_vehicle = moves.groupBy("from_link", "to_link", "name").agg(
         F.count(F.lit(1)).alias("n")
     )

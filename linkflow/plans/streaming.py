@@ -117,7 +117,7 @@ def consumer_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "consumer")
     stream = _topic_stream(spark, _replayed_topic(spark, data_dir, run))
     paths = C.ConsumerPaths(run)
-    C.run_consumer(spark, stream, paths, show_rows=20,
+    C.run_consumer(spark, stream, paths,
                    state_partitions=_state_partitions(spark, data_dir))
     return link_summary(C.read_raw(spark, paths.raw))
 

@@ -29,7 +29,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from linkflow.functions.codec import decode_messages, decode_value, is_bad_message
-from linkflow.functions.columns import is_finite, speed_measures
+from linkflow.functions.columns import speed_measures
 from linkflow.schema import POSITION_SCHEMA, STEP_LOG_SCHEMA, WINDOW_LOG_SCHEMA
 from linkflow.operators.stats import step_stats, window_stats
 from linkflow.session import shuffle_partitions
@@ -37,6 +37,9 @@ from linkflow.streaming.sinks import changelog_writer, merge_writer
 
 DRAIN = {"availableNow": True}
 
+# Seconds that a timestamp, counted in microseconds, can hold.
+LARGEST_EVENT_TIME = 9.0e12
+
 
 @dataclass
 class ConsumerPaths:
@@ -89,21 +92,26 @@ def start_changelog(stats: DataFrame, path: str, checkpoint: str,
     return _start(stats, writer, trigger, checkpoint, name, state_partitions)
 
 
+def print_rows(batch: DataFrame) -> None:
+    """Print every row untruncated, holding one partition at a time on the driver."""
+    print(" | ".join(batch.columns))
+    for row in batch.toLocalIterator():
+        print(" | ".join("NULL" if value is None else str(value) for value in row))
+
+
 def start_console(stats: DataFrame, checkpoint: str, trigger: dict = DRAIN,
-                  snapshot_path: str | None = None, show_rows: int | None = None,
-                  name: str = "console", state_partitions: int | None = None) -> StreamingQuery:
+                  snapshot_path: str | None = None, name: str = "console",
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Show the complete current statistics after every batch, untruncated.
 
-    ``show_rows=None`` shows every group.  With ``snapshot_path`` the latest
-    snapshot is also kept as a table.
+    With ``snapshot_path`` the latest snapshot is also kept as a table.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = show_rows if show_rows is not None else batch.count()
         print(f"-------------------------------------------\nBatch: {batch_id}\n"
               f"-------------------------------------------", flush=True)
-        batch.show(max(rows, 1), truncate=False)
+        print_rows(batch)
         if snapshot_path:
             batch.write.mode("overwrite").parquet(snapshot_path)
         batch.unpersist()
@@ -152,12 +160,9 @@ def await_all(spark: SparkSession, queries: Iterable[StreamingQuery],
                 q.stop()
 
 
-def decoded_positions(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """The nine decoded fields of each message; nothing is filtered.
-
-    ``strict`` selects strict type checks (see ``functions.codec.decode_value``).
-    """
-    return decode_messages(messages, strict=strict)
+def decoded_positions(messages: DataFrame) -> DataFrame:
+    """The nine decoded fields of each message; nothing is filtered."""
+    return decode_messages(messages)
 
 
 def raw_table_stream(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -167,8 +172,7 @@ def raw_table_stream(spark: SparkSession, raw_path: str) -> DataFrame:
 
 def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
                  trigger: dict = DRAIN, console: bool = True,
-                 show_rows: int | None = None, state_partitions: int | None = None,
-                 strict: bool = False) -> None:
+                 state_partitions: int | None = None) -> None:
     """Run the whole consumer over the message stream ``messages``.
 
     With a draining trigger the raw query runs first and the aggregate
@@ -177,7 +181,7 @@ def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
     ``state_partitions`` sizes the aggregates' state on a fresh checkpoint
     (default: the session's shuffle partitions).
     """
-    raw_q = start_raw_sink(decoded_positions(messages, strict), paths.raw,
+    raw_q = start_raw_sink(decoded_positions(messages), paths.raw,
                            paths.checkpoint("raw"), trigger)
     if trigger.get("availableNow"):
         await_all(spark, [raw_q])
@@ -192,7 +196,7 @@ def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
                                    state_partitions))
     if console:
         started.append(start_console(step_stats(positions), paths.checkpoint("console"),
-                                     trigger, paths.console_snapshot, show_rows,
+                                     trigger, paths.console_snapshot,
                                      state_partitions=state_partitions))
     await_all(spark, started)
 
@@ -217,13 +221,13 @@ def read_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def quarantine_writer(good_path: str, bad_path: str, strict: bool = False):
+def quarantine_writer(good_path: str, bad_path: str):
     """Split each batch: clean messages decoded to ``good_path``, the rest
     with their raw text to ``bad_path``; both per ``batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_bad", is_bad_message("value", strict)).persist()
-        good = decode_messages(flagged.where(~F.col("_bad")), strict=strict)
+        flagged = batch.withColumn("_bad", is_bad_message("value")).persist()
+        good = decode_messages(flagged.where(~F.col("_bad")))
         bad = flagged.where("_bad").select(
             "partition", "offset", F.col("value").cast("string").alias("raw")
         )
@@ -235,10 +239,9 @@ def quarantine_writer(good_path: str, bad_path: str, strict: bool = False):
 
 
 def start_quarantine(messages: DataFrame, good_path: str, bad_path: str, checkpoint: str,
-                     trigger: dict = DRAIN, name: str = "quarantine",
-                     strict: bool = False) -> StreamingQuery:
+                     trigger: dict = DRAIN, name: str = "quarantine") -> StreamingQuery:
     """Route clean messages on and bad ones to a quarantine table."""
-    writer = messages.writeStream.foreachBatch(quarantine_writer(good_path, bad_path, strict))
+    writer = messages.writeStream.foreachBatch(quarantine_writer(good_path, bad_path))
     return _start(messages, writer, trigger, checkpoint, name)
 
 
@@ -252,7 +255,7 @@ def start_payload_dedupe(messages: DataFrame, path: str, checkpoint: str,
     """
     distinct = (
         messages.where(F.col("value").isNotNull())
-        .select("value", F.sha2("value", 256).alias("_digest"))
+        .select("value", F.unhex(F.sha2("value", 256)).alias("_digest"))
         .dropDuplicates(["_digest"])
     )
     decoded = distinct.select("value", decode_value("value").alias("_p")).select(
@@ -271,7 +274,7 @@ def watermarked_window_stats(positions: DataFrame, delay: str = "30 seconds",
     window is emitted once, in append mode, after the watermark passes its
     end.  State for closed windows is evicted.
     """
-    timed = positions.where(is_finite("t")).withColumn(
+    timed = positions.where(F.abs("t") < LARGEST_EVENT_TIME).withColumn(
         "event_time", F.timestamp_seconds("t")
     )
     grouped = (

@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import time
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,20 +74,19 @@ def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,
     span = messages.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     if span is None or span["lo"] is None:
         return []
-    lo = span["lo"].timestamp()
-    hi = span["hi"].timestamp()
-    step = (hi - lo) / slices if hi > lo else 1.0
-    ts = F.unix_micros("timestamp") / F.lit(1_000_000.0)
+    lo, hi = span["lo"], span["hi"]
+    step = (hi - lo) / slices if hi > lo else timedelta(seconds=1)
+    published = F.col("timestamp")
     bounds = []
     for i in range(slices):
-        start = lo + i * step
-        end = lo + (i + 1) * step
-        bounds.append((start, end))
+        start, end = lo + i * step, lo + (i + 1) * step
+        bounds.append((start.timestamp(), end.timestamp()))
         if only is not None and i not in only:
             continue
-        cond = ts >= F.lit(start) if i == 0 else ts > F.lit(start)
+        # Compared as they are, so each slice reads only the row groups it needs.
+        cond = published >= F.lit(start) if i == 0 else published > F.lit(start)
         if i < slices - 1:
-            cond = cond & (ts <= F.lit(end))
+            cond = cond & (published <= F.lit(end))
         if i == 0:
             cond = cond | F.col("timestamp").isNull()
         part = messages.where(cond)

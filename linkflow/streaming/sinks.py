@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# Above this many touched partitions a merge rewrites the table without
-# partition pruning instead of listing the partitions in the filter.
-MAX_PRUNED_PARTITIONS = 4096
-
 
 def changelog_writer(path: str) -> BatchWriter:
     """Store each batch's rows under ``path/batch_id=N``, replacing a re-run."""
@@ -33,11 +29,6 @@ def changelog_writer(path: str) -> BatchWriter:
     return write
 
 
-def batch_folder_writer(path: str) -> BatchWriter:
-    """Alias of :func:`changelog_writer` for any append-per-batch table."""
-    return changelog_writer(path)
-
-
 def _exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -66,15 +57,10 @@ def merge_writer(path: str, keys: Sequence[str], partition_col: str,
             rows.write.partitionBy(partition_col).parquet(base)
             return
         rows = rows.persist()
-        touched = [r[0] for r in rows.select(partition_col).distinct()
-                   .limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+        touched = rows.select(F.col(partition_col).alias("_touched")).distinct()
         stored = spark.read.schema(rows.schema).parquet(base)
-        if len(touched) <= MAX_PRUNED_PARTITIONS:
-            values = [v for v in touched if v is not None]
-            cond = F.col(partition_col).isin(values) if values else F.lit(False)
-            if any(v is None for v in touched):
-                cond = cond | F.col(partition_col).isNull()
-            stored = stored.where(cond)
+        stored = stored.join(
+            touched, stored[partition_col].eqNullSafe(F.col("_touched")), "left_semi")
         s, b = stored.alias("s"), rows.select(*keys).alias("b")
         on = None
         for k in keys:

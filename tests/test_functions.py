@@ -96,33 +96,42 @@ def test_encode_round_trip(spark):
     assert text.count(":") == 9
 
 
-def test_strict_decoding_nulls_leniently_read_fields(spark):
-    # Made-up payloads that Spark's reader accepts leniently.
+def test_published_numbers_are_bare_json_tokens(spark):
+    import json
+
+    from linkflow.functions.codec import encode_positions
+    from linkflow.schema import POSITION_SCHEMA
+
+    # Made-up rows; one name imitates an encoded field.
+    rows = [('"v":"NaN"', 5, "a", "b", 5.0, "ab", float("inf"), float("nan"), float("-inf"))]
+    df = spark.createDataFrame(rows, POSITION_SCHEMA)
+    read = json.loads(df.select(encode_positions(df)).first()[0].decode())
+    assert read["name"] == '"v":"NaN"' and math.isnan(read["s"])
+    assert read["x"] == float("inf") and read["v"] == float("-inf")
+
+
+def test_wrong_types_and_broken_objects(spark):
+    # Made-up payloads that a lenient reader accepts in part.
     texts = ['{"t": "NaN", "name": {"a": 1}, "v": 5, "link": "L"}',
              '{"t": NaN, "name": "x", "v": 1.5}',
-             '{"t": 5, "name": true, "link": 7, "dn": 5}',
+             '{"t": "Infinity", "name": true, "link": 7, "dn": 5}',
              '{"t": 5.5, "name": null, "x": 1e2}',
-             '[1]', None]
+             '[1]', None, "{'t': 5}", '{"t": 5} garbage', '{"t": 5}{"t": 6}', '{"t": 5},{"t": 6}',
+             '{"t": 5}]']
     df = _messages(spark, texts)
-    lenient = decode_messages(df, keep=("offset",)).orderBy("offset").collect()
-    strict = decode_messages(df, keep=("offset",), strict=True).orderBy("offset").collect()
-    assert math.isnan(lenient[0].t) and lenient[0].name == '{"a":1}'
-    assert strict[0].t is None and strict[0].name is None
-    assert strict[0].v == 5.0 and strict[0].link == "L"
-    assert math.isnan(strict[1].t) and strict[1].name == "x"
-    assert strict[2].name is None and strict[2].link == "7" and strict[2].dn == 5
-    assert strict[3].t == 5.5 and strict[3].x == 100.0
-    assert all(strict[i][f] is None for i in (4, 5)
+    rows = decode_messages(df, keep=("offset",)).orderBy("offset").collect()
+    assert rows[0].t is None and rows[0].name is None
+    assert rows[0].v == 5.0 and rows[0].link == "L"
+    assert math.isnan(rows[1].t) and rows[1].name == "x"
+    assert rows[2].t is None and rows[2].name is None and rows[2].link == "7" and rows[2].dn == 5
+    assert rows[3].t == 5.5 and rows[3].x == 100.0
+    assert all(row[f] is None for row in rows[4:]
                for f in ("name", "dn", "orig", "dest", "t", "link", "x", "s", "v"))
-    flags = [r.bad for r in df.select(is_bad_message("value", strict=True).alias("bad"), "offset")
+    flags = [r.bad for r in df.select(is_bad_message("value").alias("bad"), "offset")
              .orderBy("offset").collect()]
-    assert flags == [True, False, True, False, True, True]
-
+    assert flags == [True, False, True, False] + [True] * 7
 
-def test_strict_decoding_changes_nothing_on_clean_payloads(spark, sf0001):
-    from linkflow.sources.tables import read_table
 
-    messages = read_table(spark, sf0001, "position_messages")
-    lenient = decode_messages(messages, keep=("partition", "offset"))
-    strict = decode_messages(messages, keep=("partition", "offset"), strict=True)
-    assert lenient.exceptAll(strict).count() == 0 and strict.exceptAll(lenient).count() == 0
+def test_a_huge_time_has_no_bucket(spark):
+    df = spark.createDataFrame([(1e20,), (-1e300,), (61.0,), (-1.0,), (float("nan"),)], "t double")
+    assert [r[0] for r in df.select(time_bucket("t")).collect()] == [None, None, 60, -30, None]

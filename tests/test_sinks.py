@@ -67,21 +67,14 @@ def test_a_failing_query_stops_the_others(spark):
     assert not healthy.isActive
 
 
-def test_merge_without_partition_pruning_gives_the_same_table(spark, monkeypatch):
-    from linkflow.streaming import sinks
-
-    # Made-up statistics rows over three windows.
+def test_merge_keeps_untouched_windows(spark):
+    # Made-up statistics rows over three windows and one without a time.
     first = _stats(spark, [(5.0, "a", 1, 10.0, 10.0, 10.0), (35.0, "a", 1, 5.0, 5.0, 5.0),
-                           (65.0, "b", 1, 3.0, 3.0, 3.0)])
-    second = _stats(spark, [(5.0, "a", 2, 15.0, 10.0, 20.0), (35.0, "a", 2, 6.0, 5.0, 7.0)])
-    tables = []
-    for limit in (sinks.MAX_PRUNED_PARTITIONS, 1):
-        monkeypatch.setattr(sinks, "MAX_PRUNED_PARTITIONS", limit)
-        path = f"{new_run_dir(spark, 'merge-limit')}/current"
-        write = merge_writer(path, ("t", "link"), "_part", lambda df: time_bucket("t"))
-        write(first, 0)
-        write(second, 1)
-        tables.append(sorted(str(tuple(r)) for r in
-                             read_keyed(spark, path, STEP_STATS_SCHEMA).collect()))
-    assert tables[0] == tables[1]
-    assert len(tables[0]) == 3
+                           (65.0, "b", 1, 3.0, 3.0, 3.0), (None, None, 4, None, None, None)])
+    second = _stats(spark, [(5.0, "a", 2, 15.0, 10.0, 20.0), (None, None, 5, None, None, None)])
+    path = f"{new_run_dir(spark, 'merge-windows')}/current"
+    write = merge_writer(path, ("t", "link"), "_part", lambda df: time_bucket("t"))
+    write(first, 0)
+    write(second, 1)
+    rows = {(r.t, r.link): r.vcount for r in read_keyed(spark, path, STEP_STATS_SCHEMA).collect()}
+    assert rows == {(5.0, "a"): 2, (35.0, "a"): 1, (65.0, "b"): 1, (None, None): 5}
