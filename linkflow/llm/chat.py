@@ -167,10 +167,10 @@ def format_chats(turns: DataFrame) -> DataFrame:
     role = F.lower(F.trim("role"))
     order = ("conv_id", "turn", "role", "text_hash")
     rows = durable(
-        turns.select(
+        turns.select("conv_id", "turn", "role", "text").distinct().select(
             F.col("conv_id").cast("long"), F.col("turn").cast("long"),
             F.when(role.isin(*ROLES), role).alias("role"), text_of().alias("text"))
-        .distinct().withColumn("text_hash", F.xxhash64("text"))
+        .withColumn("text_hash", F.xxhash64("text"))
         .repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
         .withColumn("part", F.spark_partition_id())
         .withColumn("place", F.monotonically_increasing_id())
