@@ -50,7 +50,7 @@ def link_stats_lookup(step_log: DataFrame, link: str,
     check_limit(limit)
     matched = step_log.where(F.col("link") == F.lit(link))
     if matched.isEmpty():
-        raise NotFoundError(f"No statistics found for link {link!r}")
+        raise NotFoundError(f"the timestep log holds no row of link {link!r}")
     return matched.orderBy(*ordered_asc(*_STEP_ORDER)).limit(limit).select(*_STEP_COLUMNS)
 
 

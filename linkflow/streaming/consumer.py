@@ -94,9 +94,9 @@ def start_changelog(stats: DataFrame, path: str, checkpoint: str,
 
 def print_rows(batch: DataFrame) -> None:
     """Print every row untruncated, holding one partition at a time on the driver."""
-    print(" | ".join(batch.columns))
+    print(f"|{'|'.join(batch.columns)}|")
     for row in batch.toLocalIterator():
-        print(" | ".join("NULL" if value is None else str(value) for value in row))
+        print(f"|{'|'.join('NULL' if value is None else str(value) for value in row)}|")
 
 
 def start_console(stats: DataFrame, checkpoint: str, trigger: dict = DRAIN,

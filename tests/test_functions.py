@@ -31,8 +31,8 @@ def test_time_bucket_edges(spark):
 def test_decode_follows_the_fixed_schema(spark):
     # Made-up payloads covering each kind of damage a producer can send.
     texts = [
-        '{"name": "8", "dn": 5, "orig": "E1", "dest": "W1", "t": 5, "link": "E1I4",'
-        ' "x": 0.0, "s": -1.0, "v": 50.0}',
+        '{"name": "271", "dn": 4, "orig": "C2", "dest": "K9", "t": 5, "link": "C2C3",'
+        ' "x": 37.5, "s": 12.25, "v": 8.5}',
         '{"name": 8, "t": 5}',
         '{"dn": 5.0, "t": 1, "v": 2}',
         '{"v": "12.5", "t": 3}',
@@ -49,7 +49,7 @@ def test_decode_follows_the_fixed_schema(spark):
     ]
     rows = decode_messages(_messages(spark, texts), keep=("offset",)).orderBy("offset").collect()
     first = rows[0]
-    assert (first.name, first.dn, first.t, first.link, first.v) == ("8", 5, 5.0, "E1I4", 50.0)
+    assert (first.name, first.dn, first.t, first.link, first.v) == ("271", 4, 5.0, "C2C3", 8.5)
     assert rows[1].name == "8" and rows[1].t == 5.0
     assert rows[2].dn is None and rows[2].t == 1.0 and rows[2].v == 2.0
     assert rows[3].v is None and rows[3].t == 3.0
