@@ -8,6 +8,8 @@ distributed top-k rather than a full sort.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,21 @@ def link_stats_lookup(step_log: DataFrame, link: str,
     return matched.orderBy(*ordered_asc(*_STEP_ORDER)).limit(limit).select(*_STEP_COLUMNS)
 
 
+def missing_links(step_log: DataFrame, links: Sequence[str], limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Look up each of ``links`` on its own; one row per link tells how that ended.
+
+    ``rows`` is the number of rows the lookup returned, 0 if it failed with
+    :class:`NotFoundError`; a failed lookup doesn't stop the ones after it.
+    """
+    found = []
+    for link in links:
+        try:
+            found.append((link, False, link_stats_lookup(step_log, link, limit).count()))
+        except NotFoundError:
+            found.append((link, True, 0))
+    return step_log.sparkSession.createDataFrame(found, "link string, not_found boolean, rows bigint")
+
+
 def window_stats_page(window_log: DataFrame, link: str | None = None,
                       limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Stored window rows, optionally of one link; an unknown link gives no rows.

@@ -103,3 +103,43 @@ FROM raw_positions
 GROUP BY link
 ORDER BY average_speed DESC NULLS LAST, link NULLS LAST
 """
+
+
+def compare_runs(run_a: DataFrame, run_b: DataFrame) -> DataFrame:
+    """Mean moving speeds of two runs per link, and how far their difference is from chance.
+
+    ``t_value`` is Welch's statistic: the change of the mean in units of its
+    standard error.  It is null where a run has fewer than two moving records on
+    the link, or where no speed varies.
+    """
+    runs = moving_positions(run_a.select("link", "v")).withColumn("run", F.lit("a")).unionByName(
+        moving_positions(run_b.select("link", "v")).withColumn("run", F.lit("b")))
+    of = {run: F.when(F.col("run") == run, F.col("v")) for run in "ab"}
+    per_link = runs.groupBy("link").agg(*(
+        measure(of[run]).alias(f"{name}_{run}")
+        for name, measure in (("records", F.count), ("mean", F.avg), ("var", F.var_samp))
+        for run in "ab"))
+    error = F.sqrt(F.col("var_a") / F.col("records_a") + F.col("var_b") / F.col("records_b"))
+    change = F.col("mean_b") - F.col("mean_a")
+    measured = (F.col("records_a") > 1) & (F.col("records_b") > 1) & (error > 0)
+    return per_link.select(
+        "link", "records_a", "records_b", "mean_a", "mean_b", change.alias("change"),
+        F.when(measured, change / error).alias("t_value"))
+
+
+# Expected result of ``compare_runs`` for ``trajectories`` and the first write of
+# each batch of ``raw_positions`` (DuckDB dialect).
+COMPARE_RUN_SPEEDS_SQL = """
+WITH b AS (SELECT * FROM raw_positions QUALIFY inserted_at = min(inserted_at) OVER (PARTITION BY batch_id)),
+a_stats AS (
+  SELECT link, count(*) AS n, avg(v) AS m, var_samp(v) AS s FROM trajectories
+  WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan' GROUP BY link),
+b_stats AS (
+  SELECT link, count(*) AS n, avg(v) AS m, var_samp(v) AS s FROM b
+  WHERE v > 0 AND lower(CAST(v AS VARCHAR)) <> 'nan' GROUP BY link)
+SELECT coalesce(a.link, b.link) AS link, coalesce(a.n, 0) AS records_a, coalesce(b.n, 0) AS records_b,
+       a.m AS mean_a, b.m AS mean_b, b.m - a.m AS change,
+       CASE WHEN a.n > 1 AND b.n > 1 AND a.s / a.n + b.s / b.n > 0
+            THEN (b.m - a.m) / sqrt(a.s / a.n + b.s / b.n) END AS t_value
+FROM a_stats a FULL JOIN b_stats b ON a.link IS NOT DISTINCT FROM b.link
+"""

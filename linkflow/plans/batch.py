@@ -38,6 +38,12 @@ def moving_positions(spark, data_dir):
     return positions.moving_positions(_t(spark, data_dir, "trajectories"))
 
 
+def compare_run_speeds(spark, data_dir):
+    """Speeds per link of the simulated run against those of the streamed run."""
+    streamed = raw.dedupe_raw_positions(_t(spark, data_dir, "raw_positions"))
+    return stats.compare_runs(_t(spark, data_dir, "trajectories"), streamed)
+
+
 def timestep_snapshot(spark, data_dir, t: float = 100.0):
     """All trajectory rows at simulation time ``t``."""
     return positions.timestep_snapshot(_t(spark, data_dir, "trajectories"), t)
@@ -242,6 +248,12 @@ def link_stats_lookup(spark, data_dir, link: str = "H1H2", limit: int = reads.DE
     return reads.link_stats_lookup(_t(spark, data_dir, "step_stats_log"), link, limit)
 
 
+def link_stats_lookup_missing(spark, data_dir,
+                              links: tuple[str, ...] = ("Z9Z9", "h1h2", " H1H2 ", "", "H1H2")):
+    """Which of ``links`` the timestep log doesn't hold, as exact lookups report it."""
+    return reads.missing_links(_t(spark, data_dir, "step_stats_log"), links)
+
+
 def window_stats_page(spark, data_dir, link: str | None = None,
                       limit: int = reads.DEFAULT_LIMIT):
     """A page of the stored window changelog, optionally of one link."""

@@ -46,6 +46,7 @@ CASES = [
     ("link_occupancy_per_step", traffic.LINK_OCCUPANCY_PER_STEP_SQL, False),
     ("network_speed_per_window", traffic.NETWORK_SPEED_PER_WINDOW_SQL, False),
     ("signal_group_delay", traffic.SIGNAL_GROUP_DELAY_SQL, False),
+    ("compare_run_speeds", stats.COMPARE_RUN_SPEEDS_SQL, False),
     ("link_dwell_times", trips.LINK_DWELL_TIMES_SQL, False),
     ("link_inflow_per_window", trips.LINK_INFLOW_PER_WINDOW_SQL, False),
     ("turning_movements", trips.TURNING_MOVEMENTS_SQL, False),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linkflow.operators import reads
+from linkflow.plans import batch
 from linkflow.schema import STEP_LOG_SCHEMA, WINDOW_LOG_SCHEMA
 
 
@@ -65,3 +66,9 @@ def test_current_page_uses_latest_revision(step_log):
     assert len(keys) == len(set(keys)) == 4
     e1 = [r for r in rows if r.link == "E1I4"][0]
     assert e1.vcount == 3
+
+
+def test_lookups_of_missing_links_go_on(spark, sf0001):
+    found = batch.link_stats_lookup_missing(spark, sf0001, ("nowhere", "", "H1H2", " H1H2 ")).collect()
+    assert [(r.link, r.not_found, r.rows) for r in found] == [
+        ("nowhere", True, 0), ("", True, 0), ("H1H2", False, 20), (" H1H2 ", True, 0)]
