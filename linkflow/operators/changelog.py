@@ -80,21 +80,40 @@ def _goes_back(later: Column, earlier: Column, lower_is_bad: bool) -> Column:
     return F.coalesce(ok_values & worse, F.lit(False))
 
 
-def changelog_violations(log: DataFrame, keys=STEP_KEYS) -> DataFrame:
+def _previous_batches(rows: DataFrame, keys, block: int) -> DataFrame:
+    """``keys, batch_id, prev_batch``: the next lower batch of the same key.
+
+    The null key gets a row in many batches, so its rows grow with the log.  They
+    are therefore compared within blocks of batch ids; the first batch of a
+    block takes the last one of the key's block before.
+    """
+    batches = rows.select(*keys, "batch_id").distinct().withColumn(
+        "block", F.floor(F.col("batch_id") / block))
+    inside = F.lag("batch_id").over(Window.partitionBy(*keys, "block").orderBy("batch_id"))
+    lasts = batches.groupBy(*keys, "block").agg(F.max("batch_id").alias("last"))
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("block"))
+    carried = lasts.withColumn("carried", before).alias("c")
+    numbered = batches.withColumn("inside", inside).alias("n")
+    same = F.col("n.block") == F.col("c.block")
+    for k in keys:
+        same = same & F.col(f"n.{k}").eqNullSafe(F.col(f"c.{k}"))
+    return numbered.join(carried, same).select(
+        *(F.col(f"n.{k}").alias(k) for k in keys), F.col("n.batch_id").alias("batch_id"),
+        F.coalesce("inside", "carried").alias("prev_batch"))
+
+
+def changelog_violations(log: DataFrame, keys=STEP_KEYS, block: int = 1 << 16) -> DataFrame:
     """Rows whose values go backwards against the key's previous revision.
 
     After removing exact copies, every row is compared with each row of the
     same key's next lower batch.  A pair violates when the later row has a
     lower vcount, a higher min_speed or a lower max_speed; comparisons with
     null or NaN never violate.  ``reason`` names the first failing check.
-    The stored table is only read.
+    The stored table is only read; ``block`` is the range of batch ids that one
+    task compares for a key, and doesn't change the result.
     """
     rows = log.distinct()
-    batches = rows.select(*keys, "batch_id").distinct()
-    order = Window.partitionBy(*keys).orderBy("batch_id")
-    links = batches.withColumn("prev_batch", F.lag("batch_id").over(order)).where(
-        F.col("prev_batch").isNotNull()
-    )
+    links = _previous_batches(rows, keys, block).where(F.col("prev_batch").isNotNull())
     later = rows.alias("l")
     prev_link = links.alias("p")
     with_prev = later.join(

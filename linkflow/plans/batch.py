@@ -24,7 +24,7 @@ from linkflow.operators import (
 )
 from linkflow.schema import RAW_SCHEMA, STEP_STATS_SCHEMA, WINDOW_STATS_SCHEMA
 from linkflow.session import new_run_dir
-from linkflow.sources.tables import read_table
+from linkflow.sources.tables import read_table, replace_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -322,30 +322,29 @@ def repeated_raw_batches(spark, data_dir):
     return raw.repeated_raw_batches(_t(spark, data_dir, "raw_positions"))
 
 
-def _replace_table(spark, rows: DataFrame, job: str, table: str, schema) -> DataFrame:
-    """Write ``rows`` as the new version of ``table`` in a fresh run folder."""
-    out = f"{new_run_dir(spark, job)}/{table}"
-    rows.write.parquet(out)
-    return spark.read.schema(schema).parquet(out)
+def _stored(spark, rows: DataFrame, job: str, target: str | None, schema) -> DataFrame:
+    """Replace the table at ``target`` (by default one in a fresh run folder) by ``rows``."""
+    target = target or f"{new_run_dir(spark, job)}/table"
+    replace_table(rows, target)
+    return spark.read.schema(schema).parquet(target)
 
 
-def dedupe_raw_positions(spark, data_dir):
-    """Write the raw table without repeated writes; returns the cleaned table."""
+def dedupe_raw_positions(spark, data_dir, target: str | None = None):
+    """Store the raw table without repeated writes at ``target``; returns the cleaned table."""
     cleaned = raw.dedupe_raw_positions(_t(spark, data_dir, "raw_positions"))
-    return _replace_table(spark, cleaned, "raw-dedupe", "raw_positions", RAW_SCHEMA)
+    return _stored(spark, cleaned, "raw-dedupe", target, RAW_SCHEMA)
 
 
-def rebuild_step_stats_from_raw(spark, data_dir):
-    """Rebuild and store the timestep statistics from the raw table."""
+def rebuild_step_stats_from_raw(spark, data_dir, target: str | None = None):
+    """Rebuild the timestep statistics from the raw table and store them at ``target``."""
     rebuilt = raw.rebuild_step_stats(_t(spark, data_dir, "raw_positions"))
-    return _replace_table(spark, rebuilt, "rebuild-stats", "stats", STEP_STATS_SCHEMA)
+    return _stored(spark, rebuilt, "rebuild-stats", target, STEP_STATS_SCHEMA)
 
 
-def rebuild_window_stats_from_raw(spark, data_dir):
-    """Rebuild and store the window statistics from the raw table."""
+def rebuild_window_stats_from_raw(spark, data_dir, target: str | None = None):
+    """Rebuild the window statistics from the raw table and store them at ``target``."""
     rebuilt = raw.rebuild_window_stats(_t(spark, data_dir, "raw_positions"))
-    return _replace_table(spark, rebuilt, "rebuild-window-stats", "window_stats",
-                          WINDOW_STATS_SCHEMA)
+    return _stored(spark, rebuilt, "rebuild-window-stats", target, WINDOW_STATS_SCHEMA)
 
 
 # --- topic log checks ------------------------------------------------------------

@@ -125,20 +125,19 @@ def consumer_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the consumer midway, restart it from its checkpoints, run to the end.
 
-    The first run sees the first half of the replayed log; the second run,
-    on the same checkpoints, resumes after the last committed batch.
-    Returns the current timestep statistics.
+    The whole topic is there from the start.  The first run is stopped after its
+    first batch, with messages still unread; the second run, on the same
+    checkpoints, goes on from there.  Returns the current timestep statistics.
     """
     run = new_run_dir(spark, "restart")
     paths = C.ConsumerPaths(run)
-    half = REPLAY_SLICES // 2
-    folder = _replayed_topic(spark, data_dir, run, range(0, half))
-    parts = _state_partitions(spark, data_dir)
+    folder = _replayed_topic(spark, data_dir, run)
+    interrupted = C.start_raw_sink(
+        C.decoded_positions(read_topic_stream(spark, folder=folder, max_files_per_trigger=1)),
+        paths.raw, paths.checkpoint("raw"), {"processingTime": "0 seconds"})
+    C.stop_after_first_batch(interrupted)
     C.run_consumer(spark, _topic_stream(spark, folder), paths, console=False,
-                   state_partitions=parts)
-    _replayed_topic(spark, data_dir, run, range(half, REPLAY_SLICES))
-    C.run_consumer(spark, _topic_stream(spark, folder), paths, console=False,
-                   state_partitions=parts)
+                   state_partitions=_state_partitions(spark, data_dir))
     return _current(C.read_step_log(spark, paths.step_log), STEP_KEYS)
 
 

@@ -170,24 +170,19 @@ def raw_table_stream(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.readStream.schema(POSITION_SCHEMA).parquet(raw_path)
 
 
-def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
-                 trigger: dict = DRAIN, console: bool = True,
-                 state_partitions: int | None = None) -> None:
-    """Run the whole consumer over the message stream ``messages``.
+def start_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
+                   trigger: dict = DRAIN, console: bool = True,
+                   state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Start the consumer's queries over the message stream ``messages``.
 
-    With a draining trigger the raw query runs first and the aggregate
-    queries then drain the raw table; with a continuous trigger all four run
-    together.  Any failing query stops the others and raises.
+    With a draining trigger the raw query has finished on return and the others
+    are draining the raw table; with a continuous trigger all run together.
     ``state_partitions`` sizes the aggregates' state on a fresh checkpoint
     (default: the session's shuffle partitions).
     """
-    raw_q = start_raw_sink(decoded_positions(messages), paths.raw,
-                           paths.checkpoint("raw"), trigger)
+    started = [start_raw_sink(decoded_positions(messages), paths.raw, paths.checkpoint("raw"), trigger)]
     if trigger.get("availableNow"):
-        await_all(spark, [raw_q])
-        started = []
-    else:
-        started = [raw_q]
+        await_all(spark, started)
     positions = raw_table_stream(spark, paths.raw)
     started.append(start_changelog(step_stats(positions), paths.step_log,
                                    paths.checkpoint("stats"), trigger, "stats", state_partitions))
@@ -198,7 +193,24 @@ def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
         started.append(start_console(step_stats(positions), paths.checkpoint("console"),
                                      trigger, paths.console_snapshot,
                                      state_partitions=state_partitions))
-    await_all(spark, started)
+    return started
+
+
+def run_consumer(spark: SparkSession, messages: DataFrame, paths: ConsumerPaths,
+                 trigger: dict = DRAIN, console: bool = True,
+                 state_partitions: int | None = None) -> None:
+    """Run the whole consumer until its queries end; any that fails stops the others and raises."""
+    await_all(spark, start_consumer(spark, messages, paths, trigger, console, state_partitions))
+
+
+def stop_after_first_batch(query: StreamingQuery, timeout_s: float = 600) -> None:
+    """Stop a continuous query once it has finished a batch, whatever is left to read."""
+    deadline = time.monotonic() + timeout_s
+    while query.isActive and not any(p.numInputRows for p in query.recentProgress):
+        if time.monotonic() > deadline:
+            break
+        time.sleep(0.05)
+    query.stop()
 
 
 def read_step_log(spark: SparkSession, path: str) -> DataFrame:

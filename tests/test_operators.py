@@ -247,3 +247,15 @@ def test_anomaly_threshold(spark):
     traj = spark.createDataFrame(rows, "link string, t double, v double")
     got = traffic.window_speed_anomalies(traj).collect()
     assert [(r.link, r.window_start) for r in got] == [("a", 600)]
+
+
+def test_violations_do_not_depend_on_the_block_of_batches(spark):
+    from linkflow.operators.changelog import changelog_violations
+    from linkflow.schema import STEP_LOG_SCHEMA
+
+    # Made-up revisions: the null key has most rows, and its count drops every fifth batch.
+    rows = [(None, None, 100 + k - 9 * (k % 5 == 0), None, None, None, 3 * k) for k in range(60)]
+    rows += [(5.0, "a", 4, 2.0, 1.0, 3.0, 7), (5.0, "a", 3, 2.0, 1.0, 3.0, 90)]
+    log = spark.createDataFrame(rows, STEP_LOG_SCHEMA)
+    found = [sorted(map(str, changelog_violations(log, block=b).collect())) for b in (1, 10, 1 << 16)]
+    assert found[0] == found[1] == found[2] and len(found[0]) == 12

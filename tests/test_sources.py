@@ -56,3 +56,14 @@ def test_topic_log_landing_puts_every_row_in_one_slice(spark, sf0001):
         key = ["partition", "offset", "value"]
         assert landed.groupBy(key).count().exceptAll(messages.groupBy(key).count()).count() == 0
     assert messages.agg(F.max("timestamp")).first()[0] is not None
+
+
+def test_rebuilding_twice_replaces_the_stored_table(spark, sf0001):
+    from linkflow.plans import batch
+    from linkflow.session import new_run_dir
+
+    target = f"{new_run_dir(spark, 'stored')}/stats"
+    spark.range(3).write.parquet(target)  # an older table with other rows
+    first = sorted(batch.rebuild_step_stats_from_raw(spark, sf0001, target).collect(), key=str)
+    again = sorted(batch.rebuild_step_stats_from_raw(spark, sf0001, target).collect(), key=str)
+    assert len(first) > 100 and str(first) == str(again)

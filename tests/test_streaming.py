@@ -125,3 +125,20 @@ def test_raw_table_has_one_row_per_message_across_restarts(spark, folder):
     stream = C.decoded_positions(read_topic_stream(spark, folder=topic))
     C.await_all(spark, [C.start_raw_sink(stream, paths.raw, paths.checkpoint("raw"))])
     assert C.read_raw(spark, paths.raw).count() == messages.count()
+
+
+def test_consumer_stopped_with_messages_unread_reads_each_once(spark, folder):
+    from linkflow.session import new_run_dir
+    from linkflow.sources.topic import read_topic_stream
+    from linkflow.streaming import consumer as C
+
+    run = new_run_dir(spark, "unread")
+    topic = streaming._replayed_topic(spark, folder, run)
+    paths = C.ConsumerPaths(run)
+    stream = C.decoded_positions(read_topic_stream(spark, folder=topic, max_files_per_trigger=1))
+    C.stop_after_first_batch(C.start_raw_sink(
+        stream, paths.raw, paths.checkpoint("raw"), {"processingTime": "0 seconds"}))
+    total = read_table(spark, folder, "position_messages").count()
+    assert 0 < C.read_raw(spark, paths.raw).count() < total
+    C.await_all(spark, [C.start_raw_sink(stream, paths.raw, paths.checkpoint("raw"))])
+    assert C.read_raw(spark, paths.raw).count() == total
