@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,11 +35,14 @@ def publish_positions(trajectories: DataFrame, *, folder: str | None = None,
     """Publish every moving row as one unkeyed message, in ascending time.
 
     Messages are range-partitioned by ``(t, name)`` and sorted within each
-    output task, so task ``k`` publishes a contiguous time range, in order,
-    before task ``k + 1``'s range; the vehicle name splits one busy timestep
-    over several tasks.  A folder receives Parquet files with the
-    columns a topic source delivers (``key`` null, ``value``, ``topic``,
-    ``timestamp``), one file per time range.
+    output task, so every task holds a contiguous time range; the vehicle name
+    splits one busy timestep over several tasks.
+
+    A folder receives Parquet files with the columns a topic source delivers
+    (``key`` null, ``value``, ``topic``, ``timestamp``), one per time range.
+    The files are written in parallel beside the folder and then moved into it
+    one after the other, so no message appears after a later one.  On Kafka the
+    ranges are sent in parallel: order holds within a range only.
     """
     if (folder is None) == (bootstrap_servers is None):
         raise ValueError("give exactly one of folder and bootstrap_servers")
@@ -56,7 +60,25 @@ def publish_positions(trajectories: DataFrame, *, folder: str | None = None,
          .option("topic", topic)
          .save())
     else:
-        out.write.mode("append").parquet(folder)
+        run = uuid.uuid4().hex[:12]
+        staging = f"{folder.rstrip('/')}.staging-{run}"
+        out.write.parquet(staging)
+        _move_in_order(trajectories.sparkSession, staging, folder, run)
+
+
+def _move_in_order(spark: SparkSession, staging: str, folder: str, run: str) -> None:
+    """Move the part files of ``staging`` into ``folder`` by part number, stamped in that order."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path
+    files = place(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(place(folder))
+    parts = sorted((f.getPath() for f in files.listStatus(place(staging))
+                    if f.getPath().getName().startswith("part-")), key=lambda path: path.getName())
+    start = int(time.time() * 1000) - len(parts)
+    for k, part in enumerate(parts):
+        files.setTimes(part, start + k, -1)
+        files.rename(part, place(f"{folder.rstrip('/')}/{run}-{k:06d}.parquet"))
+    files.delete(place(staging), True)
 
 
 def publish_topic_log(messages: DataFrame, folder: str, slices: int = 4,

@@ -142,3 +142,22 @@ def test_consumer_stopped_with_messages_unread_reads_each_once(spark, folder):
     assert 0 < C.read_raw(spark, paths.raw).count() < total
     C.await_all(spark, [C.start_raw_sink(stream, paths.raw, paths.checkpoint("raw"))])
     assert C.read_raw(spark, paths.raw).count() == total
+
+
+def test_no_message_is_published_after_a_later_one(spark, folder):
+    import json
+    import os
+
+    import pyarrow.parquet as pq
+
+    from linkflow.session import new_run_dir
+    from linkflow.streaming.replay import publish_positions
+
+    topic = f"{new_run_dir(spark, 'order')}/topic".removeprefix("file:")
+    publish_positions(read_table(spark, folder, "trajectories").repartition(6), folder=topic)
+    published = sorted((os.stat(f"{topic}/{f}").st_mtime_ns, f) for f in os.listdir(topic)
+                       if f.endswith(".parquet"))
+    assert len({stamp for stamp, _ in published}) == len(published)
+    times = [json.loads(v)["t"] for _, f in published
+             for v in pq.read_table(f"{topic}/{f}", columns=["value"])["value"].to_pylist()]
+    assert times and times == sorted(times)
