@@ -60,6 +60,8 @@ popup promo promoted promotion recommended related replies search share sharing
 sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
 COMMENT_NAMES = frozenset("comment commentlist comments disqus replies".split())
+#: Words in class, id or role that mark the main text of a page without an article element.
+CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -69,7 +71,7 @@ TOKEN = re.compile(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=>/])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
-MAIN, OPEN, BOILERPLATE, COMMENTS = "main", "open", "boilerplate", "comments"
+MAIN, CONTENT, OPEN, BOILERPLATE, COMMENTS = "main", "content", "open", "boilerplate", "comments"
 
 
 @dataclass
@@ -94,9 +96,9 @@ def _role(tag: str, attributes: str, parent: str) -> str:
         return BOILERPLATE
     if tag in ("article", "main"):
         return MAIN
-    if tag in BOILERPLATE_TAGS or (tag == "header" and parent != MAIN):
+    if tag in BOILERPLATE_TAGS or (parent not in (MAIN, CONTENT) and (tag == "header" or names == {"header"})):
         return BOILERPLATE
-    return parent
+    return CONTENT if parent == OPEN and names & CONTENT_NAMES else parent
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -151,12 +153,15 @@ def split_blocks(page: str) -> list[Block]:
     return [block for block in blocks if block.text]
 
 
-def _first_pass(block: Block, has_main: bool) -> bool | None:
-    """True for main text, False for boilerplate, None if neither is clear."""
-    if block.role in (BOILERPLATE, COMMENTS) or (has_main and block.role != MAIN):
+def _first_pass(block: Block, main: str | None) -> bool | None:
+    """True for main text, False for boilerplate, None if neither is clear.
+
+    ``main`` is the role of the page's main text, None if nothing marks it.
+    """
+    if block.role in (BOILERPLATE, COMMENTS) or (main and block.role != main):
         return False
     link_density = block.linked / len(block.text)
-    if block.role == MAIN:
+    if main:
         return True if link_density < 0.5 else None
     if link_density > 0.3:
         return False
@@ -172,8 +177,9 @@ def _first_pass(block: Block, has_main: bool) -> bool | None:
 def main_text(page: str | None) -> str:
     """The main text of one page, one line per block; empty if it has none."""
     blocks = split_blocks(page or "")
-    has_main = any(b.role == MAIN for b in blocks)
-    first = [_first_pass(b, has_main) for b in blocks]
+    roles = {b.role for b in blocks}
+    main = MAIN if MAIN in roles else CONTENT if CONTENT in roles else None
+    first = [_first_pass(b, main) for b in blocks]
     if not any(label is not None for label in first):
         return "\n".join(b.text for b in blocks)
 

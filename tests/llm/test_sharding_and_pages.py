@@ -44,6 +44,13 @@ def test_article_without_its_surroundings():
     assert main_text(page) == "\n".join(["A & B", "One.", LONG + "and more", "| x | y |"])
 
 
+def test_main_text_without_an_article_element():
+    page = f"""<div class="header">Site name</div><div id="sidebar">{LONG}</div>
+      <div id="content"><h1>Title</h1><p>Short.</p><p>{LONG}</p><form><p>{LONG}</p></form></div>
+      <div>{LONG}</div>"""
+    assert main_text(page) == "\n".join(["Title", "Short.", LONG.strip()])
+
+
 def test_short_blocks_follow_their_neighbours():
     page = f"<div>{LONG}</div><div>So it was.</div><div>{LONG}</div>" + "".join(
         f'<div><a href="/{k}">Link number {k}</a></div>' for k in range(5)) + "<div>Top</div>"
