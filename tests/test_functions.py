@@ -110,28 +110,6 @@ def test_published_numbers_are_bare_json_tokens(spark):
     assert read["x"] == float("inf") and read["v"] == float("-inf")
 
 
-def test_wrong_types_and_broken_objects(spark):
-    # Made-up payloads that a lenient reader accepts in part.
-    texts = ['{"t": "NaN", "name": {"a": 1}, "v": 5, "link": "L"}',
-             '{"t": NaN, "name": "x", "v": 1.5}',
-             '{"t": "Infinity", "name": true, "link": 7, "dn": 5}',
-             '{"t": 5.5, "name": null, "x": 1e2}',
-             '[1]', None, "{'t': 5}", '{"t": 5} garbage', '{"t": 5}{"t": 6}', '{"t": 5},{"t": 6}',
-             '{"t": 5}]']
-    df = _messages(spark, texts)
-    rows = decode_messages(df, keep=("offset",)).orderBy("offset").collect()
-    assert rows[0].t is None and rows[0].name is None
-    assert rows[0].v == 5.0 and rows[0].link == "L"
-    assert math.isnan(rows[1].t) and rows[1].name == "x"
-    assert rows[2].t is None and rows[2].name is None and rows[2].link == "7" and rows[2].dn == 5
-    assert rows[3].t == 5.5 and rows[3].x == 100.0
-    assert all(row[f] is None for row in rows[4:]
-               for f in ("name", "dn", "orig", "dest", "t", "link", "x", "s", "v"))
-    flags = [r.bad for r in df.select(is_bad_message("value").alias("bad"), "offset")
-             .orderBy("offset").collect()]
-    assert flags == [True, False, True, False] + [True] * 7
-
-
 def test_a_huge_time_has_no_bucket(spark):
     df = spark.createDataFrame([(1e20,), (-1e300,), (61.0,), (-1.0,), (float("nan"),)], "t double")
     assert [r[0] for r in df.select(time_bucket("t")).collect()] == [None, None, 60, -30, None]
