@@ -8,8 +8,10 @@ new links turn up.  Lists keep a vector's nearest neighbours within ``REACH``
 times the angle of a link; farther ones cannot lead to one.
 
 In a dense cluster every place in such a list is taken by a link, so the list is
-too short to count them.  Lists are therefore enlarged at the end to all linked
-vectors of the same component, compared in blocks.  An audit compares a sample
+too short to count them, and to hold links to a cluster next to it.  Wherever
+vectors are compared, links that join all linked ones are therefore kept beside
+the lists, and at the end lists are enlarged to all linked vectors of the same
+component, compared in blocks.  An audit compares a sample
 of vectors with all others; while it finds too many links missing, the search
 goes on along new codes.
 """
@@ -41,23 +43,50 @@ LEAST_GAIN = 0.01
 AUDITED, RECALL = 1000, 0.98
 
 
+#: Columns of compared vectors.
+LINKS = "a long, b long, cosine double, joins boolean"
+
+
 def _matrix(vectors: pd.Series) -> np.ndarray:
     """Unit rows in double precision."""
     rows = np.stack(vectors.to_numpy()).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _nearest(keys: np.ndarray, cosine: np.ndarray, least: float) -> pd.DataFrame:
-    """The nearest ``NEIGHBOURS`` of every row with a cosine of ``least``, as links."""
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of ``linked`` rows that join all rows which links join, one fewer than these."""
+    reached_from = np.full(len(linked), -1)
+    unseen = linked.any(axis=1)
+    for first in np.flatnonzero(unseen):
+        if unseen[first]:
+            unseen[first] = False
+            waiting = [first]
+            while waiting:
+                row = waiting.pop()
+                new = np.flatnonzero(linked[row] & unseen)
+                unseen[new] = False
+                reached_from[new] = row
+                waiting.extend(new)
+    rows = np.flatnonzero(reached_from >= 0)
+    return rows, reached_from[rows]
+
+
+def _compared(keys: np.ndarray, unit: np.ndarray, least: float, threshold: float) -> pd.DataFrame:
+    """The nearest ``NEIGHBOURS`` of every row with a cosine of ``least``, and the
+    links, marked ``joins``, that join all linked rows."""
+    cosine = unit @ unit.T
     np.fill_diagonal(cosine, -2)
     k = min(NEIGHBOURS, len(keys))
     best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
     value = np.take_along_axis(cosine, best, axis=1)
     row, place = np.nonzero(value >= least)
-    return pd.DataFrame({"a": keys[row], "b": keys[best[row, place]], "cosine": value[row, place]})
+    a, b = _spanning(cosine >= threshold)
+    return pd.DataFrame({
+        "a": keys[np.append(row, a)], "b": keys[np.append(best[row, place], b)],
+        "cosine": np.append(value[row, place], cosine[a, b]), "joins": np.arange(len(row) + len(a)) >= len(row)})
 
 
-def _along_codes(classes: DataFrame, least: float, seed: int) -> DataFrame:
+def _along_codes(classes: DataFrame, least: float, threshold: float, seed: int) -> DataFrame:
     """Neighbours found by sorting the vectors along ``CODES`` random sign codes."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,8 +104,7 @@ def _along_codes(classes: DataFrame, least: float, seed: int) -> DataFrame:
             for at in range(0, max(len(rows) - WINDOW // 2, 1), WINDOW // 2):
                 for _, part in rows.iloc[at:at + WINDOW].groupby(["turn", "label", "size"]):
                     if len(part) > 1:
-                        unit = _matrix(part["vector"])
-                        yield _nearest(part["key"].to_numpy(), unit @ unit.T, least)
+                        yield _compared(part["key"].to_numpy(), _matrix(part["vector"]), least, threshold)
             carried = rows.iloc[-(WINDOW // 2):]
 
     codes = classes.select("key", "size", "vector").mapInPandas(encode, "key long, codes array<long>")
@@ -84,14 +112,15 @@ def _along_codes(classes: DataFrame, least: float, seed: int) -> DataFrame:
     placed = classes.select("key", "label", "size", "vector").join(codes, "key").select(
         "key", "label", "size", "vector", F.posexplode("codes").alias("turn", "code"))
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        compare, "a long, b long, cosine double")
+        compare, LINKS)
 
 
 def _lists(links: DataFrame) -> DataFrame:
-    """The nearest ``NEIGHBOURS`` of every vector among ``links``."""
+    """The nearest ``NEIGHBOURS`` of every vector among ``links``, marked ``near``, and all that join."""
     nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return links.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn(
-        "place", F.row_number().over(nearest)).filter(F.col("place") <= NEIGHBOURS).drop("place")
+    return links.groupBy("a", "b").agg(
+        F.max("cosine").alias("cosine"), F.max("joins").alias("joins"),
+    ).withColumn("near", F.row_number().over(nearest) <= NEIGHBOURS).filter("near or joins")
 
 
 def _blocks(members: DataFrame, group: str) -> DataFrame:
@@ -104,20 +133,20 @@ def _blocks(members: DataFrame, group: str) -> DataFrame:
         F.greatest("block", "other").alias("right"))
 
 
-def _descend(lists: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+def _descend(lists: DataFrame, classes: DataFrame, least: float, threshold: float) -> DataFrame:
     """One round: compare the neighbours of each vector, in both directions, with one another."""
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        unit = _matrix(cell["vector"])
-        return _nearest(cell["key"].to_numpy(), unit @ unit.T, least)
+        return _compared(cell["key"].to_numpy(), _matrix(cell["vector"]), least, threshold)
 
-    around = lists.select(F.col("a").alias("centre"), F.col("b").alias("key")).unionByName(
-        lists.select(F.col("b").alias("centre"), F.col("a").alias("key"))).distinct()
+    near = lists.filter("near")
+    around = near.select(F.col("a").alias("centre"), F.col("b").alias("key")).unionByName(
+        near.select(F.col("b").alias("centre"), F.col("a").alias("key"))).distinct()
     cells = classes.select("key", "vector").join(
         broadcast_if_small(durable(_blocks(around, "centre"))), "key")
     found = cells.groupBy("centre", "left", "right").applyInPandas(
-        compare, "a long, b long, cosine double")
-    return durable(_lists(lists.unionByName(found)))
+        compare, LINKS)
+    return durable(_lists(lists.drop("near").unionByName(found)))
 
 
 def _counted(threshold: float):
@@ -181,18 +210,21 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         F.first("vector").alias("vector")).withColumn("size", F.size("vector")))
 
     truth = _audit(classes, threshold)
-    lists, seed = None, 0
+    linked = F.col("cosine") >= threshold
+    lists, joined, seed = None, None, 0
     while True:
-        found = _along_codes(classes, least, seed)
+        found = _along_codes(classes, least, threshold, seed)
         lists = durable(_lists(found if lists is None else lists.unionByName(found)))
-        links = lists.filter(F.col("cosine") >= threshold).count()
+        links = lists.filter(linked & F.col("near")).count()
         while links:
-            lists = _descend(lists, classes, least)
-            before, links = links, lists.filter(F.col("cosine") >= threshold).count()
+            lists = _descend(lists, classes, least, threshold)
+            before, links = links, lists.filter(linked & F.col("near")).count()
             if links <= before * (1 + LEAST_GAIN):
                 break
-        joined = durable(connected_components(
-            lists.filter(F.col("cosine") >= threshold).select("a", "b")))
+        pairs = lists.filter(linked).select("a", "b")
+        if joined is not None:
+            pairs = pairs.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        joined = durable(connected_components(pairs))
         cells = durable(_blocks(joined.withColumnRenamed("node", "key"), "component"))
         counts = durable(
             classes.select("key", "copies", "vector").join(broadcast_if_small(cells), "key")
@@ -204,6 +236,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
             counts, "key", "left").select(F.sum(F.coalesce("links", F.lit(0)) + F.col("copies") - 1)).first()[0]
         if (own or 0) >= RECALL * (truth["links"].sum()):
             break
+        # What joined vectors so far is now held by their components.
+        lists = lists.filter("near").select("a", "b", "cosine", F.lit(False).alias("joins"))
         seed += 1
 
     named = classes.select("key", "first_id", "copies").join(

@@ -139,6 +139,20 @@ def test_links_of_similar_vectors(spark, monkeypatch):
     assert {k: r.n_links for k, r in found.items()} == {k: sum(k in link for link in links) for k in found}
 
 
+def test_links_between_dense_clusters(spark):
+    # Made-up: two clusters, each larger than a list, whose vectors are all linked to each other.
+    rng = np.random.default_rng(3)
+    middle = np.zeros(16)
+    middle[0] = 1
+    aside = 0.078 * np.eye(16)[1]
+    rows = [middle + side * aside + rng.normal(scale=0.002, size=16) for side in (-1, 1) for _ in range(20)]
+    table = spark.createDataFrame([(k, r.tolist(), 1) for k, r in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = vectors.similar_vectors(table).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
+    assert [r.vec_id for r in found if r.kept] == [0]
+
+
 def test_odd_vectors(spark):
     table = spark.createDataFrame(
         [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [0.0, 0.0], 1), (4, None, 1),
