@@ -12,8 +12,9 @@ too short to count them, and to hold links to a cluster next to it.  Wherever
 vectors are compared, links that join all linked ones are therefore kept beside
 the lists, and at the end lists are enlarged to all linked vectors of the same
 component, compared in blocks.  An audit compares a sample
-of vectors with all others; while it finds too many links missing, the search
-goes on along new codes.
+of vectors with all others; while too large a share of a vector's links is missing
+on average, the search goes on along new codes.  Every linked vector counts alike
+there, so large clusters and copies do not hide pairs that were missed.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ NEIGHBOURS, REACH = 10, 2.5
 BLOCK = 1024
 #: Rounds end when a round adds less than this share of links.
 LEAST_GAIN = 0.01
-#: Vectors that the audit compares with all others, and the share of their links to be found.
+#: Vectors that the audit compares with all others, and the mean share of a vector's links to be found.
 AUDITED, RECALL = 1000, 0.98
+#: How far above the threshold the audit looks, so that rounding cannot make a link look missed.
+ROUNDING = 1e-9
 
 
 #: Columns of compared vectors.
@@ -150,7 +153,7 @@ def _descend(lists: DataFrame, classes: DataFrame, least: float, threshold: floa
 
 
 def _counted(threshold: float):
-    """Count the links between two blocks of a component."""
+    """Count the links between two blocks of a component: to rows, and to different vectors."""
 
     def count(cell: pd.DataFrame) -> pd.DataFrame:
         unit = _matrix(cell["vector"])
@@ -159,13 +162,14 @@ def _counted(threshold: float):
         if cell["left"].iat[0] != cell["right"].iat[0]:
             block = cell["block"].to_numpy()
             linked &= block[:, None] != block[None, :]
-        return pd.DataFrame({"key": cell["key"], "links": linked @ cell["copies"].to_numpy()})
+        return pd.DataFrame({"key": cell["key"], "links": linked @ cell["copies"].to_numpy(),
+                             "others": linked.sum(axis=1)})
 
     return count
 
 
-def _audit(classes: DataFrame, threshold: float) -> pd.DataFrame:
-    """``key, links``: a bounded sample of vectors compared with all others."""
+def _audit(classes: DataFrame, threshold: float) -> pd.Series:
+    """How many different vectors each of a bounded sample is linked to, by key, if any."""
     sample = classes.orderBy(F.xxhash64("key"), "key").limit(AUDITED).toPandas()
     queries = {k: (q["key"].to_numpy(), _matrix(q["vector"])) for k, q in sample.groupby(["label", "size"])}
 
@@ -174,13 +178,23 @@ def _audit(classes: DataFrame, threshold: float) -> pd.DataFrame:
             for group, part in batch.groupby(["label", "size"]):
                 if group in queries:
                     keys, unit = queries[group]
-                    links = (unit @ _matrix(part["vector"]).T >= threshold) @ part["copies"].to_numpy()
-                    yield pd.DataFrame({"key": keys, "links": links})[links > 0]
+                    linked = unit @ _matrix(part["vector"]).T >= threshold + ROUNDING
+                    linked &= keys[:, None] != part["key"].to_numpy()
+                    others = linked.sum(axis=1)
+                    yield pd.DataFrame({"key": keys, "others": others})[others > 0]
 
-    found = classes.mapInPandas(compare, "key long, links long").groupBy("key").agg(
-        F.sum("links").alias("links")).toPandas()
-    own = sample.set_index("key")["copies"]
-    return found.assign(links=found["links"] - found["key"].map(own))  # each also meets itself
+    return classes.mapInPandas(compare, "key long, others long").groupBy("key").agg(
+        F.sum("others").alias("others")).toPandas().set_index("key")["others"]
+
+
+def _recall(truth: pd.Series, counts: DataFrame) -> float:
+    """The mean share of its links that ``counts`` has for each vector of ``truth``."""
+    if truth.empty:
+        return 1.0
+    sampled = counts.sparkSession.createDataFrame([(int(k),) for k in truth.index], "key long")
+    found = counts.join(F.broadcast(sampled), "key").select("key", "others").toPandas()
+    found = found.set_index("key")["others"].reindex(truth.index, fill_value=0)
+    return float((found / truth).clip(upper=1).mean())
 
 
 def similar_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -229,12 +243,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         counts = durable(
             classes.select("key", "copies", "vector").join(broadcast_if_small(cells), "key")
             .groupBy("component", "left", "right")
-            .applyInPandas(_counted(threshold), "key long, links long")
-            .groupBy("key").agg(F.sum("links").alias("links")))
-        sampled = _key_table(classes.sparkSession, truth["key"])
-        own = classes.select("key", "copies").join(F.broadcast(sampled), "key").join(
-            counts, "key", "left").select(F.sum(F.coalesce("links", F.lit(0)) + F.col("copies") - 1)).first()[0]
-        if (own or 0) >= RECALL * (truth["links"].sum()):
+            .applyInPandas(_counted(threshold), "key long, links long, others long")
+            .groupBy("key").agg(F.sum("links").alias("links"), F.sum("others").alias("others")))
+        if _recall(truth, counts) >= RECALL:
             break
         # What joined vectors so far is now held by their components.
         lists = lists.filter("near").select("a", "b", "cosine", F.lit(False).alias("joins"))
@@ -253,11 +264,6 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
-def _key_table(spark: SparkSession, keys: pd.Series) -> DataFrame:
-    """A bounded list of keys as a table."""
-    return spark.createDataFrame([(int(k),) for k in keys], "key long")
-
-
 def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links of all stored ``embeddings``."""
     return similar_vectors(read_corpus(spark, data_dir, "embeddings"))

@@ -153,6 +153,19 @@ def test_links_between_dense_clusters(spark):
     assert [r.vec_id for r in found if r.kept] == [0]
 
 
+def test_pairs_beside_a_large_group_of_copies(spark, monkeypatch):
+    # Made-up: pairs that few codes bring together, and two linked vectors with many copies.
+    monkeypatch.setattr(vectors, "CODES", 1)
+    monkeypatch.setattr(vectors, "WINDOW", 4)
+    rng = np.random.default_rng(5)
+    pairs = [c + rng.normal(scale=0.02, size=12) for c in rng.normal(size=(100, 12)) for _ in range(2)]
+    copied = [c for c in (np.ones(12), np.ones(12) + 0.01 * np.eye(12)[0]) for _ in range(500)]
+    table = spark.createDataFrame([(k, r.tolist(), 1) for k, r in enumerate(pairs + copied)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = vectors.similar_vectors(table).filter("vec_id < 200").collect()
+    assert sum(r.n_links > 0 for r in found) >= 0.97 * len(pairs)
+
+
 def test_odd_vectors(spark):
     table = spark.createDataFrame(
         [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [0.0, 0.0], 1), (4, None, 1),
