@@ -139,6 +139,20 @@ def test_attention_adds_up_and_learns_order():
     assert math.isclose(total, 1, rel_tol=1e-4)
 
 
+def test_every_training_text_counts(spark, monkeypatch):
+    # Made-up texts of one letter each; only one of them gives the weights their start.
+    monkeypatch.setattr(likelihood, "START_TEXTS", 1, raising=False)
+    monkeypatch.setattr(likelihood, "TRAINING_TEXTS", 1, raising=False)
+    monkeypatch.setattr(likelihood, "STEPS", 1)
+    monkeypatch.setattr(likelihood, "OUTPUTS", 4)
+    texts = [(letter * (100 * k),) for k, letter in enumerate("abcdefgh", 1)]
+    ranks = {bytes([k]): k for k in range(256)}
+    model = likelihood.fit_language_model(spark.createDataFrame(texts, "text string").repartition(3), ranks)
+    assert {chr(k) for k in np.flatnonzero(model.output < 3)} == set("fgh")
+    assert model.inside[ord("e")] > model.inside[ord("a")] > model.inside[ord("z")] + 3
+    assert all(np.isfinite(w).all() for w in model.weights.values())
+
+
 def test_word_baseline(spark, monkeypatch):
     monkeypatch.setattr(likelihood, "STEPS", 5)
     texts = [(k, f"The cat  sat\non mat{k % 5}") for k in range(30)] + [(3, None), (None, "new words"), (7, ""), (7, "")]
