@@ -31,51 +31,75 @@ def _text(value: str | Column) -> Column:
     return value.cast("string")
 
 
-# Value types (as ``schema_of_variant`` names them) a field may hold in
-# strict decoding: text fields take strings or numbers, number fields
-# numbers, and the platoon size whole numbers.
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_TEXT_TYPES = r"^(STRING|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-_FIELD_TYPES = {
-    "name": _TEXT_TYPES, "orig": _TEXT_TYPES, "dest": _TEXT_TYPES, "link": _TEXT_TYPES,
-    "dn": _INTEGER_TYPES, "t": _NUMBER_TYPES, "x": _NUMBER_TYPES, "s": _NUMBER_TYPES,
-    "v": _NUMBER_TYPES,
-}
-
-
-def _value_type(parsed: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
-
-
-def decode_value(value: str | Column = "value", strict: bool = False) -> Column:
+# A message that Spark's reader is sure to read right: one flat object of the nine
+# keys with plain strings and numbers.  Nearly all messages match.
+_GAP = r"[ \t\r\n]*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]{0,15}+)(?:\.[0-9]{1,17}+)?+"
+_FIELD = "(?:" + "|".join((
+    rf'"(?:name|orig|dest|link)"{_GAP}:{_GAP}(?:"[^"\\\x00-\x1f]*+"|{_NUMBER}|null)',
+    rf'"(?:t|x|s|v)"{_GAP}:{_GAP}(?:{_NUMBER}|NaN|-?Infinity|null)',
+    rf'"dn"{_GAP}:{_GAP}(?:-?(?:0|[1-9][0-9]{{0,8}}+)|null)')) + ")"
+_PLAIN = rf"\A{_GAP}\{{{_GAP}{_FIELD}(?:{_GAP},{_GAP}{_FIELD}){{0,8}}+{_GAP}\}}{_GAP}\z"
+
+# Any other message is read as it stands, so that each field's own type can be checked.
+_AS_SENT = T.StructType([
+    T.StructField("messages", T.ArrayType(T.StructType([
+        T.StructField(f, T.VariantType()) for f in POSITION_FIELDS]))),
+    T.StructField("end", T.LongType())])
+_WHOLE_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _checked(text: Column) -> Column:
+    """Struct of ``object`` (the text is one whole JSON object), ``wrong`` (a
+    field has a value of the wrong type) and ``position`` (the nine fields)."""
+
+    def read(sent: Column) -> Column:
+        whole = (F.size(sent["messages"]) == 1) & (sent["end"] == F.xxhash64(text))
+        message = F.when(whole, F.get(sent["messages"], F.lit(0)))
+        fields, wrong = [], F.lit(False)
+        for field in POSITION_SCHEMA.fields:
+            value = message[field.name]
+            kind = F.schema_of_variant(value)
+            fits = kind.isin(*_WHOLE_TYPES)
+            if not isinstance(field.dataType, T.IntegerType):
+                fits = fits | kind.isin("FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+            if isinstance(field.dataType, T.StringType):
+                fits = fits | (kind == "STRING")
+            read_as = F.when(fits, F.try_variant_get(value, "$", field.dataType.simpleString()))
+            fields.append(read_as.alias(field.name))
+            wrong = wrong | (kind.isNotNull() & (kind != "VOID") & read_as.isNull())
+        return F.struct(message.isNotNull().alias("object"), wrong.alias("wrong"),
+                        F.struct(*fields).alias("position"))
+
+    # The parser ignores what follows a whole value, so the text is put inside
+    # one, with its hash behind it.  The outer array hands the one parse to all the checks.
+    wrapped = F.concat(F.lit('{"messages":['), text, F.lit('],"end":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    sent = F.from_json(wrapped, _AS_SENT, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(sent), read), F.lit(0))
+
+
+def decode_value(value: str | Column = "value", strict: bool = True) -> Column:
     """Struct of the nine position fields decoded from a message value.
 
     The struct itself is null for a null or empty value; in every other case
     it is a struct whose fields are null where decoding failed.
 
-    Spark's JSON reader is lenient in two ways: a quoted "NaN" or "Infinity"
-    reads as a number, and an object, array or boolean in a text field reads
-    as its JSON text.  ``strict=True`` nulls such fields too, by checking each
-    field's JSON type through a second, VARIANT parse of the payload; a
-    payload with NaN tokens is not valid strict JSON and keeps the lenient
-    result.  Strict decoding parses every message twice.
+    Spark's JSON reader is lenient: a quoted "NaN" or "Infinity" reads as a
+    number, an object, array or boolean in a text field as its JSON text, and
+    whatever follows the object is ignored.  Messages that are not plainly
+    clean are therefore read field by field with their types checked;
+    ``strict=False`` leaves that out.
     """
-    decoded = F.from_json(_text(value), POSITION_SCHEMA, _DECODE_OPTIONS)
+    text = _text(value)
+    decoded = F.from_json(text, POSITION_SCHEMA, _DECODE_OPTIONS)
     if not strict:
         return decoded
-    parsed = F.try_parse_json(_text(value))
-    fields = []
-    for name in POSITION_FIELDS:
-        kind = _value_type(parsed, name)
-        ok = kind.isNull() | kind.rlike(_FIELD_TYPES[name]) | (kind == F.lit("VOID"))
-        fields.append(F.when(ok, decoded.getField(name)).alias(name))
-    return F.when(decoded.isNotNull(), F.struct(*fields))
+    return F.when(text.rlike(_PLAIN), decoded).when(F.length(text) > 0, _checked(text)["position"])
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (),
                     fields: tuple[str, ...] = POSITION_FIELDS,
-                    strict: bool = False) -> DataFrame:
+                    strict: bool = True) -> DataFrame:
     """Decode ``value`` into position columns, keeping ``keep`` message columns.
 
     Pass a subset of ``fields`` when only a few are needed; the parse still
@@ -99,34 +123,31 @@ def encode_positions(positions: DataFrame) -> Column:
     return F.encode(bare, "UTF-8")
 
 
-def is_bad_message(value: str | Column = "value", strict: bool = False) -> Column:
+def is_bad_message(value: str | Column = "value", strict: bool = True) -> Column:
     """True when a message cannot be decoded cleanly.
 
     Bad means: a null or empty value, text that is not one whole JSON object,
     or one of the nine keys holding a value of the wrong type (``dn`` must be
     an integer; ``t``, ``x``, ``s``, ``v`` numbers, NaN allowed).  Missing
     and extra keys are fine, and JSON null is allowed for any field.
-    ``strict=True`` also flags the values Spark's reader accepts leniently
-    (see :func:`decode_value`).
+    ``strict=False`` lets pass what Spark's reader accepts leniently (see
+    :func:`decode_value`).
     """
+    if strict:
+        text = _text(value)
+        checked = _checked(text)
+        return F.when(text.rlike(_PLAIN), F.lit(False)).otherwise(
+            F.coalesce(~checked["object"] | checked["wrong"], F.lit(True)))
     value = F.col(value) if isinstance(value, str) else value
     checked = F.from_json(
         _text(value), _CHECK_SCHEMA, {**_DECODE_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}
     )
-    bad = (
+    return (
         value.isNull()
         | (F.length(value) == 0)
         | checked.isNull()
         | checked.getField(_CORRUPT).isNotNull()
     )
-    if not strict:
-        return bad
-    parsed = F.try_parse_json(_text(value))
-    for name in POSITION_FIELDS:
-        kind = _value_type(parsed, name)
-        wrong = ~(kind.rlike(_FIELD_TYPES[name]) | (kind == F.lit("VOID")))
-        bad = bad | F.coalesce(wrong, F.lit(False))
-    return bad
 
 
 def payload_keys(value: str | Column = "value") -> Column:
