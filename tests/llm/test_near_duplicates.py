@@ -119,6 +119,18 @@ def test_leaked_items(spark):
     assert find_contamination(docs.limit(0), benchmark).count() == 0
 
 
+def test_edited_items_with_distant_fingerprints(spark):
+    # Made-up items; one changed word moves each one's fingerprint by 16 to 19 bits.
+    def text(k, changed=None):
+        return " ".join("new" if i == changed else f"w{k}n{i}" for i in range(50))
+
+    items = (441, 603, 2006, 3629)
+    docs = spark.createDataFrame([(k, text(k, 25)) for k in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, text(k)) for k in items], "item_id long, text string")
+    found = find_contamination(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in items]
+
+
 def test_links_of_similar_vectors(spark, monkeypatch):
     # Made-up clusters, one of them larger than a list and than a block.
     monkeypatch.setattr(vectors, "BLOCK", 16)
