@@ -24,9 +24,9 @@ from linkflow.llm.corpus import durable, read_corpus, text_of
 from linkflow.llm.grams import alphabet, mix, text_bytes, words_of
 
 #: Suffixes that a group's subtree is built from, about.
-BUDGET = 2_000_000
+BUDGET = 1_000_000
 #: Bytes of text that a task looks at together.
-PART = 1 << 24
+PART = 1 << 23
 
 #: White space between words, and what ends a piece: punctuation and line ends.
 SPACES, ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -87,8 +87,8 @@ class _Part:
         starts = self.starts[at]
         ends = np.minimum(gaps[np.searchsorted(gaps, starts)],
                           self.bounds[np.searchsorted(self.bounds, starts, "right")])
-        text = self.data.tobytes()
-        return [text[a:b].lower().decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        text = self.data[lo:self.bounds[-1]].tobytes()
+        return [text[a:b].lower().decode() for a, b in zip((starts - lo).tolist(), (ends - lo).tolist())]
 
 
 def _parts(batches: Iterator[pa.RecordBatch], depth: int, size: int) -> Iterator[_Part]:
@@ -156,10 +156,11 @@ def _sender(depth: int, size: int, split: np.ndarray, groups: int):
             _, at, counts = np.unique(whole, return_index=True, return_counts=True)
             group = (mix(part.prefixes(split)[0][at]) % np.uint64(groups)).astype(np.int64)
             known, shown, code = np.unique(part.words, return_index=True, return_inverse=True)
+            code = code.astype(np.uint32)
             order = np.lexsort((code[at], group))
             at, counts, group = at[order], counts[order].astype(np.uint32), group[order]
             # Number 0 stands for the end of a piece.
-            codes = np.stack([np.where(part.left[at] > k, code[np.minimum(at + k, len(code) - 1)] + 1, 0)
+            codes = np.stack([np.where(part.left[at] > k, code[np.minimum(at + k, len(code) - 1)] + np.uint32(1), np.uint32(0))
                               for k in range(depth)])
             names = np.array(part.spelled(shown), object)
             cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
@@ -167,7 +168,7 @@ def _sender(depth: int, size: int, split: np.ndarray, groups: int):
                 used = np.zeros(len(known) + 1, bool)
                 used[codes[:, a:b]] = used[0] = True
                 own = (np.cumsum(used) - 1).astype(np.uint32)[codes[:, a:b]]
-                heads = np.unique(codes[0, a:b]) - 1
+                heads = np.unique(codes[0, a:b]).astype(np.int64) - 1
                 yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in (
                     (int(group[a]), pa.int64()), (part.lang, pa.string()),
                     (np.append(np.uint64(0), known[used[1:]]).tobytes(), pa.binary()),
