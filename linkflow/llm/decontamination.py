@@ -3,9 +3,9 @@
 A document is read as overlapping word shingles.  Wherever one of them also
 stands in an item, the window that would hold the whole item at that place is
 taken: a window without a common shingle cannot be similar.  Each window gets a
-64-bit SimHash.  Items are indexed by the four 16-bit blocks of theirs, together
-with all block values up to four bits away; a fingerprint within nineteen bits
-differs in at most four bits in one of the blocks, so no such pair is missed.
+64-bit SimHash.  Items are indexed by five blocks of theirs, together with all
+block values up to three bits away; a fingerprint within nineteen bits differs
+in at most three bits in one of the blocks, so no such pair is missed.
 Fewer than one in a thousand passages of similarity 0.8 lie farther away.
 The weighted overlap of the shingle sets then decides.
 
@@ -23,7 +23,7 @@ from linkflow.llm.corpus import broadcast_if_small, durable, read_corpus, text_o
 #: Words per shingle.
 WORDS = 5
 #: Blocks of a fingerprint, and how far a block may differ for fingerprints within ``RADIUS``.
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 4
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 5, 13, 3
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 #: Item shingles that are broadcast at a time; a larger benchmark takes several passes.
 ANCHORS = 1_000_000
@@ -124,7 +124,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     contents = windows.select("window").distinct().withColumn("print", _fingerprint("window"))
     near = (
         contents.select("window", "print", F.posexplode(_blocks("print")).alias("block", "value"))
-        .join(index, ["block", "value"])
+        .join(index.hint("merge"), ["block", "value"])  # it has 1,890 rows an item
         .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select("window", "item_id", "item_print").distinct()
     )
