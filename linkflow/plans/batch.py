@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkflow.operators import (
     changelog,
     forecast,
+    jams,
     positions,
+    profiles,
     raw,
     reads,
     routing,
@@ -44,6 +46,11 @@ def compare_run_speeds(spark, data_dir):
     return stats.compare_runs(_t(spark, data_dir, "trajectories"), streamed)
 
 
+def traffic_jams(spark, data_dir, ratio: float = 0.5):
+    """Connected groups of links and windows slower than ``ratio`` of free flow."""
+    return jams.traffic_jams(_t(spark, data_dir, "trajectories"), _t(spark, data_dir, "road_links"), ratio)
+
+
 def timestep_snapshot(spark, data_dir, t: float = 100.0):
     """All trajectory rows at simulation time ``t``."""
     return positions.timestep_snapshot(_t(spark, data_dir, "trajectories"), t)
@@ -391,3 +398,10 @@ def validate_positions(spark, data_dir):
     return topic_checks.validate_positions(
         _t(spark, data_dir, "position_messages"), _t(spark, data_dir, "road_links")
     )
+
+
+def speed_profile_for_period(spark, data_dir, periods=((0, 900), (900, 1800), (1800, 2700), (2700, 3600), (0, 3600))):
+    """Speeds and percentiles per link for any periods, from stored summaries."""
+    summaries = f"{new_run_dir(spark, 'profiles')}/window_summaries"
+    profiles.add_batches(_t(spark, data_dir, "raw_positions"), summaries)
+    return profiles.speed_profile(profiles.stored_summaries(spark, summaries), periods)

@@ -12,12 +12,15 @@ TABLES = ("road_links", "trajectories", "position_messages", "raw_positions",
           "step_stats_log", "window_stats_log")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per stored table under ``folder``."""
+def duck(folder: str, parts: str = "") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per stored table under ``folder``.
+
+    ``parts`` names the files of tables that are folders.
+    """
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet{parts}")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
