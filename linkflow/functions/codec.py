@@ -35,29 +35,32 @@ def _text(value: str | Column) -> Column:
 # keys with plain strings and numbers.  Nearly all messages match.
 _GAP = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]{0,15}+)(?:\.[0-9]{1,17}+)?+"
+_WHOLE = r"-?(?:0|[1-9][0-9]{0,15}+)(?![0-9.eE])"
 _FIELD = "(?:" + "|".join((
-    rf'"(?:name|orig|dest|link)"{_GAP}:{_GAP}(?:"[^"\\\x00-\x1f]*+"|{_NUMBER}|null)',
+    rf'"(?:name|orig|dest|link)"{_GAP}:{_GAP}(?:"[^"\\\x00-\x1f]*+"|{_WHOLE}|null)',
     rf'"(?:t|x|s|v)"{_GAP}:{_GAP}(?:{_NUMBER}|NaN|-?Infinity|null)',
     rf'"dn"{_GAP}:{_GAP}(?:-?(?:0|[1-9][0-9]{{0,8}}+)|null)')) + ")"
 _PLAIN = rf"\A{_GAP}\{{{_GAP}{_FIELD}(?:{_GAP},{_GAP}{_FIELD}){{0,8}}+{_GAP}\}}{_GAP}\z"
 
-# Any other message is read as it stands, so that each field's own type can be checked.
-_AS_SENT = T.StructType([
-    T.StructField("messages", T.ArrayType(T.StructType([
-        T.StructField(f, T.VariantType()) for f in POSITION_FIELDS]))),
-    T.StructField("end", T.LongType())])
 _WHOLE_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _checked(text: Column) -> Column:
+def _checked(text: Column, names: tuple[str, ...] = POSITION_FIELDS) -> Column:
     """Struct of ``object`` (the text is one whole JSON object), ``wrong`` (a
-    field has a value of the wrong type) and ``position`` (the nine fields)."""
+    field has a value of the wrong type) and ``position`` (the fields ``names``).
+
+    The message is read as it stands, so that each field's own type can be checked.
+    """
+    as_sent = T.StructType([
+        T.StructField("messages", T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in names]))),
+        T.StructField("end", T.LongType())])
 
     def read(sent: Column) -> Column:
         whole = (F.size(sent["messages"]) == 1) & (sent["end"] == F.xxhash64(text))
         message = F.when(whole, F.get(sent["messages"], F.lit(0)))
         fields, wrong = [], F.lit(False)
-        for field in POSITION_SCHEMA.fields:
+        for name in names:
+            field = POSITION_SCHEMA[name]
             value = message[field.name]
             kind = F.schema_of_variant(value)
             fits = kind.isin(*_WHOLE_TYPES)
@@ -66,6 +69,10 @@ def _checked(text: Column) -> Column:
             if isinstance(field.dataType, T.StringType):
                 fits = fits | (kind == "STRING")
             read_as = F.when(fits, F.try_variant_get(value, "$", field.dataType.simpleString()))
+            if isinstance(field.dataType, T.StringType):
+                # A number gives its text as it was written.
+                written = F.regexp_extract(text, rf'"{name}"{_GAP}:{_GAP}(-?[0-9][0-9.eE+-]*+)', 1)
+                read_as = F.when(fits & (kind != "STRING") & (written != ""), written).otherwise(read_as)
             fields.append(read_as.alias(field.name))
             wrong = wrong | (kind.isNotNull() & (kind != "VOID") & read_as.isNull())
         return F.struct(message.isNotNull().alias("object"), wrong.alias("wrong"),
@@ -74,12 +81,13 @@ def _checked(text: Column) -> Column:
     # The parser ignores what follows a whole value, so the text is put inside
     # one, with its hash behind it.  The outer array hands the one parse to all the checks.
     wrapped = F.concat(F.lit('{"messages":['), text, F.lit('],"end":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    sent = F.from_json(wrapped, _AS_SENT, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    sent = F.from_json(wrapped, as_sent, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
     return F.get(F.transform(F.array(sent), read), F.lit(0))
 
 
-def decode_value(value: str | Column = "value", strict: bool = True) -> Column:
-    """Struct of the nine position fields decoded from a message value.
+def decode_value(value: str | Column = "value", strict: bool = True,
+                 fields: tuple[str, ...] = POSITION_FIELDS) -> Column:
+    """Struct of the position fields, or only of ``fields``, decoded from a message value.
 
     The struct itself is null for a null or empty value; in every other case
     it is a struct whose fields are null where decoding failed.
@@ -91,10 +99,10 @@ def decode_value(value: str | Column = "value", strict: bool = True) -> Column:
     ``strict=False`` leaves that out.
     """
     text = _text(value)
-    decoded = F.from_json(text, POSITION_SCHEMA, _DECODE_OPTIONS)
+    decoded = F.from_json(text, T.StructType([POSITION_SCHEMA[f] for f in fields]), _DECODE_OPTIONS)
     if not strict:
         return decoded
-    return F.when(text.rlike(_PLAIN), decoded).when(F.length(text) > 0, _checked(text)["position"])
+    return F.when(text.rlike(_PLAIN), decoded).when(F.length(text) > 0, _checked(text, fields)["position"])
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (),
@@ -102,11 +110,10 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (),
                     strict: bool = True) -> DataFrame:
     """Decode ``value`` into position columns, keeping ``keep`` message columns.
 
-    Pass a subset of ``fields`` when only a few are needed; the parse still
-    reads the whole payload, but the plan carries only the chosen columns.
+    Pass a subset of ``fields`` when only a few are needed; no others are parsed.
     ``strict`` is passed to :func:`decode_value`.
     """
-    decoded = messages.select(*keep, decode_value("value", strict).alias("_pos"))
+    decoded = messages.select(*keep, decode_value("value", strict, fields).alias("_pos"))
     return decoded.select(*keep, *[F.col(f"_pos.{f}").alias(f) for f in fields])
 
 
@@ -157,10 +164,9 @@ def payload_keys(value: str | Column = "value") -> Column:
     a map of raw values, which accepts NaN numbers that a strict JSON reader
     would reject.
     """
-    as_map = F.from_json(
-        _text(value), T.MapType(T.StringType(), T.StringType()), _DECODE_OPTIONS
-    )
-    return F.array_distinct(F.map_keys(as_map))
+    text = _text(value)
+    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()), _DECODE_OPTIONS)
+    return F.when(text.rlike(_PLAIN) | _checked(text, ("t",))["object"], F.array_distinct(F.map_keys(as_map)))
 
 
 # Expected-result SQL (DuckDB dialect): the nine decoded fields of every row of a

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Width of the tumbling window, in simulation seconds.
 WINDOW_SECONDS = 30
 
-# Seconds from which a time has no bucket: beyond it doubles skip whole numbers.
-LARGEST_TIME = float(2**53)
+# Seconds from which a time has no bucket, because no bigint can hold it.
+LARGEST_TIME = float(2**63)
 
 
 def _col(c: str | Column) -> Column:
@@ -39,11 +39,11 @@ def time_bucket(t: str | Column = "t", width: int = WINDOW_SECONDS) -> Column:
     """Start of the half-open ``[start, start + width)`` bucket holding ``t``.
 
     Buckets are aligned to zero, so -1 falls in -width.  Null, NaN and
-    infinite times have no bucket and give null, and so do times too large for
-    a whole number of seconds.
+    infinite times have no bucket and give null, and so do times whose bucket no
+    bigint can hold.
     """
     t = _col(t)
-    return F.when(F.abs(t) < LARGEST_TIME, (F.floor(t / width) * width).cast("bigint"))
+    return F.when(F.abs(t) < LARGEST_TIME, (F.floor(t / width).cast("double") * width).try_cast("bigint"))
 
 
 def speed_measures(v: str | Column = "v", prefix: str = "") -> list[Column]:

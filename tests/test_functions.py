@@ -167,3 +167,25 @@ def test_strict_decoding_changes_nothing_on_clean_payloads(spark, sf0001):
 def test_a_huge_time_has_no_bucket(spark):
     df = spark.createDataFrame([(1e20,), (-1e300,), (61.0,), (-1.0,), (float("nan"),)], "t double")
     assert [r[0] for r in df.select(time_bucket("t")).collect()] == [None, None, 60, -30, None]
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    # Made-up payloads.
+    sent = ['{"name": 5.10, "link": 1e3}', '{"name": 7, "link": -0.50, "t": 5.10}', '{"note": "\\"name\\": 1", "name": 2.0}']
+    rows = decode_messages(spark.createDataFrame([(s.encode(),) for s in sent], "value binary")).collect()
+    assert [(r.name, r.link, r.t) for r in rows] == [("5.10", "1e3", None), ("7", "-0.50", 5.1), ("2.0", None, None)]
+    few = decode_messages(spark.createDataFrame([(s.encode(),) for s in sent], "value binary"), fields=("link", "t"))
+    assert [tuple(r) for r in few.collect()] == [("1e3", None), ("-0.50", 5.1), (None, None)]
+
+
+def test_only_whole_objects_have_keys(spark):
+    # Made-up payloads.
+    sent = ['{"t": 5, "run": 1}', '{"t":5} garbage', '{"t":5}{"t":6}', "{'t': 5}", "[1]", "", '{"T": NaN}']
+    keys = spark.createDataFrame([(s.encode(),) for s in sent], "value binary").select(payload_keys("value").alias("k"))
+    assert [r.k for r in keys.collect()] == [["t", "run"], None, None, None, None, None, ["T"]]
+
+
+def test_large_times_have_a_bucket_while_a_bigint_holds_it(spark):
+    times = [2.0**53, -(2.0**60), 2.0**63, -(2.0**63), float("inf"), float("nan"), 59.9]
+    found = [r.b for r in spark.createDataFrame([(t,) for t in times], "t double").select(time_bucket("t").alias("b")).collect()]
+    assert found == [int(2.0**53 // 30 * 30), int(-(2.0**60) // 30 * 30), None, None, None, None, 30]
