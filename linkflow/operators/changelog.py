@@ -52,6 +52,19 @@ def dedupe_changelog(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def compact_changelog(log: DataFrame, keep: int = 300, keys=STEP_KEYS) -> DataFrame:
+    """The changelog without copies and without superseded rows of old batches.
+
+    The last ``keep`` batch ids keep every distinct row.  Of the rows before, each
+    key keeps its latest, so the view as of any batch from there on stays the
+    same, and compacting again changes nothing.
+    """
+    newest = log.agg(F.max("batch_id")).first()[0]
+    old = F.col("batch_id") <= F.lit((newest or 0) - keep)
+    latest = latest_view(log.where(old), keys).withColumnRenamed("last_batch", "batch_id")
+    return latest.unionByName(log.where(~old).distinct()).select(*log.columns)
+
+
 def revised_keys(log: DataFrame, keys=STEP_KEYS) -> DataFrame:
     """Keys with two or more distinct revisions (batch ids), and how often.
 
@@ -227,3 +240,14 @@ SELECT t, link, batch_id, prev_batch, vcount, prev_vcount,
        CASE WHEN cb THEN 'vcount' WHEN mb THEN 'min_speed' ELSE 'max_speed' END AS reason
 FROM pairs WHERE cb OR mb OR xb
 """
+
+COMPACT_STEP_CHANGELOG_SQL = """
+WITH cut AS (SELECT DISTINCT *, (SELECT max(batch_id) FROM step_stats_log) - 300 AS r FROM step_stats_log)
+SELECT t, link, vcount, vspeed, min_speed, max_speed, batch_id FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY t, link, batch_id > r
+    ORDER BY batch_id DESC, vcount DESC, vspeed DESC NULLS LAST,
+             min_speed DESC NULLS LAST, max_speed DESC NULLS LAST) AS place
+  FROM cut)
+WHERE batch_id > r OR place = 1
+"""

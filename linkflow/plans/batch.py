@@ -24,9 +24,9 @@ from linkflow.operators import (
     traffic,
     trips,
 )
-from linkflow.schema import RAW_SCHEMA, STEP_STATS_SCHEMA, WINDOW_STATS_SCHEMA
+from linkflow.schema import RAW_SCHEMA, STEP_LOG_SCHEMA, STEP_STATS_SCHEMA, WINDOW_STATS_SCHEMA
 from linkflow.session import new_run_dir
-from linkflow.sources.tables import read_table, replace_table
+from linkflow.sources.tables import for_link_lookups, read_table, replace_table, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -405,3 +405,10 @@ def speed_profile_for_period(spark, data_dir, periods=((0, 900), (900, 1800), (1
     summaries = f"{new_run_dir(spark, 'profiles')}/window_summaries"
     profiles.add_batches(_t(spark, data_dir, "raw_positions"), summaries)
     return profiles.speed_profile(profiles.stored_summaries(spark, summaries), periods)
+
+
+def compact_step_changelog(spark, data_dir, keep: int = 300):
+    """The timestep changelog, compacted and laid out for link lookups."""
+    path = table_path(new_run_dir(spark, "compact"), "step_stats_log")
+    replace_table(for_link_lookups(changelog.compact_changelog(_t(spark, data_dir, "step_stats_log"), keep)), path)
+    return spark.read.schema(STEP_LOG_SCHEMA).parquet(path)

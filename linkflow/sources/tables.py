@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def for_link_lookups(rows: DataFrame, files: int | None = None) -> DataFrame:
+    """``rows`` sorted by link and time over all files, so that a lookup of one link skips most others.
+
+    Parquet keeps the least and greatest link of each file and row group; a busy
+    link spreads over several files by time.  Spark chooses the number of files
+    by size unless ``files`` is given.
+    """
+    spread = rows.repartitionByRange(files, "link", "t") if files else rows.repartitionByRange("link", "t")
+    return spread.sortWithinPartitions("link", "t")
+
+
 def replace_table(rows: DataFrame, path: str) -> str | None:
     """Store ``rows`` as the table at ``path``, in place of the one that is there.
 

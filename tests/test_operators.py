@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkflow.operators import changelog, forecast, positions, routing, topic_checks, traffic
 from linkflow.plans import batch
 from linkflow.schema import POSITION_FIELDS, STEP_LOG_SCHEMA
-from linkflow.sources.tables import read_table
+from linkflow.sources.tables import for_link_lookups, read_table
 
 
 def _moving_rows(spark, folder):
@@ -259,3 +259,22 @@ def test_violations_do_not_depend_on_the_block_of_batches(spark):
     log = spark.createDataFrame(rows, STEP_LOG_SCHEMA)
     found = [sorted(map(str, changelog_violations(log, block=b).collect())) for b in (1, 10, 1 << 16)]
     assert found[0] == found[1] == found[2] and len(found[0]) == 12
+
+
+def test_compacting_keeps_every_later_view(spark, sf0001):
+    log = read_table(spark, sf0001, "step_stats_log")
+    newest = log.agg({"batch_id": "max"}).first()[0]
+    compact = changelog.compact_changelog(log, 20).checkpoint()
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert compact.count() < log.count()
+    for batch_id in (newest - 20, newest - 7, newest):
+        assert rows(changelog.as_of_batch(compact, batch_id)) == rows(changelog.as_of_batch(log, batch_id))
+    assert rows(changelog.compact_changelog(compact, 20)) == rows(compact)
+
+
+def test_link_lookups_skip_other_links_files(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "step_stats_log")
+    for_link_lookups(log, 8).write.parquet(str(tmp_path / "sorted"))
+    stored = spark.read.parquet(str(tmp_path / "sorted")).select("link", "_metadata.file_path")
+    files = stored.where("link = 'C4C5'").distinct().count()
+    assert files <= 2 < stored.select("file_path").distinct().count()

@@ -24,6 +24,7 @@ CASES = [
     ("dedupe_changelog_rows", changelog.DEDUPE_CHANGELOG_ROWS_SQL, False),
     ("revised_keys", changelog.REVISED_KEYS_SQL, False),
     ("changelog_violations", changelog.CHANGELOG_VIOLATIONS_SQL, False),
+    ("compact_step_changelog", changelog.COMPACT_STEP_CHANGELOG_SQL, False),
     ("repeated_raw_batches", raw.REPEATED_RAW_BATCHES_SQL, False),
     ("reconcile_stats_with_raw", raw.RECONCILE_STATS_WITH_RAW_SQL, False),
     ("stats_page", reads.STATS_PAGE_SQL, True),
