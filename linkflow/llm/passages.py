@@ -218,7 +218,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 13, id_col: str = "do
     stay whole.  Rows with equal ids never remove each other's words.  Null ids
     come after all others (ids must be below 2^63 - 1).  An empty table gives no
     rows; other columns of ``docs`` are ignored.  Windows are compared by 64-bit
-    hashes within their group.
+    hashes, so among ten trillion of them about one in a million is taken for another.
     """
     spark = docs.sparkSession
     lengths = window_lengths(words)
