@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkflow.llm import chat, likelihood, pieces, toxicity
@@ -130,25 +131,81 @@ def test_attention_adds_up_and_learns_order():
     model = likelihood.train_attention(texts, 300)
     ids = np.arange(100) % 7
     assert model.log10_probability([ids])[0] > -20 > model.log10_probability([ids[::-1].copy()])[0]
-    every = [np.array([3, 4, k]) for k in range(300)] + [np.array([3, 4])]
-    start, end = 301, 300
-    windows, targets, _ = likelihood._windows(every[-1:], end, start)
-    logits = model.forward(model.context[windows])[2][2]
-    share = np.exp(logits) / np.exp(logits).sum()
-    total = sum(share[model.output[k]] * math.exp(model.inside[k]) for k in range(301))
-    assert math.isclose(total, 1, rel_tol=1e-4)
+    # After 3 and 4, all tokens and the end together have probability 1.
+    windows = likelihood.windows_of([np.array([3, 4])], model.place)
+    hidden = np.repeat(model.forward(windows)[-1][0, 2:3], 301, axis=0)
+    chances = model.predict(hidden, model.place[:301])[0] + model.inside[:301]
+    assert math.isclose(np.exp(chances).sum(), 1, rel_tol=1e-4)
+
+
+def test_attention_equals_plain_loops():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 50, n) for n in (0, 1, 15, 16, 17, 40)]
+    model = likelihood.train_attention(texts, 50)
+    w, width, block = model.weights, likelihood.WIDTH, likelihood.BLOCK
+    token = w["token"].astype(float).reshape(-1, 4, width)
+    expected = []
+    for ids in texts:
+        read = [51] * (block + 1) + list(ids)
+        total = 0.0
+        for k, target in enumerate([*ids, 50]):
+            now = k + block
+            window = range(now // block * block - block, now + 1)
+            query, own = token[model.place[read[now]], :2]
+            force = [math.exp(query @ token[model.place[read[j]], 2] + w["distance"][now - j]) for j in window]
+            seen = sum(f * token[model.place[read[j]], 3] for f, j in zip(force, window)) / sum(force)
+            hidden = np.tanh(own + seen)
+            kind, slot = divmod(int(model.place[target]), likelihood.SLOTS)
+            for out, bias, chosen in ((w["class"], w["class_bias"], kind), (w["slot"][kind], w["slot_bias"][kind], slot)):
+                logits = hidden @ out + bias
+                total += logits[chosen] - math.log(np.exp(logits).sum())
+            total += model.inside[target]
+        expected.append(total / math.log(10))
+    assert np.allclose(model.log10_probability(texts), expected, rtol=1e-3, atol=1e-3)
+
+
+def test_slopes_equal_differences():
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 20, n) for n in (5, 40)]
+    model = likelihood.new_model(np.ones(21))
+    windows = likelihood.windows_of(texts, model.place)
+    slopes = likelihood._slopes(model, windows)
+
+    def loss() -> float:
+        return -model.log10_probability(texts).sum() * math.log(10) / (sum(map(len, texts)) + len(texts))
+
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        weights, was = model.weights[name], model.weights[name][at]
+        weights[at] = was + 0.05
+        more = loss()
+        weights[at] = was - 0.05
+        less = loss()
+        weights[at] = was
+        assert math.isclose((more - less) / 0.1, slope[at], rel_tol=0.05, abs_tol=1e-4), name
+
+
+def test_words_are_encoded_as_in_running_text():
+    ranks = likelihood.load_ranks()
+    encoder = likelihood.Encoder(ranks)
+    texts = ["The cat's hat, the cat's 12 hats.\nÜber  all\t", "", " ", None, "cat", "x" * 3000, "a\u00a0b \u3000 c\u00a0\nd"]
+    ids, first = encoder.encode(pa.array(texts))
+    found = [encoder.encoding.decode(ids[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
+    assert found == [" The cat's hat, the cat's 12 hats.\nÜber all", "", "", "", " cat", " " + "x" * 3000,
+                     " a\u00a0b \u3000 c\u00a0\nd"]
 
 
 def test_every_training_text_counts(spark, monkeypatch):
     # Made-up texts of one letter each; only one of them gives the weights their start.
-    monkeypatch.setattr(likelihood, "START_TEXTS", 1, raising=False)
-    monkeypatch.setattr(likelihood, "TRAINING_TEXTS", 1, raising=False)
+    monkeypatch.setattr(likelihood, "START_TEXTS", 1)
     monkeypatch.setattr(likelihood, "STEPS", 1)
-    monkeypatch.setattr(likelihood, "OUTPUTS", 4)
-    texts = [(letter * (100 * k),) for k, letter in enumerate("abcdefgh", 1)]
+    monkeypatch.setattr(likelihood, "CLASSES", 1)
+    monkeypatch.setattr(likelihood, "SLOTS", 5)
+    rows = [(k, letter * (100 * k)) for k, letter in enumerate("abcdefgh", 1)]
     ranks = {bytes([k]): k for k in range(256)}
-    model = likelihood.fit_language_model(spark.createDataFrame(texts, "text string").repartition(3), ranks)
-    assert {chr(k) for k in np.flatnonzero(model.output < 3)} == set("fgh")
+    texts = spark.createDataFrame(rows, "text_key long, text string").repartition(3)
+    model = likelihood.fit_language_model(likelihood.encode_texts(texts, ranks), 256)
+    assert {chr(k) for k in np.flatnonzero(model.place < 3)} == set("fgh")
     assert model.inside[ord("e")] > model.inside[ord("a")] > model.inside[ord("z")] + 3
     assert all(np.isfinite(w).all() for w in model.weights.values())
 
