@@ -1,17 +1,24 @@
 """Main text of web pages by two passes over their text blocks.
 
-A page is split into blocks at its block-level tags.  The first pass decides
-the clear cases: blocks inside menus, footers, adverts and the like are
-boilerplate, link-heavy blocks are boilerplate, long blocks rich in stop words
-are main text.  The second pass gives every block left open the label of its
+A page is split into blocks at its block-level tags, and those inside menus,
+footers, adverts and the like go.  The first pass decides the clear cases among
+the others: long blocks rich in stop words are main text, lists of links are
+boilerplate.  The second pass gives every block left open the label of its
 nearest decided neighbours, so a one-word paragraph between two long ones
-stays and a short notice between two menus goes.
+stays and the short title of a list of links goes with the list.
+
+An element marked as article is one more sign: blocks in it need more evidence
+to count as boilerplate, and text outside it stays only if the element holds
+nothing that reads like main text.
+
+The time taken grows in proportion to the page, also where tags never close.
 """
 
 from __future__ import annotations
 
 import html as html_lib
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -64,15 +71,20 @@ COMMENT_NAMES = frozenset("comment commentlist comments disqus replies".split())
 CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"<]*\"|'[^'<]*'|[^'\">])*+>|[^>]*>)",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:\"[^\"<]*\"|'[^'<]*'|[^'\"<>])*+>|[^>]*(?:>|\Z))",
     re.S,
 )
+#: A character reference far beyond the last character.
+HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=>/])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 MAIN, CONTENT, OPEN, BOILERPLATE, COMMENTS = "main", "content", "open", "boilerplate", "comments"
 
+#: Characters from which a block is long, and share of stop words from which it reads like prose.
+LONG_BLOCK, PROSE = 80, 0.2
+
 
 @dataclass
 class Block:
@@ -104,6 +116,8 @@ def _role(tag: str, attributes: str, parent: str) -> str:
 def split_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, with the role of each."""
     stack: list[tuple[str, str]] = [("", OPEN)]
+    unclosed: Counter[str] = Counter()
+    endless: set[str] = set()
     blocks = [Block(OPEN)]
     position, in_link, breaks = 0, 0, 0
 
@@ -123,10 +137,14 @@ def split_blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if tag in OPAQUE:
-            if not closing and not attributes.endswith("/>"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, position)
-                position = end.end() if end else (
-                    len(page) if tag in ("script", "style", "textarea") else position)
+            if not closing and not attributes.endswith("/>") and tag not in endless:
+                end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, position)
+                if end:
+                    position = end.end()
+                elif tag in ("script", "style", "textarea"):
+                    position = len(page)
+                else:
+                    endless.add(tag)
             continue
         if tag == "a":
             in_link = 0 if closing else 1
@@ -134,12 +152,14 @@ def split_blocks(page: str) -> list[Block]:
             breaks += 1
             blocks[-1].parts.append(" ")
         if tag in CONTAINERS:
-            if closing:
-                depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
-            else:
+            if not closing:
                 stack.append((tag, _role(tag, attributes, stack[-1][1])))
+                unclosed[tag] += 1
+            elif unclosed[tag]:
+                last = ""
+                while last != tag:
+                    last = stack.pop()[0]
+                    unclosed[last] -= 1
         if tag in BLOCK_TAGS or breaks > 1 or stack[-1][1] != blocks[-1].role:
             breaks = 0
             own = stack[-1][1]
@@ -149,41 +169,36 @@ def split_blocks(page: str) -> list[Block]:
     add(page[position:])
 
     for block in blocks:
-        block.text = " ".join(html_lib.unescape("".join(block.parts)).split())
+        raw = HUGE_REFERENCE.sub("\ufffd", "".join(block.parts))
+        block.text = " ".join(html_lib.unescape(raw).split())
     return [block for block in blocks if block.text]
 
 
-def _first_pass(block: Block, main: str | None) -> bool | None:
-    """True for main text, False for boilerplate, None if neither is clear.
-
-    ``main`` is the role of the page's main text, None if nothing marks it.
-    """
-    if block.role in (BOILERPLATE, COMMENTS) or (main and block.role != main):
-        return False
-    link_density = block.linked / len(block.text)
-    if main:
-        return True if link_density < 0.5 else None
-    if link_density > 0.3:
-        return False
+def classify(block: Block) -> bool | None:
+    """True for main text, False for boilerplate, None if its own text decides neither."""
+    marked, long = block.role != OPEN, len(block.text) >= LONG_BLOCK
     words = block.text.lower().split()
     stop_density = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if len(block.text) < 80:
+    link_density = block.linked / len(block.text)
+    if link_density > 0.3 and not marked:
+        return False
+    if not long:
         return None
-    if stop_density >= 0.2:
+    if stop_density >= PROSE:
         return True
-    return None if stop_density >= 0.1 else False
+    if link_density > 0.5:
+        return False
+    return None if marked or stop_density >= PROSE / 2 else False
 
 
-def main_text(page: str | None) -> str:
-    """The main text of one page, one line per block; empty if it has none."""
-    blocks = split_blocks(page or "")
-    roles = {b.role for b in blocks}
-    main = MAIN if MAIN in roles else CONTENT if CONTENT in roles else None
-    first = [_first_pass(b, main) for b in blocks]
-    if not any(label is not None for label in first):
-        return "\n".join(b.text for b in blocks)
-
-    # Distance to, and label of, the nearest decided block on either side.
+def inherit(labels: list[bool | None]) -> list[bool]:
+    """Give open labels that of the nearest decided one; of two as near, main text wins.
+
+    Without any decided label, all are main text.
+    """
+    if all(label is None for label in labels):
+        return [True] * len(labels)
+
     def nearest(labels: list[bool | None]) -> list[tuple[float, bool]]:
         out, distance, label = [], float("inf"), False
         for own in labels:
@@ -191,10 +206,25 @@ def main_text(page: str | None) -> str:
             out.append((distance, label))
         return out
 
-    before, after = nearest(first), nearest(first[::-1])[::-1]
-    keep = [a[1] if a[0] < b[0] else b[1] if b[0] < a[0] else a[1] or b[1]
-            for a, b in zip(before, after)]
-    return "\n".join(b.text for b, kept in zip(blocks, keep) if kept)
+    before, after = nearest(labels), nearest(labels[::-1])[::-1]
+    return [a[1] if a[0] < b[0] else b[1] if b[0] < a[0] else a[1] or b[1] for a, b in zip(before, after)]
+
+
+def main_text(page: str | None) -> str:
+    """The main text of one page, one line per block; empty if it has none."""
+    regions: dict[str, list[tuple[Block, bool | None]]] = {MAIN: [], CONTENT: [], OPEN: []}
+    for block in split_blocks(page or ""):
+        if block.role in regions:
+            regions[block.role].append((block, classify(block)))
+    filled = [region for region in regions.values() if region]
+    if not filled:
+        return ""
+    chosen = next((region for region in filled if any(label for _, label in region)), filled[0])
+    labels = [label for _, label in chosen]
+    if chosen is not regions[OPEN] and not any(labels):
+        # Only the mark speaks for this text, so it covers all but the lists of links.
+        labels = [label is None for label in labels]
+    return "\n".join(block.text for (block, _), kept in zip(chosen, inherit(labels)) if kept)
 
 
 @pandas_udf(StringType())

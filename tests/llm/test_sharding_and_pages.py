@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import time
 import zlib
 
-from linkflow.llm.html_text import extract_main_text, main_text
+import pytest
+
+from linkflow.llm.html_text import extract_main_text, inherit, main_text
 from linkflow.llm.sharding import balanced_shards
 
 
@@ -57,6 +61,42 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(page) == "\n".join([LONG.strip(), "So it was.", LONG.strip()])
 
 
+def test_density_decides_inside_an_article():
+    links = "".join(f'<a href="/{k}">Harbour {k}</a> ' for k in range(20))
+    table = "north | south | east | west | " * 5
+    page = f"""<article><h1>Sea</h1><p>{LONG}</p><p>{table}</p><p>{LONG}</p><p>Then he left.</p>
+      <p>{LONG}<a href="/x">{LONG * 2}</a></p><p>{LONG}</p><p>Ports</p><div>{links}</div><p>All ports</p></article>"""
+    kept = main_text(page).split("\n")
+    assert kept == ["Sea", LONG.strip(), table.strip(), LONG.strip(), "Then he left.", (LONG * 3).strip(),
+                    LONG.strip(), "Ports"]
+
+
+def test_an_article_without_prose_gives_way_to_prose_outside():
+    assert main_text(f"<article><h2>Teaser</h2></article><div>{LONG}</div>") == LONG.strip()
+    assert main_text("<article><h2>Teaser</h2></article><div>Short.</div>") == "Teaser"
+
+
+def test_open_labels_against_a_search_of_all_blocks():
+    rng = random.Random(5)
+    for _ in range(300):
+        labels = rng.choices([True, False, None], [1, 1, 3], k=rng.randint(1, 12))
+        decided = [k for k, label in enumerate(labels) if label is not None]
+        expected = []
+        for k in range(len(labels)):
+            least = min((abs(k - other) for other in decided), default=None)
+            expected.append(not decided or any(labels[other] for other in decided if abs(k - other) == least))
+        assert inherit(labels) == expected
+
+
+@pytest.mark.parametrize("page", [
+    "<a " * 350_000, "<div>" * 100_000 + "</span>" * 70_000, "<svg>" * 200_000, "<p '>'" * 170_000,
+    "<!x " * 260_000, '<div class="' * 87_000, "<p>&#" + "1" * 1_000_000])
+def test_long_malformed_pages_take_little_time(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame(
         [(1, None, "old"), (2, "", "old"), (None, "plain words", "old"), (4, "<p>open <b>tag &lt;", "old"),
