@@ -24,9 +24,9 @@ from linkflow.sources.topic import read_topic_stream
 from linkflow.streaming import consumer as C
 from linkflow.streaming.replay import (
     SLICE_SCHEMA,
+    feed_slices,
     publish_positions,
     publish_topic_log,
-    release_slices,
     replay_stream,
     stage_timestep_slices,
 )
@@ -34,7 +34,7 @@ from linkflow.streaming.replay import (
 # Publish-time slices the topic log is replayed in; one micro-batch each.
 REPLAY_SLICES = 4
 
-# Micro-batches a timestep replay is delivered in.
+# Groups of timesteps a replay is released in.
 REPLAY_BATCHES = 12
 
 
@@ -224,23 +224,23 @@ def publish_moving_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_timestep_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay moving rows one timestep slice at a time, oldest first.
 
-    Slices are staged in one write and released in time order.  The stream
-    reads them oldest first, a run of consecutive slices per micro-batch
-    (``REPLAY_BATCHES`` batches in all; pass ``slices_per_batch=1`` to
-    :func:`replay_stream` for one timestep per batch), so no batch ever
-    holds a slice older than one already delivered.  Returns the rows the
+    Slices are staged in one write.  A running stream gets them in time order,
+    and the next ones only after it has finished those before, in about
+    ``REPLAY_BATCHES`` groups of consecutive timesteps (:func:`feed_slices`
+    releases single timesteps unless told otherwise).  Returns the rows the
     stream delivered, with their slice.
     """
     run = new_run_dir(spark, "replay")
     staging, released, out = f"{run}/staging", f"{run}/released", f"{run}/delivered"
     count = stage_timestep_slices(read_table(spark, data_dir, "trajectories"), staging)
-    release_slices(spark, staging, released, count)
-    per_batch = max(1, -(-count // REPLAY_BATCHES))
-    q = (replay_stream(spark, released, per_batch).writeStream.format("parquet").outputMode("append")
+    q = (replay_stream(spark, released).writeStream.format("parquet").outputMode("append")
          .option("path", out)
-         .option("checkpointLocation", f"{run}/_checkpoints/replay")
-         .trigger(availableNow=True).start())
-    C.await_all(spark, [q])
+         .option("checkpointLocation", f"{run}/_checkpoints/replay").start())
+    try:
+        q.processAllAvailable()
+        feed_slices(spark, q, staging, released, count, max(1, -(-count // REPLAY_BATCHES)))
+    finally:
+        q.stop()
     return spark.read.schema(SLICE_SCHEMA).parquet(out)
 
 

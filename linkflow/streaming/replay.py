@@ -5,8 +5,8 @@
 * :func:`publish_topic_log` replays an archived topic log into a message
   folder in publish-time slices, each slice committed after the previous
   one, so a folder-watching consumer sees the log arrive in order.
-* :func:`stage_timestep_slices` and :func:`release_slices` turn moving rows
-  into a replay with one slice per timestep, released oldest first.
+* :func:`stage_timestep_slices` and :func:`feed_slices` turn moving rows into a
+  replay with one slice per timestep, released oldest first as a query reads them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkflow.functions.codec import encode_positions
 from linkflow.operators.positions import moving_positions
@@ -66,12 +67,17 @@ def publish_positions(trajectories: DataFrame, *, folder: str | None = None,
         _move_in_order(trajectories.sparkSession, staging, folder, run)
 
 
-def _move_in_order(spark: SparkSession, staging: str, folder: str, run: str) -> None:
-    """Move the part files of ``staging`` into ``folder`` by part number, stamped in that order."""
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path
+def _make_folder(spark: SparkSession, folder: str) -> tuple:
+    """The file system of ``folder``, which is made if it is missing, and the class of its paths."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = place(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(place(folder))
+    return files, place
+
+
+def _move_in_order(spark: SparkSession, staging: str, folder: str, run: str) -> None:
+    """Move the part files of ``staging`` into ``folder`` by part number, stamped in that order."""
+    files, place = _make_folder(spark, folder)
     parts = sorted((f.getPath() for f in files.listStatus(place(staging))
                     if f.getPath().getName().startswith("part-")), key=lambda path: path.getName())
     start = int(time.time() * 1000) - len(parts)
@@ -174,42 +180,51 @@ def stage_timestep_slices(trajectories: DataFrame, staging: str) -> int:
     return count
 
 
-def release_slices(spark: SparkSession, staging: str, folder: str, count: int,
-                   step_ms: int = 1000) -> None:
-    """Release staged slices into ``folder`` in time order.
+def release_slices(spark: SparkSession, staging: str, folder: str, slices: range) -> None:
+    """Release the staged ``slices`` into ``folder`` together.
 
-    Slice ``k``'s files move into the flat ``folder`` and are stamped with
-    modification time ``start + k * step_ms`` (the stamps end now), so a
-    file stream reading ``folder`` oldest first delivers slice ``k`` only
-    after every lower slice.  Only file-system metadata changes; no row
-    passes through the driver.  Needs a file system that can set times
-    (HDFS, local or mounted shared storage).
+    Their files gather in a folder that readers pass over, which then gets its
+    final name, so no reader sees half a timestep; no row passes through the
+    driver.  Slices that were released before are passed over and half-gathered
+    ones completed, so a replay that stopped can go on.  Needs a file system
+    that renames folders at once (HDFS, local or mounted shared storage).
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    target = Path(folder)
-    fs = target.getFileSystem(conf)
-    fs.mkdirs(target)
-    start = int(time.time() * 1000) - count * step_ms
-    for k in range(count):
-        source = Path(f"{staging.rstrip('/')}/slice={k}")
-        if not fs.exists(source):
-            continue
-        for i, status in enumerate(fs.listStatus(source)):
-            name = status.getPath().getName()
-            if not name.endswith(".parquet"):
-                continue
-            dest = Path(f"{folder.rstrip('/')}/slice-{k:08d}-{i:04d}.parquet")
-            fs.rename(status.getPath(), dest)
-            fs.setTimes(dest, start + k * step_ms, -1)
-
-
-def replay_stream(spark: SparkSession, folder: str, slices_per_batch: int = 1) -> DataFrame:
-    """Stream released slices oldest first, ``slices_per_batch`` files per batch."""
+    files, place = _make_folder(spark, f"{folder.rstrip('/')}/_next")
+    gathering = place(f"{folder.rstrip('/')}/_next")
+    for k in slices:
+        staged = place(f"{staging.rstrip('/')}/slice={k}")
+        for i, part in enumerate(files.listStatus(staged) if files.exists(staged) else []):
+            name = f"{k:08d}-{i:04d}-{uuid.uuid4().hex}.parquet"
+            if part.getPath().getName().endswith(".parquet") and not files.rename(
+                    part.getPath(), place(gathering, name)):
+                raise OSError(f"slice {k} could not be moved from {staging} to {folder}")
+    if len(files.listStatus(gathering)) and not files.rename(
+            gathering, place(f"{folder.rstrip('/')}/{uuid.uuid4().hex}")):
+        raise OSError(f"slices could not be released into {folder}")
+
+
+def replay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the slices released into ``folder``."""
+    _make_folder(spark, folder)
     return (
         spark.readStream.schema("name string, t double, link string, v double, slice_no bigint")
-        .option("maxFilesPerTrigger", str(slices_per_batch))
+        .option("recursiveFileLookup", "true")
         .parquet(folder)
         .withColumnRenamed("slice_no", "slice")
     )
+
+
+def feed_slices(spark: SparkSession, query: StreamingQuery, staging: str, folder: str, count: int,
+                slices_per_batch: int = 1) -> None:
+    """Release slices 0 to ``count - 1`` to ``query``, which reads ``folder``.
+
+    ``slices_per_batch`` timesteps are released, and the next ones only after
+    the query has finished them, however many files they have: no batch holds
+    more timesteps than that.  Ends early if the query is stopped; what is left
+    stays staged.
+    """
+    for first in range(0, count, slices_per_batch):
+        if not query.isActive:
+            return
+        release_slices(spark, staging, folder, range(first, min(first + slices_per_batch, count)))
+        query.processAllAvailable()

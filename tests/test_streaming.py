@@ -107,6 +107,39 @@ def test_replay_numbers_slices_densely_in_time_order(spark, folder):
     assert got == expected
 
 
+def test_a_replay_delivers_one_timestep_per_batch_and_can_go_on(spark):
+    from linkflow.session import new_run_dir
+    from linkflow.streaming.replay import feed_slices, replay_stream
+
+    run = new_run_dir(spark, "one-by-one")
+    # Five timesteps of 40 vehicles, each in several files.
+    rows = spark.range(200).select(
+        F.concat(F.lit("car"), "id").alias("name"), (F.col("id") % 5 * 2.0).alias("t"), F.lit("AB").alias("link"),
+        F.lit(3.0).alias("v"), (F.col("id") % 5).alias("slice_no"), (F.col("id") % 5).alias("slice"))
+    rows.repartition(3).write.partitionBy("slice").parquet(f"{run}/staging")
+    batches = []
+
+    def start():
+        return (replay_stream(spark, f"{run}/released").writeStream
+                .foreachBatch(lambda batch, _: batches.append(
+                    [tuple(r) for r in batch.groupBy("slice", "t").count().collect()]))
+                .option("checkpointLocation", f"{run}/checkpoint").start())
+
+    query = start()
+    try:
+        feed_slices(spark, query, f"{run}/staging", f"{run}/released", 2)
+    finally:
+        query.stop()
+    feed_slices(spark, query, f"{run}/staging", f"{run}/released", 5)
+    assert len(batches) == 2
+    query = start()
+    try:
+        feed_slices(spark, query, f"{run}/staging", f"{run}/released", 5)
+    finally:
+        query.stop()
+    assert batches == [[(k, k * 2.0, 40)] for k in range(5)]
+
+
 def test_raw_table_has_one_row_per_message_across_restarts(spark, folder):
     from linkflow.session import new_run_dir
     from linkflow.sources.topic import read_topic_stream
