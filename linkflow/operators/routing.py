@@ -54,6 +54,24 @@ def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _least(candidates: DataFrame, parts: int) -> DataFrame:
+    """Per node the least ``(travel_time, hops)``, and whether it is a new path's, in ``parts`` partitions.
+
+    The few rows left are shuffled together.  Coalescing them instead would run
+    the aggregation of all partitions in one task, which holds a sort buffer
+    for each of them until it ends.
+    """
+    best = candidates.groupBy("node").agg(
+        F.min(F.struct("travel_time", "hops", "_offer")).alias("_b")
+    )
+    return best.select(
+        "node",
+        F.col("_b.travel_time").alias("travel_time"),
+        F.col("_b.hops").alias("hops"),
+        (F.col("_b._offer") == 1).alias("changed"),
+    ).repartition(parts, "node")
+
+
 def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
                    hops_per_round: int = 4) -> DataFrame:
     """Least cost and, among least-cost paths, fewest links from ``source``.
@@ -90,15 +108,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
         for _ in range(hops_per_round):
             step = _extend(step, links)
             candidates = candidates.unionByName(step.withColumn("_offer", F.lit(1)))
-        best = candidates.groupBy("node").agg(
-            F.min(F.struct("travel_time", "hops", "_offer")).alias("_b")
-        )
-        state = best.select(
-            "node",
-            F.col("_b.travel_time").alias("travel_time"),
-            F.col("_b.hops").alias("hops"),
-            (F.col("_b._offer") == 1).alias("changed"),
-        ).coalesce(parts).persist()
+        state = _least(candidates, parts).persist()
         changed = state.agg(F.count_if("changed")).first()[0]
         previous, state = state, state.checkpoint()
         previous.unpersist()

@@ -134,6 +134,15 @@ def test_shortest_paths_on_a_small_made_up_network(spark):
     assert got == {"A": (0.0, 0), "B": (1.0, 1), "C": (2.0, 1), "D": (7.0, 2)}
 
 
+def test_no_task_aggregates_all_partitions_of_the_node_table(spark):
+    candidates = spark.range(1000).select(
+        (F.col("id") % 300).cast("string").alias("node"), F.col("id").cast("double").alias("travel_time"),
+        F.lit(1).alias("hops"), F.lit(1).alias("_offer"))
+    state = routing._least(candidates, 1)
+    assert state.count() == 300 and state.rdd.getNumPartitions() == 1
+    assert "Coalesce" not in state._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fastest_routes_match_dijkstra(spark, sf001):
     costs = routing.link_costs(read_table(spark, sf001, "road_links"),
                                read_table(spark, sf001, "trajectories")).collect()
