@@ -7,9 +7,10 @@ The next token is predicted in two steps, first its class and then the token
 within the class, so that thousands of tokens cost two short sums each.
 
 Every text is encoded once and its ids are kept for all later passes.
-Frequencies are counted over all training texts.  The weights get a start from a
-few texts; then every task fits the output layers to all windows of its share of
-the training texts, and the weights that the tasks arrive at are averaged.
+Frequencies are counted over all training texts, and all weights learn from all of
+them.  Training goes in rounds, each on other texts than those before: every task
+trains on the windows of its part, and the weights that the tasks arrive at are
+averaged.  The first rounds are short, so that tasks do not drift apart.
 
 Beside it stands a word unigram baseline, counted over all training texts.
 """
@@ -17,6 +18,7 @@ Beside it stands a word unigram baseline, counted over all training texts.
 from __future__ import annotations
 
 import base64
+import itertools
 import math
 import os
 from collections.abc import Iterator
@@ -39,11 +41,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK, WIDTH = 16, 16
 #: Classes of tokens, and tokens in each; one place is for all rarer tokens, one for the start.
 CLASSES, SLOTS = 32, 64
-#: Texts that give the attention weights their start at most, and their tokens.
-START_TEXTS, START_TOKENS = 4000, 3_000_000
+#: Steps, and random windows per step, of training in one process.
 STEPS, BATCH = 1000, 256
-#: Windows per step, and learning rate, of the pass over all training texts.
-PASS_BATCH, PASS_RATE = 1024, 0.003
+#: Where each round's share of the training texts ends, in 64ths, and its learning rate.
+ROUNDS = ((1, 0.02), (4, 0.02), (16, 0.02), (64, 0.01))
+#: Windows per step of a round, and the steps that its tasks take together at least:
+#: with few texts they go over them again.
+ROUND_BATCH, ROUND_STEPS = 512, 128
 #: Weights averaged together, and windows scored together.
 SLICE, WINDOWS = 4096, 1024
 #: Bytes of text encoded together; a longer text goes alone.
@@ -194,13 +198,12 @@ class AttentionModel:
         hidden += mine[own]
         return query, key, value, attention, np.tanh(hidden, out=hidden)
 
-    def predict(self, hidden: np.ndarray, place: np.ndarray, slopes: dict[str, np.ndarray] | None = None,
-                outputs_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, hidden: np.ndarray, place: np.ndarray, slopes: dict[str, np.ndarray] | None = None
+                ) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each ``place`` after its row of ``hidden``, and the slope of ``hidden``.
 
         The slopes of the loss by the output layers are added to ``slopes``;
-        without it, none are worked out, and with ``outputs_only`` not that of
-        ``hidden``.
+        without it, none are worked out.
         """
         w = self.weights
         classes, slots = w["slot_bias"].shape
@@ -226,8 +229,7 @@ class AttentionModel:
                 return None
             # The error times ``total``; dividing the narrower factor instead is cheaper.
             logits[every, chosen] -= total
-            if not outputs_only:
-                back[rows] += (logits @ weights.T) / total[:, None]
+            back[rows] += (logits @ weights.T) / total[:, None]
             return (inputs[rows] / total[:, None]).T @ logits
 
         for a in range(0, len(place), 4096):
@@ -312,28 +314,20 @@ def train_attention(texts: list[np.ndarray], n_tokens: int, seed: int = 0,
         counts = np.bincount(np.concatenate([np.full(len(texts), n_tokens), *texts]), minlength=n_tokens + 1)
     model = new_model(counts, seed)
     if texts:
-        _start(model, texts, STEPS, seed)
+        rng, windows = np.random.default_rng(seed), windows_of(texts, model.place)
+        _learn(model, ((windows.pick(rng.integers(0, len(windows), BATCH)),
+                        0.02 * min(1, 2 * (1 - step / (STEPS + 1)))) for step in range(1, STEPS + 1)))
     return model
 
 
-def _start(model: AttentionModel, texts: list[np.ndarray], steps: int, seed: int = 0) -> None:
-    """Train all weights of ``model`` on random windows of ``texts``, slower towards the end."""
-    rng = np.random.default_rng(seed)
-    windows = windows_of(texts, model.place)
-    _learn(model, ((windows.pick(rng.integers(0, len(windows), BATCH)), 0.02 * min(1, 2 * (1 - step / (steps + 1))))
-                   for step in range(1, steps + 1)))
-
-
-def _slopes(model: AttentionModel, windows: Windows, outputs_only: bool = False) -> dict[str, np.ndarray]:
-    """Slope of the mean loss over the real targets by every weight, or by those of the output layers."""
+def _slopes(model: AttentionModel, windows: Windows) -> dict[str, np.ndarray]:
+    """Slope of the mean loss over the real targets by every weight."""
     w, own, target = model.weights, windows.own, windows.targets.ravel()
     query, key, value, attention, hidden = model.forward(windows)
     real = np.flatnonzero(target >= 0)
     slopes = {k: np.zeros_like(w[k]) for k in OUTPUT_LAYERS}
     flat, before = hidden.reshape(-1, WIDTH), np.zeros((len(target), WIDTH), np.float32)
-    inward = model.predict(flat[real], model.place[target[real]], slopes, outputs_only)[1]
-    if outputs_only:
-        return {k: v / np.float32(max(len(real), 1)) for k, v in slopes.items()}
+    inward = model.predict(flat[real], model.place[target[real]], slopes)[1]
     before[real] = inward
     before *= 1 - flat * flat
     before = before.reshape(hidden.shape)
@@ -352,12 +346,12 @@ def _slopes(model: AttentionModel, windows: Windows, outputs_only: bool = False)
     return {k: (v / len(real)).astype(np.float32) for k, v in slopes.items()}
 
 
-def _learn(model: AttentionModel, batches: Iterator[tuple[Windows, float]], outputs_only: bool = False) -> None:
+def _learn(model: AttentionModel, batches: Iterator[tuple[Windows, float]]) -> None:
     """Change the weights of ``model`` by one step of Adam per batch of windows, at its rate."""
     w = model.weights
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step, (windows, rate) in enumerate(batches, 1):
-        for k, slope in _slopes(model, windows, outputs_only).items():
+        for k, slope in _slopes(model, windows).items():
             mean[k] += np.float32(0.1) * (slope - mean[k])
             square[k] += np.float32(0.01) * (slope * slope - square[k])
             size = np.sqrt(square[k] / np.float32(1 - 0.99**step))
@@ -383,29 +377,39 @@ def count_tokens(encoded: DataFrame, n_tokens: int) -> np.ndarray:
     return counts
 
 
-def train_on_all(model: AttentionModel, encoded: DataFrame) -> AttentionModel:
-    """Fit the output layers of ``model`` to every window of ``encoded (ids)``.
+def _steps(texts: Iterator[list[np.ndarray]], place: np.ndarray, least: int) -> Iterator[Windows]:
+    """All windows of ``texts``, ``ROUND_BATCH`` at a time, and again from the first until ``least`` steps are made."""
+    made, again = 0, []
+    for some in texts:
+        windows = windows_of(some, place)
+        parts = [windows.run(a, a + ROUND_BATCH) for a in range(0, len(windows), ROUND_BATCH)]
+        made += len(parts)
+        again = [*again, *parts] if made < least else []
+        yield from parts
+    yield from itertools.islice(itertools.cycle(again), max(least - made, 0))
+
+
+def train_round(model: AttentionModel, encoded: DataFrame, rate: float) -> AttentionModel:
+    """Train all weights of ``model`` on every window of ``encoded (ids)``.
 
     Each task trains on its partition; the mean of their weights counts each by
-    its number of windows.
+    its number of tokens, ends included.
     """
+    least = -(-ROUND_STEPS // max(encoded.rdd.getNumPartitions(), 1))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(model, weights={k: v.copy() for k, v in model.weights.items()})
         size = 0
 
-        def steps() -> Iterator[tuple[Windows, float]]:
+        def texts() -> Iterator[list[np.ndarray]]:
             nonlocal size
             for batch in batches:
-                windows = windows_of(_id_lists(batch["ids"]), model.place)
-                size += len(windows)
-                for a in range(0, len(windows), PASS_BATCH):
-                    part = windows.run(a, a + PASS_BATCH)
-                    yield part, PASS_RATE * len(part) / PASS_BATCH
+                size += len(batch["ids"].flatten()) + len(batch)
+                yield _id_lists(batch["ids"])
 
-        _learn(own, steps(), outputs_only=True)
+        _learn(own, ((part, rate * len(part) / ROUND_BATCH) for part in _steps(texts(), model.place, least)))
         if size:
-            yield from _weight_rows({k: own.weights[k] for k in OUTPUT_LAYERS}, size)
+            yield from _weight_rows(own.weights, size)
 
     def average(parts: pd.DataFrame) -> pd.DataFrame:
         mean = np.average(np.stack(parts["weights"].to_numpy()), axis=0, weights=parts["size"])
@@ -417,7 +421,7 @@ def train_on_all(model: AttentionModel, encoded: DataFrame) -> AttentionModel:
 
 
 def _weight_rows(weights: dict[str, np.ndarray], size: int) -> Iterator[pa.RecordBatch]:
-    """Weights in slices, with the number of windows behind them."""
+    """Weights in slices, with the number of tokens behind them."""
     for name, values in weights.items():
         flat = values.ravel()
         for a in range(0, len(flat), SLICE):
@@ -441,25 +445,13 @@ _WEIGHTS = pa.schema([("name", pa.string()), ("at", pa.int64()), ("size", pa.int
 def fit_language_model(training: DataFrame, n_tokens: int) -> AttentionModel:
     """Train on all rows of ``training (text_key, ids)``.
 
-    The start comes from at most ``START_TEXTS`` of them, chosen by ``text_key``,
-    a hash of the text, of which whole texts are taken until ``START_TOKENS`` are
-    reached; one task trains on them.
+    Every text takes part in one round, chosen by ``text_key``, a hash of the text.
     """
-    model, steps = new_model(count_tokens(training, n_tokens)), STEPS
-    chosen = training.select("text_key", F.size("ids").alias("size")).distinct().orderBy("text_key").limit(
-        START_TEXTS).toPandas()
-    chosen = chosen[chosen["size"].cumsum() - chosen["size"] < START_TOKENS]["text_key"].tolist()
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [ids for batch in batches for ids in _id_lists(batch["ids"])]
-        if texts:
-            _start(model, texts, steps)
-            yield from _weight_rows(model.weights, len(texts))
-
-    sample = training.filter(F.col("text_key").isin(chosen)).dropDuplicates(["text_key"])
-    found = sample.coalesce(1).sortWithinPartitions("text_key").select("ids").mapInArrow(
-        start, WEIGHT_COLUMNS).toPandas()
-    return train_on_all(_with_weights(model, found), training)
+    model, first = new_model(count_tokens(training, n_tokens)), 0
+    for end, rate in ROUNDS:
+        share = F.pmod("text_key", F.lit(ROUNDS[-1][0]))
+        model, first = train_round(model, training.filter((share >= first) & (share < end)), rate), end
+    return model
 
 
 def score_texts(encoded: DataFrame, model: AttentionModel) -> DataFrame:

@@ -196,8 +196,7 @@ def test_words_are_encoded_as_in_running_text():
 
 
 def test_every_training_text_counts(spark, monkeypatch):
-    # Made-up texts of one letter each; only one of them gives the weights their start.
-    monkeypatch.setattr(likelihood, "START_TEXTS", 1)
+    # Made-up texts of one letter each.
     monkeypatch.setattr(likelihood, "STEPS", 1)
     monkeypatch.setattr(likelihood, "CLASSES", 1)
     monkeypatch.setattr(likelihood, "SLOTS", 5)
@@ -210,6 +209,17 @@ def test_every_training_text_counts(spark, monkeypatch):
     assert all(np.isfinite(w).all() for w in model.weights.values())
 
 
+def test_attention_learns_from_every_text(spark):
+    # Made-up texts: the last of many is the only one with the letters b and c.
+    ranks = {bytes([k]): k for k in range(256)}
+    texts = spark.range(4100).selectExpr("id AS text_key", "if(id = 4099, 'bcbcbcbc', 'a') AS text")
+    encoded = likelihood.encode_texts(texts, ranks)
+    model = likelihood.fit_language_model(encoded, 256)
+    untrained = likelihood.new_model(likelihood.count_tokens(encoded, 256))
+    moved = np.abs(model.weights["token"] - untrained.weights["token"]).max(axis=1)
+    assert (moved[model.place[[ord("a"), ord("b"), ord("c")]]] > 1e-3).all()
+
+
 def test_word_baseline(spark, monkeypatch):
     monkeypatch.setattr(likelihood, "STEPS", 5)
     texts = [(k, f"The cat  sat\non mat{k % 5}") for k in range(30)] + [(3, None), (None, "new words"), (7, ""), (7, "")]
